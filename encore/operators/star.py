@@ -106,3 +106,42 @@ def build_time(events: DataFrame, existing: DataFrame | None = None) -> DataFram
     if existing is not None:
         seconds = seconds.join(existing.select("startTime"), "startTime", "left_anti")
     return seconds.select("startTime", *calendar_parts("startTime"))
+
+
+# The same tables stated in SQL over the stored log (play_log) and catalog (song_records).
+USER_DIMENSION_SQL = """
+SELECT DISTINCT userId, firstName, lastName, gender, level FROM play_log
+WHERE page = 'NextSong' AND userId IS NOT NULL
+"""
+
+SONG_DIMENSION_SQL = """
+SELECT songId, title, artistId, year,
+       CASE WHEN duration = floor(duration) AND abs(duration) < 1e15 THEN CAST(CAST(duration AS BIGINT) AS VARCHAR)
+            ELSE CAST(duration AS VARCHAR) END AS duration
+FROM (SELECT DISTINCT song_id AS songId, title, artist_id AS artistId, year, duration
+      FROM song_records WHERE song_id IS NOT NULL)
+"""
+
+ARTIST_DIMENSION_SQL = """
+SELECT DISTINCT artist_id AS artistId, artist_name AS artistName, artist_location AS location,
+       artist_latitude AS latitude, artist_longitude AS longitude
+FROM song_records
+WHERE artist_location IS NOT NULL AND artist_latitude IS NOT NULL AND artist_longitude IS NOT NULL
+"""
+
+TIME_DIMENSION_SQL = """
+SELECT startTime, CAST(hour(startTime) AS INTEGER) AS hour, CAST(day(startTime) AS INTEGER) AS day,
+       CAST(weekofyear(startTime) AS INTEGER) AS week, CAST(month(startTime) AS INTEGER) AS month,
+       CAST(year(startTime) AS INTEGER) AS year, CAST(dayofweek(startTime) AS INTEGER) AS weekday
+FROM (SELECT DISTINCT date_trunc('second', epoch_ms(ts)) AS startTime FROM play_log)
+"""
+
+STAR_COUNTS_SQL = f"""
+SELECT 'songplay_table' AS table_name, count(*) AS row_count
+FROM play_log p JOIN song_records s ON p.artist = s.artist_name AND p.song = s.title
+WHERE p.page = 'NextSong' AND p.userId IS NOT NULL AND s.song_id IS NOT NULL
+UNION ALL SELECT 'user_table', count(*) FROM ({USER_DIMENSION_SQL})
+UNION ALL SELECT 'song_table', count(*) FROM ({SONG_DIMENSION_SQL})
+UNION ALL SELECT 'artist_table', count(*) FROM ({ARTIST_DIMENSION_SQL})
+UNION ALL SELECT 'time_table', count(*) FROM ({TIME_DIMENSION_SQL})
+"""

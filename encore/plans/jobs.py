@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import star
-from encore.plans import etl, listening, quality, sessions
+from encore.plans import estimates, etl, listening, merges, quality, sessions
 from encore.plans.specs import (
-    ARTIST_TABLE, SONG_TABLE, SONGPLAY_TABLE, STAR_TABLES, TIME_TABLE, USER_TABLE,
+    ARTIST_TABLE, CATALOG, SONG_TABLE, SONGPLAY_TABLE, STAR_TABLES, TIME_TABLE, USER_STATE, USER_TABLE,
 )
 from encore.plans.warehouse import Warehouse
 from encore.session import scratch_path
@@ -312,6 +312,94 @@ def artist_identity_conflicts(spark, base):
     return quality.artist_identity_conflicts(song_records(spark, base))
 
 
+# -- keeping tables current ------------------------------------------------------------------
+
+BACKFILL_DAY = "2018-11-15"
+
+
+def _staged_log_lines(spark, base):
+    """Good events staged from the raw log lines (the new batch)."""
+    parsed = js.parse_event_lines(read_table(spark, base, "log_lines"), _path_rows(spark, base))
+    return js.good_events(parsed)
+
+
+def replay_day_backfill(spark: SparkSession, base: str, day: str = BACKFILL_DAY) -> DataFrame:
+    """Load facts by day from the stored log, then rebuild ``day`` from the raw log (twice)."""
+    path = scratch_path(spark, "fact-days")
+    songs = song_records(spark, base)
+    merges.write_fact_days(star.build_songplays(staged_events(spark, base), songs), path)
+    replayed = star.build_songplays(merges.events_on_day(_staged_log_lines(spark, base), day), songs)
+    merges.replace_fact_day(replayed, path, day)
+    merges.replace_fact_day(replayed, path, day)
+    return merges.read_fact_day(spark, path, day)
+
+
+def upsert_users_latest_level(spark: SparkSession, base: str) -> DataFrame:
+    """User table from the stored log, then the raw-log batch merged in (applied twice)."""
+    wh = new_warehouse(spark, "user-state")
+    wh.create(USER_STATE)
+    wh.overwrite(USER_STATE, merges.user_state(staged_events(spark, base)))
+    batch = _staged_log_lines(spark, base)
+    for _ in range(2):
+        wh.overwrite(USER_STATE, merges.upsert_users(wh.table(USER_STATE.name), batch))
+    return wh.table(USER_STATE.name)
+
+
+def merge_song_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Stored catalog with newly delivered song files merged in (applied twice)."""
+    wh = new_warehouse(spark, "catalog")
+    wh.create(CATALOG)
+    wh.overwrite(CATALOG, merges.best_existing_records(song_records(spark, base)))
+    parsed = js.parse_song_files(read_table(spark, base, "song_files"))
+    delivered = parsed.where(F.col("reason").isNull()).drop("reason")
+    for _ in range(2):
+        wh.overwrite(CATALOG, merges.merge_song_catalog(wh.table(CATALOG.name), delivered))
+    return wh.table(CATALOG.name)
+
+
+def incremental_time_load(spark: SparkSession, base: str) -> DataFrame:
+    """Time dimension loaded from the stored log, then from the raw batch (twice)."""
+    wh = new_warehouse(spark, "time")
+    wh.create(TIME_TABLE)
+    wh.append(TIME_TABLE, star.build_time(staged_events(spark, base), wh.table(TIME_TABLE.name)))
+    batch = _staged_log_lines(spark, base)
+    for _ in range(2):
+        wh.append(TIME_TABLE, star.build_time(batch, wh.table(TIME_TABLE.name)))
+    return wh.table(TIME_TABLE.name)
+
+
+def export_songplays_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Export facts partitioned by year and month (written twice: the rewrite replaces)."""
+    path = scratch_path(spark, "songplays-export")
+    facts = _facts(spark, base)
+    merges.export_facts_by_month(facts, path)
+    merges.export_facts_by_month(facts, path)
+    return merges.read_export_counts(spark, path)
+
+
+def normalized_song_match(spark, base):
+    return listening.normalized_song_match(_log(spark, base), song_records(spark, base))
+
+
+# -- estimates -------------------------------------------------------------------------------
+
+def approx_daily_listeners(spark, base):
+    return estimates.approx_daily_listeners(_log(spark, base))
+
+
+def approx_session_length_quantiles(spark, base):
+    return estimates.approx_session_length_quantiles(_log(spark, base))
+
+
+def approx_top_tracks(spark, base):
+    return estimates.approx_top_tracks(_log(spark, base))
+
+
+def sampled_plays_per_day(spark, base):
+    return estimates.sampled_plays_per_day(_log(spark, base))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "star", "etl", "listening", "quality", "sessions",
+    "merges", "estimates",
     "Warehouse", "scratch_path", "js", "play_log", "read_table", "song_records", "staged_events"}]

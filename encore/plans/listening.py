@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from encore.functions.text import platform
+from encore.functions.text import match_key, platform
 from encore.functions.time import start_time, utc_date, weekday_sunday0
 from encore.operators.star import as_staged, build_artists, build_songplays, catalog_keys
 
@@ -474,3 +474,37 @@ hits AS (SELECT artist, song, count(*) AS plays FROM play_log
 SELECT pairs.artist_name, pairs.title, song_ids, records, coalesce(hits.plays, 0) AS plays
 FROM pairs LEFT JOIN hits ON hits.artist = pairs.artist_name AND hits.song = pairs.title
 """
+
+
+def normalized_song_match(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Facts matched on tolerant text keys (NFC, trimmed, blanks collapsed, lower case).
+
+    Both sides are keyed once with an Arrow-batched normalizer; the join is
+    then an ordinary equi-join on the keys.  ``exact`` flags pairs whose raw
+    strings were equal.
+    """
+    p = (as_staged(log).where(next_song() & F.col("userId").isNotNull())
+         .select("ts", "userId", "level", "sessionId", "location", "userAgent", "artistName", "song",
+                 match_key("artistName").alias("_ka"), match_key("song").alias("_kt")))
+    s = (catalog_keys(songs)
+         .select("song_id", "artist_id", "artist_name", "title",
+                 match_key("artist_name").alias("_sa"), match_key("title").alias("_st")))
+    m = p.join(s, (p["_ka"] == s["_sa"]) & (p["_kt"] == s["_st"]))
+    exact = (F.col("artistName") == F.col("artist_name")) & (F.col("song") == F.col("title"))
+    return m.select(start_time("ts").alias("startTime"), "userId", "level", F.col("song_id").alias("songId"),
+                    F.col("artist_id").alias("artistId"), "sessionId", "location", "userAgent",
+                    exact.alias("exact"))
+
+
+NORMALIZED_SONG_MATCH_SQL = r"""
+WITH p AS (SELECT *, lower(trim(regexp_replace(nfc_normalize(artist), '\s+', ' ', 'g'))) AS ka,
+                  lower(trim(regexp_replace(nfc_normalize(song), '\s+', ' ', 'g'))) AS kt
+           FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL),
+s AS (SELECT *, lower(trim(regexp_replace(nfc_normalize(artist_name), '\s+', ' ', 'g'))) AS sa,
+             lower(trim(regexp_replace(nfc_normalize(title), '\s+', ' ', 'g'))) AS st
+      FROM song_records WHERE song_id IS NOT NULL)
+SELECT date_trunc('second', epoch_ms(p.ts)) AS startTime, p.userId, p.level, s.song_id AS songId,
+       s.artist_id AS artistId, p.sessionId, p.location, p.userAgent,
+       (p.artist = s.artist_name AND p.song = s.title) AS exact
+FROM p JOIN s ON p.ka = s.sa AND p.kt = s.st
+"""

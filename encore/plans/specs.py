@@ -94,3 +94,14 @@ LOADED_LOG_FILES = TableSpec(
     required=("file_path", "staged_rows", "bad_lines", "batch_id"))
 
 SPECS.update({s.name: s for s in (EVENT_QUARANTINE, SONG_QUARANTINE, LOG_FILE_CLAIMS, LOADED_LOG_FILES)})
+
+#: One row per listener with their latest details and level.
+USER_STATE = TableSpec(
+    "user_state", _schema(("userId", S), ("firstName", S), ("lastName", S), ("gender", S), ("level", S),
+                          ("last_ts", L)),
+    required=("userId", "level", "last_ts"), key=("userId",), sort_key="userId")
+
+#: The staged catalog kept at one record per song id.
+CATALOG = TableSpec("song_catalog", STAGING_SONGS, required=("song_id",), key=("song_id",), sort_key="song_id")
+
+SPECS.update({s.name: s for s in (USER_STATE, CATALOG)})
