@@ -19,7 +19,8 @@ from encore.plans.specs import (
 from encore.plans.warehouse import Warehouse
 from encore.session import scratch_path
 from encore.sources import json_staging as js
-from encore.sources.tables import play_log, read_table, song_records, staged_events
+from encore.sources.tables import play_log, read_table, song_records, staged_events, stream_table
+from encore.streaming import jobs as streams
 
 
 def _log(spark, base):
@@ -399,7 +400,67 @@ def sampled_plays_per_day(spark, base):
     return estimates.sampled_plays_per_day(_log(spark, base))
 
 
+# -- streaming -------------------------------------------------------------------------------
+
+def _stream_dirs(spark, label):
+    root = scratch_path(spark, label)
+    return root, f"{root}/_checkpoint"
+
+
+def stream_stage_events(spark: SparkSession, base: str) -> DataFrame:
+    """Stage raw log lines as a stream; started twice to show a restart adds nothing."""
+    root, ck = _stream_dirs(spark, "stream-stage")
+    wh = Warehouse(spark, root)
+    paths = _path_rows(spark, base)
+    for _ in range(2):
+        lines = stream_table(spark, base, "log_lines")
+        streams.run_until_caught_up(streams.stage_events_stream(lines, paths, wh), ck)
+    return wh.table("staging_events_table")
+
+
+def stream_plays_per_window(spark: SparkSession, base: str) -> DataFrame:
+    root, ck = _stream_dirs(spark, "stream-windows")
+    plays_w, listeners_w = streams.plays_per_window_streams(stream_table(spark, base, "play_log"), root, spark)
+    streams.run_until_caught_up(plays_w, f"{ck}/plays")
+    streams.run_until_caught_up(listeners_w, f"{ck}/listeners")
+    return streams.plays_per_window_result(spark, root)
+
+
+def stream_gap_sessions(spark: SparkSession, base: str) -> DataFrame:
+    root, ck = _stream_dirs(spark, "stream-sessions")
+    streams.run_until_caught_up(streams.gap_sessions_stream(stream_table(spark, base, "play_log"), root), ck)
+    return streams.gap_sessions_result(spark, root)
+
+
+def stream_dedupe_events(spark: SparkSession, base: str) -> DataFrame:
+    root, ck = _stream_dirs(spark, "stream-dedupe")
+    out = f"{root}/distinct"
+    streams.run_until_caught_up(streams.dedupe_stream(stream_table(spark, base, "play_log"), out), ck)
+    return spark.read.schema(read_table(spark, base, "play_log").schema).parquet(out)
+
+
+def stream_songplays(spark: SparkSession, base: str) -> DataFrame:
+    root, ck = _stream_dirs(spark, "stream-facts")
+    wh = Warehouse(spark, root)
+    writer = streams.songplays_stream(stream_table(spark, base, "play_log"), song_records(spark, base), wh)
+    streams.run_until_caught_up(writer, ck)
+    return wh.table(SONGPLAY_TABLE.name)
+
+
+def stream_user_upsert(spark: SparkSession, base: str) -> DataFrame:
+    root, ck = _stream_dirs(spark, "stream-users")
+    wh = Warehouse(spark, root)
+    streams.run_until_caught_up(streams.user_upsert_stream(stream_table(spark, base, "play_log"), wh), ck)
+    return wh.table(USER_STATE.name)
+
+
+def stream_error_alerts(spark: SparkSession, base: str) -> DataFrame:
+    root, ck = _stream_dirs(spark, "stream-errors")
+    streams.run_until_caught_up(streams.error_minutes_stream(stream_table(spark, base, "play_log"), root), ck)
+    return streams.error_alerts_result(spark, root)
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "star", "etl", "listening", "quality", "sessions",
-    "merges", "estimates",
+    "merges", "estimates", "streams", "stream_table",
     "Warehouse", "scratch_path", "js", "play_log", "read_table", "song_records", "staged_events"}]

@@ -170,3 +170,6 @@ def songplays_wide_view(tables: dict[str, DataFrame]) -> DataFrame:
                     F.col("s.title").alias("title"), F.col("f.artistId").alias("artistId"),
                     F.col("a.artistName").alias("artistName"), F.col("f.sessionId").alias("sessionId"),
                     F.col("t.hour").alias("hour"), F.col("t.weekday").alias("weekday"))
+
+# Each distinct log row once, in SQL over the stored log.
+DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM play_log"

@@ -213,3 +213,30 @@ class Warehouse:
         for part in parts[1:]:
             out = out.unionByName(part)
         return out
+
+
+def publish(df: DataFrame, final: str) -> bool:
+    """Write ``df`` as Parquet at ``final`` atomically, once.
+
+    Files are written to a hidden sibling folder and renamed into place;
+    returns False (writing nothing) when ``final`` already exists.
+    """
+    files = _Files(df.sparkSession)
+    if files.exists(final):
+        return False
+    parent, _, name = final.rstrip("/").rpartition("/")
+    pending = f"{parent}/_pending-{name}-{uuid.uuid4().hex}"
+    try:
+        df.write.mode("errorifexists").parquet(pending)
+    except Exception:
+        if files.exists(pending):
+            files.delete(pending)
+        raise
+    if not files.rename(pending, final):
+        raise RuntimeError(f"could not publish {pending} as {final}")
+    return True
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder, sorted; empty when it does not exist."""
+    return _Files(spark).list_names(path)

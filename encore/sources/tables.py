@@ -72,3 +72,24 @@ def song_records(spark: SparkSession, base: str) -> DataFrame:
 def staged_events(spark: SparkSession, base: str) -> DataFrame:
     """play_log viewed as the staging events table (artist becomes artistName)."""
     return play_log(spark, base).withColumnRenamed("artist", "artistName")
+
+
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory())
+
+
+def stream_table(spark: SparkSession, base: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one input table as a stream of Parquet files.
+
+    A table stored as a folder streams every file added to it; a table stored
+    as a single file is picked out of its parent folder by name.
+    """
+    path = table_path(base, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if _is_dir(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base.rstrip("/"))
