@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import star
-from encore.plans import estimates, etl, listening, merges, quality, sessions
+from encore.plans import catalog, estimates, etl, graphs, listening, merges, models, quality, sessions
 from encore.plans.specs import (
     ARTIST_TABLE, CATALOG, SONG_TABLE, SONGPLAY_TABLE, STAR_TABLES, TIME_TABLE, USER_STATE, USER_TABLE,
 )
@@ -460,7 +460,34 @@ def stream_error_alerts(spark: SparkSession, base: str) -> DataFrame:
     return streams.error_alerts_result(spark, root)
 
 
+# -- graphs, catalog and models -----------------------------------------------------------------
+
+def track_transition_rank(spark, base):
+    return graphs.track_transition_rank(_log(spark, base))
+
+
+def near_duplicate_titles(spark, base):
+    return catalog.near_duplicate_titles(song_records(spark, base))
+
+
+def churn_prediction(spark: SparkSession, base: str) -> DataFrame:
+    """Churn scores for all listeners; the model and its held-out AUC are saved."""
+    return models.churn_prediction(_log(spark, base), scratch_path(spark, "churn-model"))
+
+
+def upgrade_propensity(spark: SparkSession, base: str) -> DataFrame:
+    return models.upgrade_propensity(_log(spark, base), scratch_path(spark, "upgrade-model"))
+
+
+def listener_segments(spark, base):
+    return models.listener_segments(_log(spark, base))
+
+
+def track_recommendations(spark, base):
+    return models.track_recommendations(_facts(spark, base))
+
+
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "star", "etl", "listening", "quality", "sessions",
-    "merges", "estimates", "streams", "stream_table",
+    "merges", "estimates", "streams", "stream_table", "catalog", "graphs", "models",
     "Warehouse", "scratch_path", "js", "play_log", "read_table", "song_records", "staged_events"}]
