@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def _seeded_hash(seed: int):
+    def h(token):
+        return F.xxhash64(token, F.lit(seed))
+    return h
+
+
 def minhash_signature(tokens: F.Column, n: int) -> F.Column:
     """``n`` MinHash values of an array of strings (NULL for an empty array)."""
-    return F.array(*[F.array_min(F.transform(tokens, lambda t, s=seed: F.xxhash64(t, F.lit(s))))
-                     for seed in range(n)])
+    return F.array(*[F.array_min(F.transform(tokens, _seeded_hash(seed))) for seed in range(n)])
 
 
 def near_duplicate_pairs(items: DataFrame, block: str, item: str, tokens: str, threshold: float = 0.8,

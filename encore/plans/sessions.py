@@ -105,6 +105,12 @@ FEEDBACK_PAGES = ("Thumbs Up", "Thumbs Down", "Add to Playlist")
 
 
 def song_feedback(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Plays and feedback per track, each feedback action credited to the track then playing.
+
+    Within a session rows are ordered by ts and itemInSession; on a tie, plays
+    come before other actions and then order by artist and song, so the
+    credit is deterministic.
+    """
     rows = log.distinct()
     track_play = next_song() & F.col("artist").isNotNull() & F.col("song").isNotNull()
     plays = (rows.where(track_play).groupBy("artist", "song")
@@ -112,7 +118,7 @@ def song_feedback(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     relevant = (rows.where(track_play | F.col("page").isin(*FEEDBACK_PAGES))
                 .select(*SESSION, "ts", "itemInSession", "page", "artist", "song",
                         F.when(track_play, 0).otherwise(1).alias("_not_play")))
-    credited = last_non_null(relevant, SESSION, ["ts", "itemInSession", "_not_play"],
+    credited = last_non_null(relevant, SESSION, ["ts", "itemInSession", "_not_play", "artist", "song"],
                              F.when(track_play, F.struct("artist", "song")), "_track",
                              time_bucket("ts", bucket_ms))
     actions = (credited.where(F.col("page").isin(*FEEDBACK_PAGES) & F.col("_track").isNotNull())
@@ -133,8 +139,8 @@ r AS (SELECT *, (page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL)
 c AS (SELECT page, tp,
         last(CASE WHEN tp THEN artist END IGNORE NULLS) OVER w AS a,
         last(CASE WHEN tp THEN song END IGNORE NULLS) OVER w AS s
-      FROM r WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, CASE WHEN tp THEN 0 ELSE 1 END
-                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+      FROM r WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, CASE WHEN tp THEN 0 ELSE 1 END,
+                          artist NULLS FIRST, song NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
 p AS (SELECT artist, song, count(*) AS plays FROM r WHERE tp GROUP BY 1, 2),
 f AS (SELECT a AS artist, s AS song,
         count(*) FILTER (WHERE page = 'Thumbs Up') AS thumbs_up,
