@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs keep durable intermediate tables and checkpoints there, never on a
-    machine-local disk, so that losing an executor loses no state.
+    machine-local disk, so that losing an executor loses no state.  Only a
+    local-mode session without the setting gets a folder of its own.
     """
     base = None
     try:
@@ -44,6 +46,10 @@ def shared_dir(spark: SparkSession) -> str:
         base = None
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: its own disk is shared by every task.
+        base = tempfile.mkdtemp(prefix="encore-checkpoints-")
+        spark.sparkContext.setCheckpointDir(base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return base.rstrip("/")
