@@ -46,6 +46,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
     ids = nodes.select("id")
     ranks = norm.select(F.col("dst").alias("id")).distinct().select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    # The loop's plan shape is fixed and its inputs are pre-partitioned; adaptive
+    # re-planning of every small stage only adds latency, so it is paused here.
+    conf = nodes.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        ranks, total = _iterate(ranks, norm, n, damping, tol, max_iter, block)
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+    norm.unpersist()
+    full = ids.join(ranks, "id", "left").select(
+        "id", F.coalesce("rank", F.lit((1.0 - damping) / n)).alias("rank"))
+    return full.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+
+
+def _iterate(ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: float, max_iter: int,
+             block: int) -> tuple[DataFrame, float]:
     total = 1.0
     done = 0
     while done < max_iter:
@@ -54,14 +71,15 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
             new = _leaky_step(new, norm, n, damping)
             done += 1
         new = new.checkpoint()
-        new_total = new.agg(F.sum("rank")).first()[0] + (n - new.count()) * (1.0 - damping) / n
+        summed = new.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("c")).first()
+        base = (1.0 - damping) / n
+        new_total = (summed["s"] or 0.0) + (n - summed["c"]) * base
         delta = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
                  .agg(F.max(F.abs(F.col("rank") / F.lit(new_total) - F.col("old") / F.lit(total))))
                  .first()[0])
+        # Nodes without in-edges keep rank (1 - d) / n; only their normalized value moves.
+        constant_moves = base * abs(1.0 / new_total - 1.0 / total) if summed["c"] < n else 0.0
         ranks, total = new, new_total
-        if delta is None or delta <= tol:
+        if max(delta or 0.0, constant_moves) <= tol:
             break
-    norm.unpersist()
-    full = ids.join(ranks, "id", "left").select(
-        "id", F.coalesce("rank", F.lit((1.0 - damping) / n)).alias("rank"))
-    return full.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
+    return ranks, total
