@@ -83,3 +83,33 @@ def _iterate(ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: flo
         if max(delta or 0.0, constant_moves) <= tol:
             break
     return ranks, total
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
+    """Smallest label per connected component, by min-label propagation.
+
+    ``vertices`` has (id, label): label is what may name a component (NULL for
+    helper vertices that must never name one).  ``edges`` has (src, dst) and is
+    treated as undirected.  Returns (id, component) where component is the
+    smallest non-NULL label reachable from the vertex.  Each round is one join
+    and one aggregation; rounds end with a checkpoint to the shared folder.
+    """
+    both = (edges.select("src", "dst")
+            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+            .distinct().persist(StorageLevel.MEMORY_AND_DISK))
+    labels = vertices.select("id", F.col("label").alias("component")).checkpoint()
+    for _ in range(max_iter):
+        offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
+                   .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer")))
+        offer, current = F.col("offer"), F.col("component")
+        improves = offer.isNotNull() & (current.isNull() | (offer < current))
+        new = (labels.join(offered, "id", "left")
+               .select("id", F.when(improves, offer).otherwise(current).alias("component"),
+                       improves.alias("_changed"))
+               .checkpoint())
+        changed = new.where(F.col("_changed")).limit(1).count()
+        labels = new.drop("_changed")
+        if changed == 0:
+            break
+    both.unpersist()
+    return labels

@@ -466,6 +466,10 @@ def track_transition_rank(spark, base):
     return graphs.track_transition_rank(_log(spark, base))
 
 
+def artist_coaudience_components(spark, base):
+    return graphs.artist_coaudience_components(_facts(spark, base))
+
+
 def near_duplicate_titles(spark, base):
     return catalog.near_duplicate_titles(song_records(spark, base))
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from encore.operators.graph import pagerank
@@ -133,3 +134,39 @@ def test_near_duplicates_brute_force(spark):
                     truth.add((a[1], b[1]))
     assert got <= truth
     assert len(got) >= 0.95 * len(truth)
+
+
+@pytest.mark.parametrize("max_heavy", [0, 2, 4])
+def test_coaudience_components_brute_force(spark, max_heavy):
+    from encore.plans.graphs import artist_coaudience_components
+    rnd = random.Random(12)
+    facts = []
+    for u in range(40):
+        # Three broad (made-up) listeners play most artists; the rest play a few.
+        k = 30 if u < 3 else rnd.randrange(1, 6)
+        for a in rnd.sample(range(40), k):
+            facts.append((f"u{u}", f"A{a:02d}"))
+    facts += facts[:20]
+    df = spark.createDataFrame(facts, "userId string, artistId string")
+    got = {r.artistId: (r.component, r.component_size)
+           for r in artist_coaudience_components(df, max_heavy=max_heavy, min_heavy_artists=10).collect()}
+    listeners = collections.defaultdict(set)
+    for u, a in facts:
+        listeners[a].add(u)
+    artists = sorted(listeners)
+    parent = {a: a for a in artists}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for i, a in enumerate(artists):
+        for b in artists[i + 1:]:
+            if len(listeners[a] & listeners[b]) >= 3:
+                ra, rb = find(a), find(b)
+                parent[max(ra, rb)] = min(ra, rb)
+    comps = collections.defaultdict(list)
+    for a in artists:
+        comps[find(a)].append(a)
+    expected = {a: (min(members), len(members)) for members in comps.values() for a in members}
+    assert got == expected
