@@ -295,6 +295,14 @@ def user_level_history(spark, base):
     return sessions.user_level_history(_log(spark, base))
 
 
+def skip_rate_per_track(spark, base):
+    return sessions.skip_rate_per_track(_log(spark, base))
+
+
+def session_length_histogram(spark, base):
+    return sessions.session_length_histogram(_log(spark, base))
+
+
 def concurrent_sessions_peak(spark, base):
     return sessions.concurrent_sessions_peak(_log(spark, base))
 

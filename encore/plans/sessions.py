@@ -228,3 +228,84 @@ def concurrent_sessions_peak(log: DataFrame) -> DataFrame:
                        (-F.col("b.neg_t")).cast("bigint").alias("peak_ts")).where(F.col("peak_sessions") > 0)
 
 
+
+
+CONCURRENT_SESSIONS_PEAK_SQL = """
+WITH s AS (SELECT userId, sessionId, min(ts) AS s, max(ts) AS e FROM play_log
+           WHERE userId IS NOT NULL AND sessionId IS NOT NULL GROUP BY 1, 2),
+agg AS (SELECT t, CAST(sum(d) AS BIGINT) AS d FROM (SELECT s AS t, 1 AS d FROM s UNION ALL SELECT e + 1, -1 FROM s)
+        GROUP BY t),
+run AS (SELECT t, CAST(sum(d) OVER (ORDER BY t) AS BIGINT) AS open FROM agg),
+days AS (SELECT CAST(range AS DATE) AS day FROM range(
+           (SELECT CAST(CAST(epoch_ms(min(t)) AS DATE) AS TIMESTAMP) FROM agg),
+           (SELECT CAST(CAST(epoch_ms(max(t)) AS DATE) AS TIMESTAMP) FROM agg) + INTERVAL 1 DAY, INTERVAL 1 DAY)),
+starts AS (SELECT day, epoch_ms(CAST(day AS TIMESTAMP)) AS t,
+                  (SELECT CAST(coalesce(sum(d), 0) AS BIGINT) FROM agg WHERE agg.t < epoch_ms(CAST(day AS TIMESTAMP))) AS open
+           FROM days),
+cand AS (SELECT CAST(epoch_ms(t) AS DATE) AS day, t, open FROM run
+         UNION ALL SELECT day, t, open FROM starts WHERE open > 0),
+peak AS (SELECT day, max(open) AS peak FROM cand GROUP BY day)
+SELECT cand.day, peak.peak AS peak_sessions, min(cand.t) AS peak_ts
+FROM cand JOIN peak ON cand.day = peak.day AND cand.open = peak.peak
+WHERE peak.peak > 0 GROUP BY cand.day, peak.peak
+"""
+
+
+SKIP_MS = 30_000
+
+
+def skip_rate_per_track(log: DataFrame, skip_ms: int = SKIP_MS, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Per track: plays, and skips (plays followed by another play within ``skip_ms`` in the session).
+
+    Copies count once; plays are ordered within (userId, sessionId) by ts,
+    itemInSession, artist and song.  skip_rate = skips / plays.
+    """
+    plays = (logged_sessions(log).distinct()
+             .where(next_song() & F.col("artist").isNotNull() & F.col("song").isNotNull())
+             .select(*SESSION, "ts", "itemInSession", "artist", "song"))
+    with_prev = previous_values(plays, SESSION, ["ts", "itemInSession"], ["artist", "song", "ts"],
+                                time_bucket("ts", bucket_ms))
+    skips = (with_prev.where(F.col("prev_ts").isNotNull() & (F.col("ts") - F.col("prev_ts") < skip_ms))
+             .groupBy(F.col("prev_artist").alias("artist"), F.col("prev_song").alias("song"))
+             .agg(F.count(F.lit(1)).alias("skips")))
+    counts = plays.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+    out = counts.join(skips, ["artist", "song"], "left")
+    return out.select("artist", "song", "plays", F.coalesce("skips", F.lit(0)).cast("bigint").alias("skips"),
+                      (F.coalesce("skips", F.lit(0)) / F.col("plays")).cast("double").alias("skip_rate"))
+
+
+SKIP_RATE_PER_TRACK_SQL = """
+WITH p AS (SELECT DISTINCT * FROM play_log
+           WHERE userId IS NOT NULL AND sessionId IS NOT NULL AND page = 'NextSong'
+             AND artist IS NOT NULL AND song IS NOT NULL),
+o AS (SELECT ts, lag(ts) OVER w AS prev_ts, lag(artist) OVER w AS prev_artist, lag(song) OVER w AS prev_song
+      FROM p WINDOW w AS (PARTITION BY userId, sessionId ORDER BY ts, itemInSession, artist, song)),
+s AS (SELECT prev_artist AS artist, prev_song AS song, count(*) AS skips FROM o
+      WHERE prev_ts IS NOT NULL AND ts - prev_ts < 30000 GROUP BY 1, 2),
+c AS (SELECT artist, song, count(*) AS plays FROM p GROUP BY 1, 2)
+SELECT c.artist, c.song, c.plays, coalesce(s.skips, 0) AS skips, coalesce(s.skips, 0) / c.plays AS skip_rate
+FROM c LEFT JOIN s ON s.artist = c.artist AND s.song = c.song
+"""
+
+#: Upper bounds of the session-length buckets (actions per session); the last bucket is open.
+LENGTH_BUCKETS = (1, 5, 20, 100)
+
+
+def session_length_histogram(log: DataFrame) -> DataFrame:
+    """Logged sessions bucketed by actions ('1', '2-5', '6-20', '21-100', '>100'), with mean length."""
+    s = session_summary(log)
+    a = F.col("actions")
+    bucket = (F.when(a <= 1, "1").when(a <= 5, "2-5").when(a <= 20, "6-20").when(a <= 100, "21-100")
+              .otherwise(">100"))
+    return (s.groupBy(bucket.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("sessions"), F.avg("duration_s").alias("avg_duration_s")))
+
+
+SESSION_LENGTH_HISTOGRAM_SQL = """
+SELECT CASE WHEN actions <= 1 THEN '1' WHEN actions <= 5 THEN '2-5' WHEN actions <= 20 THEN '6-20'
+            WHEN actions <= 100 THEN '21-100' ELSE '>100' END AS bucket,
+       count(*) AS sessions, avg(CAST(end_ts - start_ts AS DOUBLE) / 1000.0) AS avg_duration_s
+FROM (SELECT count(*) AS actions, min(ts) AS start_ts, max(ts) AS end_ts FROM play_log
+      WHERE userId IS NOT NULL AND sessionId IS NOT NULL GROUP BY userId, sessionId)
+GROUP BY 1
+"""

@@ -33,6 +33,9 @@ LOG_ONLY = [
     (S.song_feedback, S.SONG_FEEDBACK_SQL),
     (S.level_changes, S.LEVEL_CHANGES_SQL),
     (S.user_level_history, S.USER_LEVEL_HISTORY_SQL),
+    (S.skip_rate_per_track, S.SKIP_RATE_PER_TRACK_SQL),
+    (S.concurrent_sessions_peak, S.CONCURRENT_SESSIONS_PEAK_SQL),
+    (S.session_length_histogram, S.SESSION_LENGTH_HISTOGRAM_SQL),
     (Q.dedupe_event_log, Q.DEDUPE_EVENT_LOG_SQL),
     (Q.validate_staged_events, Q.VALIDATE_STAGED_EVENTS_SQL),
 ]
