@@ -115,6 +115,17 @@ def run_etl(wh: Warehouse, lines: DataFrame, path_rows, files: DataFrame, run_id
     return wh.row_counts(WAREHOUSE_TABLES)
 
 
+def run_etl_from_folders(wh: Warehouse, log_uri: str, path_rows, song_uri: str, run_id: str | None = None,
+                         progress: Callable[[str], None] | None = None) -> DataFrame:
+    """:func:`run_etl` over raw folders: every log file and song file under the two URIs.
+
+    Nested folders are read; each log file is split into numbered lines.
+    """
+    spark = wh.spark
+    return run_etl(wh, js.read_log_files(spark, log_uri), path_rows, js.read_song_files(spark, song_uri),
+                   run_id, progress)
+
+
 def load_new_log_files(wh: Warehouse, lines: DataFrame, path_rows) -> DataFrame:
     """Stage only log files no earlier load claimed; a file (path) is the unit.
 

@@ -8,6 +8,7 @@ tables in a new folder under the cluster's shared folder
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -348,9 +349,12 @@ def upsert_users_latest_level(spark: SparkSession, base: str) -> DataFrame:
     wh = new_warehouse(spark, "user-state")
     wh.create(USER_STATE)
     wh.overwrite(USER_STATE, merges.user_state(staged_events(spark, base)))
-    batch = _staged_log_lines(spark, base)
-    for _ in range(2):
-        wh.overwrite(USER_STATE, merges.upsert_users(wh.table(USER_STATE.name), batch))
+    batch = _staged_log_lines(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(2):
+            wh.overwrite(USER_STATE, merges.upsert_users(wh.table(USER_STATE.name), batch))
+    finally:
+        batch.unpersist()
     return wh.table(USER_STATE.name)
 
 
@@ -360,9 +364,13 @@ def merge_song_catalog(spark: SparkSession, base: str) -> DataFrame:
     wh.create(CATALOG)
     wh.overwrite(CATALOG, merges.best_existing_records(song_records(spark, base)))
     parsed = js.parse_song_files(read_table(spark, base, "song_files"))
-    delivered = parsed.where(F.col("reason").isNull()).drop("reason")
-    for _ in range(2):
-        wh.overwrite(CATALOG, merges.merge_song_catalog(wh.table(CATALOG.name), delivered))
+    # Parsed once, reused by both merges.
+    delivered = parsed.where(F.col("reason").isNull()).drop("reason").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(2):
+            wh.overwrite(CATALOG, merges.merge_song_catalog(wh.table(CATALOG.name), delivered))
+    finally:
+        delivered.unpersist()
     return wh.table(CATALOG.name)
 
 
@@ -371,9 +379,12 @@ def incremental_time_load(spark: SparkSession, base: str) -> DataFrame:
     wh = new_warehouse(spark, "time")
     wh.create(TIME_TABLE)
     wh.append(TIME_TABLE, star.build_time(staged_events(spark, base), wh.table(TIME_TABLE.name)))
-    batch = _staged_log_lines(spark, base)
-    for _ in range(2):
-        wh.append(TIME_TABLE, star.build_time(batch, wh.table(TIME_TABLE.name)))
+    batch = _staged_log_lines(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for _ in range(2):
+            wh.append(TIME_TABLE, star.build_time(batch, wh.table(TIME_TABLE.name)))
+    finally:
+        batch.unpersist()
     return wh.table(TIME_TABLE.name)
 
 

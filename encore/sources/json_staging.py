@@ -161,8 +161,8 @@ def read_log_files(spark, uri: str) -> DataFrame:
     Each file is read whole and split into numbered lines, so line numbers are
     exact; a single file must fit in one task.
     """
-    files = (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-             .text(uri).select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
+    files = (spark.read.option("recursiveFileLookup", "true").text(uri, wholetext=True)
+             .select(F.col("_metadata.file_path").alias("file_path"), F.col("value")))
     lines = files.select("file_path", F.posexplode(F.split(F.col("value"), "\n")).alias("pos", "line"))
     lines = lines.select("file_path", (F.col("pos") + 1).cast("int").alias("line_no"),
                          F.regexp_replace("line", "\r$", "").alias("line"))
@@ -171,8 +171,8 @@ def read_log_files(spark, uri: str) -> DataFrame:
 
 def read_song_files(spark, uri: str) -> DataFrame:
     """Raw catalog files under ``uri`` (nested folders included) as song_files rows."""
-    return (spark.read.option("recursiveFileLookup", "true").option("wholetext", "true")
-            .text(uri).select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
+    return (spark.read.option("recursiveFileLookup", "true").text(uri, wholetext=True)
+            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body")))
 
 
 __all__ = ["STAGING_EVENTS", "STAGING_SONGS", "SONG_FILES", "parse_records",

@@ -95,3 +95,31 @@ def test_load_new_log_files_over_growing_sets(spark, tmp_root):
     a = sorted((tuple(r) for r in once.table("staging_events_table").collect()), key=repr)
     b = sorted((tuple(r) for r in grown.table("staging_events_table").collect()), key=repr)
     assert a == b and len(a) == 7
+
+
+def test_raw_folders_nested(spark, tmp_root):
+    import os
+    from fixtures import SONGS
+    logs = os.path.join(tmp_root, "log_data", "2018", "11")
+    os.makedirs(logs)
+    with open(os.path.join(logs, "2018-11-01-events.json"), "w") as f:
+        f.write("\n".join(json.dumps(e) for e in EVENTS[:4]) + "\n")
+    with open(os.path.join(logs, "2018-11-02-events.json"), "w") as f:
+        f.write("\n".join(json.dumps(e) for e in EVENTS[4:]) + "\n{broken\n")
+    for i, song in enumerate(SONGS):
+        folder = os.path.join(tmp_root, "song_data", "A", chr(ord("A") + i), "C")
+        os.makedirs(folder, exist_ok=True)
+        with open(os.path.join(folder, f"TR{i}.json"), "w") as f:
+            f.write(json.dumps(song, indent=2))
+    lines = js.read_log_files(spark, os.path.join(tmp_root, "log_data"))
+    numbered = sorted((os.path.basename(r.file_path), r.line_no) for r in lines.where("line <> ''").collect())
+    assert numbered[:2] == [("2018-11-01-events.json", 1), ("2018-11-01-events.json", 2)]
+    wh = Warehouse(spark, os.path.join(tmp_root, "wh"))
+    etl.reset_warehouse(wh)
+    counts = {r.table_name: r.row_count for r in etl.run_etl_from_folders(
+        wh, os.path.join(tmp_root, "log_data"), PATHS, os.path.join(tmp_root, "song_data")).collect()}
+    assert counts["staging_events_table"] == 7 and counts["staging_songs_table"] == 5
+    assert counts["songplay_table"] == 4
+    bad = wh.table("event_quarantine").collect()
+    assert [(os.path.basename(r.file_path), r.line_no, r.reason) for r in bad] == [
+        ("2018-11-02-events.json", 4, "not_json")]
