@@ -63,3 +63,11 @@ def sampled_plays_per_day(log: DataFrame, fraction: float = 0.01, seed: int = 42
         utc_date("ts").alias("day"), (F.rand(seed) < F.lit(fraction)).alias("kept"))
     return (plays.groupBy("day").agg(F.count_if("kept").alias("sampled"))
             .withColumn("est_plays", (F.col("sampled") / F.lit(fraction)).cast("double")))
+
+
+# The top tracks by exact play count, ties by artist and song.
+APPROX_TOP_TRACKS_SQL = """
+SELECT artist, song, count(*) AS est_plays FROM play_log
+WHERE page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL
+GROUP BY 1, 2 ORDER BY est_plays DESC, artist, song LIMIT 20
+"""

@@ -173,3 +173,61 @@ def songplays_wide_view(tables: dict[str, DataFrame]) -> DataFrame:
 
 # Each distinct log row once, in SQL over the stored log.
 DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM play_log"
+
+
+def _star_ctes() -> str:
+    from encore.operators.star import (ARTIST_DIMENSION_SQL, SONG_DIMENSION_SQL, TIME_DIMENSION_SQL,
+                                       USER_DIMENSION_SQL)
+    facts = """
+SELECT date_trunc('second', epoch_ms(p.ts)) AS startTime, p.userId, p.level, s.song_id AS songId,
+       s.artist_id AS artistId, p.sessionId, p.location, p.userAgent
+FROM play_log p JOIN song_records s ON p.artist = s.artist_name AND p.song = s.title
+WHERE p.page = 'NextSong' AND p.userId IS NOT NULL AND s.song_id IS NOT NULL"""
+    return (f"WITH f AS ({facts}), u AS ({USER_DIMENSION_SQL}), s AS ({SONG_DIMENSION_SQL}), "
+            f"a AS ({ARTIST_DIMENSION_SQL}), t AS ({TIME_DIMENSION_SQL})")
+
+
+# The star-table reports stated in SQL over the stored log and catalog.
+CHECK_DUPLICATE_KEYS_SQL = _star_ctes() + """
+SELECT 'user_table' AS table_name, userId AS key_value, count(*) AS row_count FROM u GROUP BY 2 HAVING count(*) >= 2
+UNION ALL SELECT 'song_table', songId, count(*) FROM s GROUP BY 2 HAVING count(*) >= 2
+UNION ALL SELECT 'artist_table', artistId, count(*) FROM a GROUP BY 2 HAVING count(*) >= 2
+UNION ALL SELECT 'time_table', strftime(startTime, '%Y-%m-%d %H:%M:%S'), count(*) FROM t GROUP BY 2 HAVING count(*) >= 2
+"""
+
+ORPHAN_FACT_ROWS_SQL = _star_ctes() + """
+SELECT 'user_table' AS dimension, startTime, userId, songId, artistId, sessionId FROM f
+WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.userId = f.userId)
+UNION ALL SELECT 'song_table', startTime, userId, songId, artistId, sessionId FROM f
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.songId = f.songId)
+UNION ALL SELECT 'artist_table', startTime, userId, songId, artistId, sessionId FROM f
+WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.artistId = f.artistId)
+UNION ALL SELECT 'time_table', startTime, userId, songId, artistId, sessionId FROM f
+WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.startTime = f.startTime)
+"""
+
+
+def _null_checks(table: str, alias: str, columns, extra_zero=()) -> str:
+    parts = [f"SELECT '{table}' AS table_name, 'rows' AS \"check\", count(*) AS value FROM {alias}"]
+    parts += [f"SELECT '{table}', 'nulls:{c}', CAST(0 AS BIGINT) FROM (SELECT 1) AS one" for c in extra_zero]
+    parts += [f"SELECT '{table}', 'nulls:{c}', count(*) FILTER (WHERE {c} IS NULL) FROM {alias}" for c in columns]
+    return "\nUNION ALL ".join(parts)
+
+
+LOAD_REPORT_SQL = _star_ctes() + "\n" + "\nUNION ALL ".join([
+    _null_checks("songplay_table", "f", SONGPLAY_TABLE.required[1:], extra_zero=("songplayId",)),
+    _null_checks("user_table", "u", USER_TABLE.required),
+    _null_checks("song_table", "s", SONG_TABLE.required),
+    _null_checks("artist_table", "a", ARTIST_TABLE.required),
+    _null_checks("time_table", "t", TIME_TABLE.required),
+    """SELECT 'songplay_table', 'orphans:user_table', count(*) FROM f WHERE NOT EXISTS (SELECT 1 FROM u WHERE u.userId = f.userId)
+UNION ALL SELECT 'songplay_table', 'orphans:song_table', count(*) FROM f WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.songId = f.songId)
+UNION ALL SELECT 'songplay_table', 'orphans:artist_table', count(*) FROM f WHERE NOT EXISTS (SELECT 1 FROM a WHERE a.artistId = f.artistId)
+UNION ALL SELECT 'songplay_table', 'orphans:time_table', count(*) FROM f WHERE NOT EXISTS (SELECT 1 FROM t WHERE t.startTime = f.startTime)"""])
+
+SONGPLAYS_WIDE_VIEW_SQL = _star_ctes() + """
+SELECT f.startTime, f.userId, u.firstName, u.lastName, f.level, f.songId, s.title, f.artistId, a.artistName,
+       f.sessionId, t.hour, t.weekday
+FROM f LEFT JOIN u ON f.userId = u.userId AND f.level = u.level
+LEFT JOIN s ON f.songId = s.songId LEFT JOIN a ON f.artistId = a.artistId LEFT JOIN t ON f.startTime = t.startTime
+"""

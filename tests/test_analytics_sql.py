@@ -79,3 +79,30 @@ def test_export_by_month(spark, base, tmp_root):
     M.export_facts_by_month(facts, f"{tmp_root}/export")
     M.export_facts_by_month(facts, f"{tmp_root}/export")
     assert_same(M.read_export_counts(spark, f"{tmp_root}/export"), duck(base), M.EXPORT_COUNTS_SQL)
+
+
+def _star(spark, base):
+    from pyspark.sql import functions as F
+    events, songs = staged_events(spark, base), song_records(spark, base)
+    return {
+        "songplay_table": star.build_songplays(events, songs).withColumn("songplayId", F.monotonically_increasing_id()),
+        "user_table": star.build_users(events),
+        "song_table": star.build_songs(songs),
+        "artist_table": star.build_artists(songs),
+        "time_table": star.build_time(events),
+    }
+
+
+@pytest.mark.parametrize("report,sql", [
+    (Q.check_duplicate_keys, Q.CHECK_DUPLICATE_KEYS_SQL),
+    (Q.orphan_fact_rows, Q.ORPHAN_FACT_ROWS_SQL),
+    (Q.load_report, Q.LOAD_REPORT_SQL),
+    (Q.songplays_wide_view, Q.SONGPLAYS_WIDE_VIEW_SQL),
+], ids=["duplicate_keys", "orphans", "load_report", "wide_view"])
+def test_star_reports(spark, base, report, sql):
+    assert_same(report(_star(spark, base)), duck(base), sql)
+
+
+def test_top_tracks(spark, base):
+    from encore.plans import estimates
+    assert_same(estimates.approx_top_tracks(play_log(spark, base)), duck(base), estimates.APPROX_TOP_TRACKS_SQL)
