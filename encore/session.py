@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.localShuffleReader.enabled": "true",
     "spark.ui.enabled": "false",
+    # MIN/MAX/COUNT over Parquet answered from file footers (the next surrogate key).
+    "spark.sql.parquet.aggregatePushdown": "true",
 }
 
 

@@ -14,6 +14,7 @@ def test_event_lines_staged_and_quarantined(spark):
     quoted = json.dumps({**e, "sessionId": "123", "ts": "1541106106796"})
     float_reg = json.dumps({**e, "registration": 1540919166796.0})
     wrong_case = json.dumps({**{k: v for k, v in e.items() if k != "userId"}, "UserId": "9"})
+    # Made-up log lines for the test, several deliberately corrupted.
     extra = [
         quoted, float_reg, wrong_case,
         '{"artist": "Ann", "auth": "Logged In"',             # truncated (made-up bad line)
@@ -42,6 +43,7 @@ def test_path_count_checked_before_any_job():
 
 
 def test_song_files(spark):
+    # Made-up catalog files for the test, some deliberately corrupted.
     extra = [("song_data/X/empty.json", "  \n"),
              ("song_data/X/trunc.json", '{"song_id": "S9", "title": "x"'),
              ("song_data/X/quoted.json", json.dumps({**SONGS[0], "song_id": "S7", "year": "1999"})),
@@ -104,6 +106,7 @@ def test_raw_folders_nested(spark, tmp_root):
     os.makedirs(logs)
     with open(os.path.join(logs, "2018-11-01-events.json"), "w") as f:
         f.write("\n".join(json.dumps(e) for e in EVENTS[:4]) + "\n")
+    # Made-up log files; the last line is deliberately broken.
     with open(os.path.join(logs, "2018-11-02-events.json"), "w") as f:
         f.write("\n".join(json.dumps(e) for e in EVENTS[4:]) + "\n{broken\n")
     for i, song in enumerate(SONGS):
