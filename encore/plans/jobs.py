@@ -33,6 +33,7 @@ def _facts(spark, base):
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
+    """An empty warehouse in a new folder under the shared folder."""
     return Warehouse(spark, scratch_path(spark, label))
 
 
@@ -52,18 +53,22 @@ def build_songplays(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_users(spark: SparkSession, base: str) -> DataFrame:
+    """User dimension written to a new warehouse table and read back."""
     return _build_one(spark, base, USER_TABLE, star.build_users(staged_events(spark, base)))
 
 
 def build_songs(spark: SparkSession, base: str) -> DataFrame:
+    """Song dimension written to a new warehouse table and read back."""
     return _build_one(spark, base, SONG_TABLE, star.build_songs(song_records(spark, base)))
 
 
 def build_artists(spark: SparkSession, base: str) -> DataFrame:
+    """Artist dimension written to a new warehouse table and read back."""
     return _build_one(spark, base, ARTIST_TABLE, star.build_artists(song_records(spark, base)))
 
 
 def build_time(spark: SparkSession, base: str) -> DataFrame:
+    """Time dimension written to a new (empty) warehouse table and read back."""
     wh = new_warehouse(spark, TIME_TABLE.name)
     wh.create(TIME_TABLE)
     wh.append(TIME_TABLE, star.build_time(staged_events(spark, base), wh.table(TIME_TABLE.name)))
@@ -80,6 +85,7 @@ def populated_warehouse(spark: SparkSession, base: str, label: str = "star") ->
 
 
 def star_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """The five star tables of a warehouse, by name."""
     return {spec.name: wh.table(spec.name) for spec in STAR_TABLES}
 
 
@@ -90,18 +96,22 @@ def populate_star_schema(spark: SparkSession, base: str) -> DataFrame:
 
 
 def check_duplicate_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Declared primary-key values held by several rows in freshly built star tables."""
     return quality.check_duplicate_keys(star_tables(populated_warehouse(spark, base)))
 
 
 def load_report(spark: SparkSession, base: str) -> DataFrame:
+    """Post-load checks over freshly built star tables."""
     return quality.load_report(star_tables(populated_warehouse(spark, base)))
 
 
 def orphan_fact_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Facts whose user, song, artist or time is missing from its dimension."""
     return quality.orphan_fact_rows(star_tables(populated_warehouse(spark, base)))
 
 
 def songplays_wide_view(spark: SparkSession, base: str) -> DataFrame:
+    """Each fact joined to its user, song, artist and time rows."""
     return quality.songplays_wide_view(star_tables(populated_warehouse(spark, base)))
 
 
@@ -120,11 +130,13 @@ def stage_event_log(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_log_lines(spark: SparkSession, base: str) -> DataFrame:
+    """Raw log lines the event staging rejects, with the reason."""
     parsed = js.parse_event_lines(read_table(spark, base, "log_lines"), _path_rows(spark, base))
     return js.bad_lines(parsed)
 
 
 def stage_song_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Raw song files staged by key name; returns the staged rows."""
     wh = new_warehouse(spark, "stage-songs")
     etl.ensure_tables(wh)
     etl.stage_songs(wh, read_table(spark, base, "song_files"), "songs")
@@ -132,6 +144,7 @@ def stage_song_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_bad_song_files(spark: SparkSession, base: str) -> DataFrame:
+    """Raw song files the catalog staging rejects, with the reason."""
     return js.bad_files(js.parse_song_files(read_table(spark, base, "song_files")))
 
 
@@ -175,150 +188,186 @@ def load_new_log_files(spark: SparkSession, base: str) -> DataFrame:
 # -- listening analytics -------------------------------------------------------------------
 
 def plays_per_hour_of_day(spark, base):
+    """Plays and distinct listeners per hour of day (0-23) of the play's second."""
     return listening.plays_per_hour_of_day(_log(spark, base))
 
 
 def plays_per_weekday(spark, base):
+    """Plays per weekday (0 Sunday to 6 Saturday) and each weekday's share of all plays."""
     return listening.plays_per_weekday(_log(spark, base))
 
 
 def daily_active_users(spark, base):
+    """Per UTC day: listeners with any action, listeners who played, and plays."""
     return listening.daily_active_users(_log(spark, base))
 
 
 def plays_by_level_per_day(spark, base):
+    """Per UTC day and level as written: plays and distinct listeners."""
     return listening.plays_by_level_per_day(_log(spark, base))
 
 
 def new_users_per_day(spark, base):
+    """Listeners per UTC day of their first logged action."""
     return listening.new_users_per_day(_log(spark, base))
 
 
 def weekly_cohort_retention(spark, base):
+    """Per cohort (Monday of the week of first play) and week offset: active listeners and cohort size."""
     return listening.weekly_cohort_retention(_log(spark, base))
 
 
 def error_rate_per_hour(spark, base):
+    """Per clock hour with traffic: requests, 404 responses and their rate."""
     return listening.error_rate_per_hour(_log(spark, base))
 
 
 def guest_traffic_per_day(spark, base):
+    """Rows of logged-out and guest visitors per UTC day, auth and page."""
     return listening.guest_traffic_per_day(_log(spark, base))
 
 
 def user_agent_platforms(spark, base):
+    """Plays and distinct listeners per client platform parsed from the browser string."""
     return listening.user_agent_platforms(_log(spark, base))
 
 
 def engagement_by_level(spark, base):
+    """Per level: sessions, plays, adverts, errors and plays per session of listeners with an id."""
     return listening.engagement_by_level(_log(spark, base))
 
 
 def churned_users(spark, base):
+    """Listeners who confirmed cancellation: when, their level then, plays before and active days."""
     return listening.churned_users(_log(spark, base))
 
 
 def upgrade_funnel(spark, base):
+    """Sessions that viewed the upgrade page, those that then submitted an upgrade, and the rate."""
     return listening.upgrade_funnel(_log(spark, base))
 
 
 def user_listening_summary(spark, base):
+    """Per listener: plays, distinct tracks, listening seconds, sessions, first and last play."""
     return listening.user_listening_summary(_log(spark, base))
 
 
 def listening_time_per_user_day(spark, base):
+    """Per listener and UTC day: plays and listening seconds."""
     return listening.listening_time_per_user_day(_log(spark, base))
 
 
 def repeat_listens(spark, base):
+    """(listener, artist, song) played at least ``min_plays`` times, with the count."""
     return listening.repeat_listens(_log(spark, base))
 
 
 def top_songs(spark, base):
+    """The ``n`` songs with the most fact rows (ties by songId), ranked from 1."""
     return listening.top_songs(_facts(spark, base))
 
 
 def top_artists(spark, base):
+    """The ``n`` artists with the most fact rows (ties by artistId), with distinct listeners, ranked from 1."""
     return listening.top_artists(_facts(spark, base))
 
 
 def top_songs_per_user(spark, base):
+    """Each listener's ``n`` most played songs by fact rows (ties by songId), ranked from 1."""
     return listening.top_songs_per_user(_facts(spark, base))
 
 
 def plays_per_release_year(spark, base):
+    """Facts and distinct songs per release year of the matched catalog record (0 is unknown)."""
     return listening.plays_per_release_year(_log(spark, base), song_records(spark, base))
 
 
 def artist_location_plays(spark, base):
+    """Per non-empty artist location: artists, facts and distinct listeners of those facts."""
     return listening.artist_location_plays(_facts(spark, base), song_records(spark, base))
 
 
 def hourly_plays_rollup(spark, base):
+    """Fact counts per (year, month, day, hour) rolled up to day, month, year and grand total."""
     return listening.hourly_plays_rollup(_facts(spark, base))
 
 
 def match_rate_per_day(spark, base):
+    """Per UTC day: plays by known listeners, those matching a catalog record, and the rate."""
     return listening.match_rate_per_day(_log(spark, base), song_records(spark, base))
 
 
 def unmatched_plays(spark, base):
+    """Tracks as written that match no catalog record: plays and distinct listeners."""
     return listening.unmatched_plays(_log(spark, base), song_records(spark, base))
 
 
 def ambiguous_catalog_matches(spark, base):
+    """(artist, title) pairs held by several song ids: ids, records and the plays they multiply."""
     return listening.ambiguous_catalog_matches(_log(spark, base), song_records(spark, base))
 
 
 # -- sessions and sequences ------------------------------------------------------------------
 
 def session_summary(spark, base):
+    """Per logged session (userId, sessionId): first and last ts, length, actions and plays."""
     return sessions.session_summary(_log(spark, base))
 
 
 def gap_sessions(spark, base):
+    """Sessions derived from 30-minute inactivity gaps per listener."""
     return sessions.gap_sessions(_log(spark, base))
 
 
 def page_transitions(spark, base):
+    """Counts of each page followed directly by another within a session (copies counted once)."""
     return sessions.page_transitions(_log(spark, base))
 
 
 def song_feedback(spark, base):
+    """Plays, thumbs up and down and playlist adds per track, credited to the playing track."""
     return sessions.song_feedback(_log(spark, base))
 
 
 def level_changes(spark, base):
+    """Every change of a listener's level between consecutive rows, with its time and direction."""
     return sessions.level_changes(_log(spark, base))
 
 
 def user_level_history(spark, base):
+    """One row per listener and period of unchanged level, with validity bounds and a current flag."""
     return sessions.user_level_history(_log(spark, base))
 
 
 def skip_rate_per_track(spark, base):
+    """Per track: plays, skips within 30 seconds and the skip rate."""
     return sessions.skip_rate_per_track(_log(spark, base))
 
 
 def session_length_histogram(spark, base):
+    """Logged sessions bucketed by actions, with mean length."""
     return sessions.session_length_histogram(_log(spark, base))
 
 
 def concurrent_sessions_peak(spark, base):
+    """Most sessions open at one millisecond on each UTC day, and when."""
     return sessions.concurrent_sessions_peak(_log(spark, base))
 
 
 # -- quality ---------------------------------------------------------------------------------
 
 def dedupe_event_log(spark, base):
+    """Each distinct log row once, with its number of copies."""
     return quality.dedupe_event_log(_log(spark, base))
 
 
 def validate_staged_events(spark, base):
+    """Rows breaking each staged-log rule, one row per rule."""
     return quality.validate_staged_events(_log(spark, base))
 
 
 def artist_identity_conflicts(spark, base):
+    """Artist names with several ids and ids with several names."""
     return quality.artist_identity_conflicts(song_records(spark, base))
 
 
@@ -398,24 +447,29 @@ def export_songplays_by_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def normalized_song_match(spark, base):
+    """Facts matched with tolerant text comparison, flagged when exact."""
     return listening.normalized_song_match(_log(spark, base), song_records(spark, base))
 
 
 # -- estimates -------------------------------------------------------------------------------
 
 def approx_daily_listeners(spark, base):
+    """Distinct listeners per UTC day within 5%, exact for small days."""
     return estimates.approx_daily_listeners(_log(spark, base))
 
 
 def approx_session_length_quantiles(spark, base):
+    """Median, 90th and 99th percentile of actions per session."""
     return estimates.approx_session_length_quantiles(_log(spark, base))
 
 
 def approx_top_tracks(spark, base):
+    """The twenty most played tracks with their play counts."""
     return estimates.approx_top_tracks(_log(spark, base))
 
 
 def sampled_plays_per_day(spark, base):
+    """Daily plays estimated from a 1% sample of plays."""
     return estimates.sampled_plays_per_day(_log(spark, base))
 
 
@@ -438,6 +492,7 @@ def stream_stage_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_plays_per_window(spark: SparkSession, base: str) -> DataFrame:
+    """Plays and listeners per five-minute window, computed as a stream."""
     root, ck = _stream_dirs(spark, "stream-windows")
     plays_w, listeners_w = streams.plays_per_window_streams(stream_table(spark, base, "play_log"), root, spark)
     streams.run_until_caught_up(plays_w, f"{ck}/plays")
@@ -446,12 +501,14 @@ def stream_plays_per_window(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_gap_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """Gap sessions per listener, computed as a stream of session windows."""
     root, ck = _stream_dirs(spark, "stream-sessions")
     streams.run_until_caught_up(streams.gap_sessions_stream(stream_table(spark, base, "play_log"), root), ck)
     return streams.gap_sessions_result(spark, root)
 
 
 def stream_dedupe_events(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct log row emitted once by a streaming de-duplication."""
     root, ck = _stream_dirs(spark, "stream-dedupe")
     out = f"{root}/distinct"
     streams.run_until_caught_up(streams.dedupe_stream(stream_table(spark, base, "play_log"), out), ck)
@@ -459,6 +516,7 @@ def stream_dedupe_events(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_songplays(spark: SparkSession, base: str) -> DataFrame:
+    """Facts appended by a stream; keys distinct across micro-batches."""
     root, ck = _stream_dirs(spark, "stream-facts")
     wh = Warehouse(spark, root)
     writer = streams.songplays_stream(stream_table(spark, base, "play_log"), song_records(spark, base), wh)
@@ -467,6 +525,7 @@ def stream_songplays(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_user_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """One-row-per-listener table kept current by a stream."""
     root, ck = _stream_dirs(spark, "stream-users")
     wh = Warehouse(spark, root)
     streams.run_until_caught_up(streams.user_upsert_stream(stream_table(spark, base, "play_log"), wh), ck)
@@ -474,6 +533,7 @@ def stream_user_upsert(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_error_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Minutes with at least 100 requests and more than 5% errors, from a stream."""
     root, ck = _stream_dirs(spark, "stream-errors")
     streams.run_until_caught_up(streams.error_minutes_stream(stream_table(spark, base, "play_log"), root), ck)
     return streams.error_alerts_result(spark, root)
@@ -482,14 +542,17 @@ def stream_error_alerts(spark: SparkSession, base: str) -> DataFrame:
 # -- graphs, catalog and models -----------------------------------------------------------------
 
 def track_transition_rank(spark, base):
+    """PageRank of tracks over the next-track graph of sessions."""
     return graphs.track_transition_rank(_log(spark, base))
 
 
 def artist_coaudience_components(spark, base):
+    """Artist communities linked by at least three shared listeners."""
     return graphs.artist_coaudience_components(_facts(spark, base))
 
 
 def near_duplicate_titles(spark, base):
+    """Song-id pairs of one artist whose titles are near copies."""
     return catalog.near_duplicate_titles(song_records(spark, base))
 
 
@@ -499,14 +562,17 @@ def churn_prediction(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upgrade_propensity(spark: SparkSession, base: str) -> DataFrame:
+    """Upgrade probability of listeners whose latest level is free; the model is saved."""
     return models.upgrade_propensity(_log(spark, base), scratch_path(spark, "upgrade-model"))
 
 
 def listener_segments(spark, base):
+    """k-means behaviour segments of listeners."""
     return models.listener_segments(_log(spark, base))
 
 
 def track_recommendations(spark, base):
+    """Ten unplayed songs per listener from implicit-feedback ALS."""
     return models.track_recommendations(_facts(spark, base))
 
 

@@ -46,6 +46,7 @@ def facts(log: DataFrame, songs: DataFrame) -> DataFrame:
 
 
 def plays_per_hour_of_day(log: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per hour of day (0-23) of the play's second."""
     return (log.where(next_song())
             .groupBy(F.hour(start_time("ts")).cast("int").alias("hour"))
             .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct(listener()).alias("listeners")))
@@ -59,6 +60,7 @@ FROM play_log WHERE page = 'NextSong' GROUP BY 1
 
 
 def plays_per_weekday(log: DataFrame) -> DataFrame:
+    """Plays per weekday (0 Sunday to 6 Saturday) and each weekday's share of all plays."""
     per_day = (log.where(next_song())
                .groupBy(weekday_sunday0(start_time("ts")).alias("weekday"))
                .agg(F.count(F.lit(1)).alias("plays")))
@@ -75,6 +77,7 @@ SELECT weekday, plays, plays / sum(plays) OVER () AS share FROM (
 
 
 def daily_active_users(log: DataFrame) -> DataFrame:
+    """Per UTC day: listeners with any action, listeners who played, and plays."""
     return (log.groupBy(utc_date("ts").alias("day"))
             .agg(F.count_distinct(listener()).alias("active_users"),
                  F.count_distinct(F.when(next_song(), listener())).alias("playing_users"),
@@ -91,6 +94,7 @@ FROM play_log GROUP BY 1
 
 
 def plays_by_level_per_day(log: DataFrame) -> DataFrame:
+    """Per UTC day and level as written: plays and distinct listeners."""
     return (log.where(next_song())
             .groupBy(utc_date("ts").alias("day"), "level")
             .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct(listener()).alias("listeners")))
@@ -104,6 +108,7 @@ FROM play_log WHERE page = 'NextSong' GROUP BY 1, 2
 
 
 def new_users_per_day(log: DataFrame) -> DataFrame:
+    """Listeners per UTC day of their first logged action."""
     first = (log.where(listener().isNotNull())
              .groupBy("userId").agg(F.min("ts").alias("first_ts")))
     return (first.groupBy(utc_date("first_ts").alias("day"))
@@ -123,6 +128,7 @@ def _monday(d):
 
 
 def weekly_cohort_retention(log: DataFrame) -> DataFrame:
+    """Per cohort (Monday of the week of first play) and week offset: active listeners and cohort size."""
     weeks = (log.where(next_song() & listener().isNotNull())
              .select("userId", _monday(utc_date("ts")).alias("week")).distinct())
     cohorts = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
@@ -148,6 +154,7 @@ GROUP BY c.cohort_week, week_offset, s.cohort_size
 
 
 def error_rate_per_hour(log: DataFrame) -> DataFrame:
+    """Per clock hour with traffic: requests, 404 responses and their rate."""
     hour_start = start_time(F.floor(F.col("ts") / F.lit(3_600_000)) * F.lit(3_600_000))
     return (log.groupBy(hour_start.alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 404).alias("errors"))
@@ -163,6 +170,7 @@ FROM play_log GROUP BY 1
 
 
 def guest_traffic_per_day(log: DataFrame) -> DataFrame:
+    """Rows of logged-out and guest visitors per UTC day, auth and page."""
     return (log.where(F.col("auth").isin("Logged Out", "Guest"))
             .groupBy(utc_date("ts").alias("day"), "auth", "page")
             .agg(F.count(F.lit(1)).alias("views")))
@@ -175,6 +183,7 @@ FROM play_log WHERE auth IN ('Logged Out', 'Guest') GROUP BY 1, 2, 3
 
 
 def user_agent_platforms(log: DataFrame) -> DataFrame:
+    """Plays and distinct listeners per client platform parsed from the browser string."""
     return (log.where(next_song())
             .groupBy(platform("userAgent").alias("platform"))
             .agg(F.count(F.lit(1)).alias("plays"), F.count_distinct(listener()).alias("listeners")))
@@ -190,6 +199,7 @@ FROM play_log WHERE page = 'NextSong' GROUP BY 1
 
 
 def engagement_by_level(log: DataFrame) -> DataFrame:
+    """Per level: sessions, plays, adverts, errors and plays per session of listeners with an id."""
     return (log.where(listener().isNotNull())
             .groupBy("level")
             .agg(F.count_distinct("userId", "sessionId").alias("sessions"),
@@ -210,6 +220,7 @@ FROM play_log WHERE userId IS NOT NULL AND userId <> '' GROUP BY level
 
 
 def churned_users(log: DataFrame) -> DataFrame:
+    """Listeners who confirmed cancellation: when, their level then, plays before and active days."""
     listeners = log.where(listener().isNotNull())
     churn = (listeners.where(F.col("page") == "Cancellation Confirmation")
              .groupBy("userId").agg(F.min(F.struct("ts", "level")).alias("c"))
@@ -235,6 +246,7 @@ GROUP BY c.userId, c.churn_ts, lv.level_at_churn
 
 
 def upgrade_funnel(log: DataFrame) -> DataFrame:
+    """Sessions that viewed the upgrade page, those that then submitted an upgrade, and the rate."""
     per_session = (log.where(listener().isNotNull())
                    .groupBy("userId", "sessionId")
                    .agg(F.min(F.when(F.col("page") == "Upgrade", F.col("ts"))).alias("first_view"),
@@ -261,6 +273,7 @@ FROM s
 
 
 def user_listening_summary(log: DataFrame) -> DataFrame:
+    """Per listener: plays, distinct tracks, listening seconds, sessions, first and last play."""
     track = F.when(F.col("artist").isNotNull() & F.col("song").isNotNull(), F.struct("artist", "song"))
     return (log.where(next_song() & listener().isNotNull())
             .groupBy("userId")
@@ -284,6 +297,7 @@ FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> '' GR
 
 
 def listening_time_per_user_day(log: DataFrame) -> DataFrame:
+    """Per listener and UTC day: plays and listening seconds."""
     return (log.where(next_song() & listener().isNotNull())
             .groupBy("userId", utc_date("ts").alias("day"))
             .agg(F.count(F.lit(1)).alias("plays"), F.sum("length").alias("seconds")))
@@ -296,6 +310,7 @@ FROM play_log WHERE page = 'NextSong' AND userId IS NOT NULL AND userId <> '' GR
 
 
 def repeat_listens(log: DataFrame, min_plays: int = 5) -> DataFrame:
+    """(listener, artist, song) played at least ``min_plays`` times, with the count."""
     return (log.where(next_song() & listener().isNotNull() & F.col("artist").isNotNull()
                       & F.col("song").isNotNull())
             .groupBy("userId", "artist", "song").agg(F.count(F.lit(1)).alias("plays"))
@@ -317,6 +332,7 @@ def _top(df: DataFrame, n: int, order) -> DataFrame:
 
 
 def top_songs(facts_df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` songs with the most fact rows (ties by songId), ranked from 1."""
     counts = facts_df.groupBy("songId").agg(F.count(F.lit(1)).alias("plays"))
     return _top(counts, n, [F.col("plays").desc(), F.col("songId").asc()]).select("rank", "songId", "plays")
 
@@ -329,6 +345,7 @@ FROM f GROUP BY songId ORDER BY plays DESC, songId LIMIT 10
 
 
 def top_artists(facts_df: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` artists with the most fact rows (ties by artistId), with distinct listeners, ranked from 1."""
     counts = facts_df.groupBy("artistId").agg(F.count(F.lit(1)).alias("plays"),
                                               F.count_distinct("userId").alias("listeners"))
     return _top(counts, n, [F.col("plays").desc(), F.col("artistId").asc()]).select(
@@ -344,6 +361,7 @@ FROM f GROUP BY artistId ORDER BY plays DESC, artistId LIMIT 10
 
 
 def top_songs_per_user(facts_df: DataFrame, n: int = 3) -> DataFrame:
+    """Each listener's ``n`` most played songs by fact rows (ties by songId), ranked from 1."""
     counts = facts_df.groupBy("userId", "songId").agg(F.count(F.lit(1)).alias("plays"))
     w = Window.partitionBy("userId").orderBy(F.col("plays").desc(), F.col("songId").asc())
     return (counts.withColumn("rank", F.row_number().over(w).cast("int"))
@@ -360,6 +378,7 @@ SELECT * FROM r WHERE rank <= 3
 
 
 def plays_per_release_year(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Facts and distinct songs per release year of the matched catalog record (0 is unknown)."""
     p = as_staged(log).where(next_song() & F.col("userId").isNotNull())
     s = songs.where(F.col("song_id").isNotNull()).select("song_id", "artist_name", "title", "year")
     m = p.join(s, (p["artistName"] == s["artist_name"]) & (p["song"] == s["title"]))
@@ -373,6 +392,7 @@ SELECT year, count(*) AS plays, count(DISTINCT songId) AS songs FROM f GROUP BY
 
 
 def artist_location_plays(facts_df: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per non-empty artist location: artists, facts and distinct listeners of those facts."""
     places = (build_artists(songs).where(F.col("location") != "")
               .select("artistId", F.col("location").alias("artist_location")).distinct())
     return (facts_df.select("artistId", "userId").join(places, "artistId")
@@ -393,6 +413,7 @@ FROM f JOIN a ON f.artistId = a.artistId GROUP BY a.location
 
 
 def hourly_plays_rollup(facts_df: DataFrame) -> DataFrame:
+    """Fact counts per (year, month, day, hour) rolled up to day, month, year and grand total."""
     t = F.col("startTime")
     parts = facts_df.select(F.year(t).cast("int").alias("year"), F.month(t).cast("int").alias("month"),
                             F.dayofmonth(t).cast("int").alias("day"), F.hour(t).cast("int").alias("hour"))
@@ -415,6 +436,7 @@ def _matchable_pairs(songs: DataFrame) -> DataFrame:
 
 
 def match_rate_per_day(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Per UTC day: plays by known listeners, those matching a catalog record, and the rate."""
     p = log.where(next_song() & F.col("userId").isNotNull())
     pairs = _matchable_pairs(songs).withColumn("_hit", F.lit(True))
     m = p.join(pairs, (p["artist"] == pairs["artist_name"]) & (p["song"] == pairs["title"]), "left")
@@ -434,6 +456,7 @@ WHERE p.page = 'NextSong' AND p.userId IS NOT NULL GROUP BY 1
 
 
 def unmatched_plays(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """Tracks as written that match no catalog record: plays and distinct listeners."""
     p = log.where(next_song() & F.col("userId").isNotNull())
     pairs = _matchable_pairs(songs)
     missing = p.join(pairs, (p["artist"] == pairs["artist_name"]) & (p["song"] == pairs["title"]), "left_anti")
@@ -452,6 +475,7 @@ GROUP BY artist, song
 
 
 def ambiguous_catalog_matches(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """(artist, title) pairs held by several song ids: ids, records and the plays they multiply."""
     pairs = (songs.where(F.col("song_id").isNotNull())
              .groupBy("artist_name", "title")
              .agg(F.count_distinct("song_id").alias("song_ids"), F.count(F.lit(1)).alias("records"))

@@ -35,6 +35,7 @@ def logged_sessions(log: DataFrame) -> DataFrame:
 
 
 def session_summary(log: DataFrame) -> DataFrame:
+    """Per logged session (userId, sessionId): first and last ts, length, actions and plays."""
     return (logged_sessions(log).groupBy(*SESSION)
             .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
                  F.count(F.lit(1)).alias("actions"), F.count_if(next_song()).alias("plays"))
@@ -86,6 +87,7 @@ FROM r JOIN g ON r.userId = g.userId AND r.ts = g.ts GROUP BY r.userId, g.sessio
 
 
 def page_transitions(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Counts of each page followed directly by another within a session (copies counted once)."""
     rows = logged_sessions(log).distinct()
     with_prev = previous_values(rows.select(*SESSION, "ts", "itemInSession", "page"), SESSION,
                                 ["ts", "itemInSession"], ["page", "ts"], time_bucket("ts", bucket_ms))
@@ -155,6 +157,7 @@ FROM p FULL JOIN f ON p.artist = f.artist AND p.song = f.song
 
 
 def level_changes(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """Every change of a listener's level between consecutive rows, with its time and direction."""
     rows = (log.where(F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("level").isNotNull())
             .select("userId", "ts", "level"))
     with_prev = previous_values(rows, ["userId"], ["ts", "level"], ["level"], time_bucket("ts", bucket_ms))
@@ -172,6 +175,7 @@ WHERE prev IS NOT NULL AND prev <> level
 
 
 def user_level_history(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
+    """One row per listener and period of unchanged level, with validity bounds and a current flag."""
     rows = (log.where(next_song() & F.col("userId").isNotNull() & (F.col("userId") != ""))
             .select("userId", "ts", "level"))
     with_prev = previous_values(rows, ["userId"], ["ts", "level"], ["level", "ts"], time_bucket("ts", bucket_ms))
