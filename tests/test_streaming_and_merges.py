@@ -135,3 +135,23 @@ def test_replace_fact_day_is_idempotent(spark, data_root, tmp_root):
     assert merges.read_fact_day(spark, tmp_root, day).count() == 0
     assert spark.read.parquet(tmp_root).where(F.col("play_date") != day).count() == other_before
     quality.dedupe_event_log(play_log(spark, base)).count()
+
+
+def test_stream_error_alerts_thresholds(spark, tmp_root):
+    """Made-up requests: only a minute with >= 100 requests and > 5% errors raises an alert."""
+    minute = 60_000
+    rows = []
+    for m, n, errors in ((0, 100, 6), (1, 100, 5), (2, 99, 50), (3, 250, 13)):
+        for i in range(n):
+            rows.append((m * minute + i, 404 if i < errors else 200))
+    full = [(None, "Logged In", "F", "M", 0, "L", None, "free", "Town", "GET", "Home", None, 1, None, status, ts,
+             "UA", "1") for ts, status in rows]
+    df = spark.createDataFrame(full, PLAY_LOG)
+    # Later minutes arrive first, so earlier minutes are late.
+    df.where(F.col("ts") >= 2 * minute).write.parquet(f"{tmp_root}/in/a")
+    df.where(F.col("ts") < 2 * minute).write.parquet(f"{tmp_root}/in/b")
+    stream = spark.readStream.schema(PLAY_LOG).option("maxFilesPerTrigger", "1").option(
+        "recursiveFileLookup", "true").parquet(f"{tmp_root}/in")
+    streams.run_until_caught_up(streams.error_minutes_stream(stream, tmp_root), f"{tmp_root}/ck")
+    got = sorted((r.requests, r.errors) for r in streams.error_alerts_result(spark, tmp_root).collect())
+    assert got == [(100, 6), (250, 13)]
