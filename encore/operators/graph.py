@@ -18,6 +18,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+EDGES_PER_PARTITION = 50_000
+
 
 def _leaky_step(ranks: DataFrame, norm: DataFrame, n: int, damping: float) -> DataFrame:
     """One iteration over nodes with in-edges; every other node keeps rank (1 - d) / n."""
@@ -41,20 +43,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     if n == 0:
         return nodes.select("id", F.lit(None).cast("double").alias("rank")).limit(0)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
+    conf = nodes.sparkSession.conf
+    session_parts = int(conf.get("spark.sql.shuffle.partitions"))
+    n_edges = edges.count()
+    # About EDGES_PER_PARTITION edges per task, at most the session's shuffle partitions.
+    parts = max(1, min(session_parts, -(-n_edges // EDGES_PER_PARTITION)))
     norm = (edges.join(out_weight, "src")
             .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
-            .repartition("src").persist(StorageLevel.MEMORY_AND_DISK))
+            .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
     ids = nodes.select("id")
-    ranks = norm.select(F.col("dst").alias("id")).distinct().select("id", F.lit(1.0 / n).alias("rank")).checkpoint()
     # The loop's plan shape is fixed and its inputs are pre-partitioned; adaptive
-    # re-planning of every small stage only adds latency, so it is paused here.
-    conf = nodes.sparkSession.conf
+    # re-planning of every small stage only adds latency, so it is paused, and
+    # the loop's shuffles use the edge list's partition count so each join
+    # finds both sides already partitioned alike.
     adaptive = conf.get("spark.sql.adaptive.enabled")
     conf.set("spark.sql.adaptive.enabled", "false")
+    conf.set("spark.sql.shuffle.partitions", str(parts))
     try:
+        ranks = (norm.select(F.col("dst").alias("id")).distinct()
+                 .select("id", F.lit(1.0 / n).alias("rank")).checkpoint())
         ranks, total = _iterate(ranks, norm, n, damping, tol, max_iter, block)
     finally:
         conf.set("spark.sql.adaptive.enabled", adaptive)
+        conf.set("spark.sql.shuffle.partitions", str(session_parts))
     norm.unpersist()
     full = ids.join(ranks, "id", "left").select(
         "id", F.coalesce("rank", F.lit((1.0 - damping) / n)).alias("rank"))
