@@ -13,7 +13,6 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,32 +43,23 @@ def ensure_tables(wh: Warehouse) -> None:
         wh.create(spec)
 
 
+def _with_outcome(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("_outcome", F.when(F.col("reason").isNull(), F.lit("good")).otherwise(F.lit("bad")))
+
+
 def stage_events(wh: Warehouse, lines: DataFrame, path_rows, load_id: str) -> None:
-    """Append good log lines to staging and bad ones to the quarantine, each at most once."""
-    parsed = js.parse_event_lines(lines, path_rows)
-    both = not wh.has_load(STAGING_EVENTS_TABLE.name, load_id) and not wh.has_load(EVENT_QUARANTINE.name, load_id)
-    if both:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.append(STAGING_EVENTS_TABLE, js.good_events(parsed), load_id)
-        wh.append(EVENT_QUARANTINE, js.bad_lines(parsed), load_id)
-    finally:
-        if both:
-            parsed.unpersist()
+    """Append good log lines to staging and bad ones to the quarantine, each at most once.
+
+    Lines are parsed once and written in one job, split by outcome.
+    """
+    parsed = _with_outcome(js.parse_event_lines(lines, path_rows))
+    wh.append_split(parsed, "_outcome", [("good", STAGING_EVENTS_TABLE), ("bad", EVENT_QUARANTINE)], load_id)
 
 
 def stage_songs(wh: Warehouse, files: DataFrame, load_id: str) -> None:
     """Append good song files to staging and bad ones to the quarantine, each at most once."""
-    parsed = js.parse_song_files(files)
-    both = not wh.has_load(STAGING_SONGS_TABLE.name, load_id) and not wh.has_load(SONG_QUARANTINE.name, load_id)
-    if both:
-        parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.append(STAGING_SONGS_TABLE, js.good_songs(parsed), load_id)
-        wh.append(SONG_QUARANTINE, js.bad_files(parsed), load_id)
-    finally:
-        if both:
-            parsed.unpersist()
+    parsed = _with_outcome(js.parse_song_files(files))
+    wh.append_split(parsed, "_outcome", [("good", STAGING_SONGS_TABLE), ("bad", SONG_QUARANTINE)], load_id)
 
 
 def populate(wh: Warehouse, load_id: str, events: DataFrame | None = None, songs: DataFrame | None = None,
@@ -155,17 +145,20 @@ def load_new_log_files(wh: Warehouse, lines: DataFrame, path_rows) -> DataFrame:
 
 def _stage_batch(wh: Warehouse, lines: DataFrame, path_rows, files: DataFrame, batch: str) -> None:
     batch_lines = lines.join(files, "file_path", "left_semi")
-    parsed = js.parse_event_lines(batch_lines, path_rows).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        wh.append(STAGING_EVENTS_TABLE, js.good_events(parsed), batch)
-        wh.append(EVENT_QUARANTINE, js.bad_lines(parsed), batch)
-        counts = (parsed.groupBy("file_path")
-                  .agg(F.count_if(F.col("reason").isNull()).alias("staged_rows"),
-                       F.count_if(F.col("reason").isNotNull()).alias("bad_lines")))
-        ledger = (files.join(counts, "file_path", "left")
-                  .select("file_path", F.coalesce("staged_rows", F.lit(0)).cast("bigint").alias("staged_rows"),
-                          F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
-                          F.lit(batch).alias("batch_id")))
-        wh.append(LOADED_LOG_FILES, ledger, batch)
-    finally:
-        parsed.unpersist()
+    stage_events(wh, batch_lines, path_rows, batch)
+    if wh.has_load(LOADED_LOG_FILES.name, batch):
+        return
+    # Every non-blank line was either staged or quarantined, so per-file counts
+    # follow from a line count and the batch's quarantine, without parsing again.
+    text = F.col("line")
+    lines_per_file = (batch_lines.where(text.isNotNull() & ~text.rlike(js.BLANK))
+                      .groupBy("file_path").agg(F.count(F.lit(1)).alias("lines")))
+    bad_per_file = (wh.load(EVENT_QUARANTINE.name, batch).groupBy("file_path")
+                    .agg(F.count(F.lit(1)).alias("bad_lines")))
+    ledger = (files.join(lines_per_file, "file_path", "left").join(bad_per_file, "file_path", "left")
+              .select("file_path",
+                      (F.coalesce("lines", F.lit(0)) - F.coalesce("bad_lines", F.lit(0))).cast("bigint")
+                      .alias("staged_rows"),
+                      F.coalesce("bad_lines", F.lit(0)).cast("bigint").alias("bad_lines"),
+                      F.lit(batch).alias("batch_id")))
+    wh.append(LOADED_LOG_FILES, ledger, batch)

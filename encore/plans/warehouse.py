@@ -153,6 +153,12 @@ class Warehouse:
         return (self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true")
                 .parquet(self.folder(spec.name)))
 
+    def load(self, name: str, load_id: str) -> DataFrame:
+        """The rows of one committed load of a table."""
+        spec = SPECS[name]
+        return (self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true")
+                .parquet(f"{self.folder(name)}/load={load_id}"))
+
     def loads(self, name: str) -> list[str]:
         """Load ids committed to a table, in name order."""
         return [n[len("load="):] for n in self._files.list_names(self.folder(name))
@@ -194,6 +200,45 @@ class Warehouse:
             raise RuntimeError(f"could not publish {pending} as {final}")
         return True
 
+    def append_split(self, df: DataFrame, outcome: str, targets: list[tuple[str, TableSpec]],
+                     load_id: str) -> None:
+        """Append each row to the table its ``outcome`` value names, in one write job.
+
+        ``targets`` pairs outcome values with table specs whose columns are
+        disjoint.  Rows are written once, partitioned by outcome, into a hidden
+        folder; each outcome's folder is then published as that table's load
+        ``load_id`` by a rename.  Required columns are checked only for the
+        rows of their table.  Tables that already hold the load are skipped.
+        """
+        todo = [(value, spec) for value, spec in targets if not self.has_load(spec.name, load_id)]
+        if not todo:
+            return
+        cols = []
+        for value, spec in todo:
+            mine = F.col(outcome) == F.lit(value)
+            for field in spec.schema.fields:
+                c = F.when(mine, F.col(field.name).cast(field.dataType))
+                if field.name in spec.required:
+                    message = F.lit(f"NULL in required column {spec.name}.{field.name}")
+                    c = F.when(mine & c.isNull(), F.raise_error(message)).otherwise(c)
+                cols.append(c.alias(field.name))
+        rows = df.where(F.col(outcome).isin(*[v for v, _ in todo])).select(F.col(outcome), *cols)
+        first = self.folder(todo[0][1].name)
+        pending = f"{first}/_pending-{uuid.uuid4().hex}"
+        try:
+            rows.write.mode("errorifexists").partitionBy(outcome).parquet(pending)
+        except Exception:
+            if self._files.exists(pending):
+                self._files.delete(pending)
+            raise
+        for value, spec in todo:
+            part = f"{pending}/{outcome}={value}"
+            final = f"{self.folder(spec.name)}/load={load_id}"
+            if not self._files.exists(part):
+                self._files.mkdirs(part)
+            if not self._files.rename(part, final):
+                raise RuntimeError(f"could not publish {part} as {final}")
+
     def overwrite(self, spec: TableSpec, df: DataFrame, load_id: str | None = None) -> None:
         """Replace a table's contents: a new data folder is filled, then made current."""
         folder = f"{spec.name}-{uuid.uuid4().hex[:12]}"

@@ -25,7 +25,8 @@ from pyspark.sql import types as T
 from encore.sources.json_records import convert_record, parse_path
 from encore.sources.tables import SONG_FILES
 
-_BLANK = r"^[ \t\r\n]*$"
+#: Text that holds no record: empty or only JSON white space.
+BLANK = r"^[ \t\r\n]*$"
 
 #: Staging events columns, in staging order, with their types.
 STAGING_EVENTS = T.StructType([
@@ -107,7 +108,7 @@ def parse_records(records: DataFrame, text_col: str, fields: list[tuple[str, str
         return pd.DataFrame(data)
 
     text = F.col(text_col)
-    rows = _spread(records.where(text.isNotNull() & ~text.rlike(_BLANK)))
+    rows = _spread(records.where(text.isNotNull() & ~text.rlike(BLANK)))
     return (rows.select(*[F.col(k) for k in keep], parse(text).alias("_parsed"))
             .select(*keep, "_parsed.*"))
 

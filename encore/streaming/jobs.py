@@ -18,7 +18,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from encore.functions.time import start_time
 from encore.operators import star
-from encore.plans import merges
+from encore.plans import etl, merges
 from encore.plans.specs import EVENT_QUARANTINE, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, USER_STATE
 from encore.plans.warehouse import Warehouse, list_names, publish
 from encore.sources import json_staging as js
@@ -48,12 +48,7 @@ def stage_events_stream(lines: DataFrame, path_rows, wh: Warehouse) -> DataStrea
         wh.create(spec)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = js.parse_event_lines(batch, path_rows).persist()
-        try:
-            wh.append(STAGING_EVENTS_TABLE, js.good_events(parsed), f"stream-{batch_id}")
-            wh.append(EVENT_QUARANTINE, js.bad_lines(parsed), f"stream-{batch_id}")
-        finally:
-            parsed.unpersist()
+        etl.stage_events(wh, batch, path_rows, f"stream-{batch_id}")
 
     return lines.writeStream.foreachBatch(write)
 
