@@ -529,7 +529,7 @@ def stream_user_upsert(spark: SparkSession, base: str) -> DataFrame:
     root, ck = _stream_dirs(spark, "stream-users")
     wh = Warehouse(spark, root)
     streams.run_until_caught_up(streams.user_upsert_stream(stream_table(spark, base, "play_log"), wh), ck)
-    return wh.table(USER_STATE.name)
+    return streams.current_users(wh)
 
 
 def stream_error_alerts(spark: SparkSession, base: str) -> DataFrame:

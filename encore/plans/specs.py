@@ -105,3 +105,8 @@ USER_STATE = TableSpec(
 CATALOG = TableSpec("song_catalog", STAGING_SONGS, required=("song_id",), key=("song_id",), sort_key="song_id")
 
 SPECS.update({s.name: s for s in (USER_STATE, CATALOG)})
+
+#: Per-micro-batch latest rows per listener; the user table is the latest row over all of them.
+USER_CHANGES = TableSpec("user_changes", USER_STATE.schema, required=("userId", "level", "last_ts"))
+
+SPECS.update({USER_CHANGES.name: USER_CHANGES})

@@ -19,9 +19,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from encore.functions.time import start_time
 from encore.operators import star
 from encore.plans import etl, merges
-from encore.plans.specs import EVENT_QUARANTINE, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, USER_STATE
+from encore.plans.specs import EVENT_QUARANTINE, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, USER_CHANGES
 from encore.plans.warehouse import Warehouse, list_names, publish
-from encore.sources import json_staging as js
 
 WINDOW_MS = 300_000
 MINUTE_MS = 60_000
@@ -63,7 +62,7 @@ def plays_per_window_streams(log: DataFrame, wh_root: str, spark: SparkSession):
     counts = plays.groupBy("window_start").agg(F.count(F.lit(1)).alias("plays"))
     listeners = (plays.where(F.col("uid").isNotNull()).dropDuplicates(["window_start", "uid"])
                  .groupBy("window_start").agg(F.count(F.lit(1)).alias("listeners")))
-    return (_complete_table(counts, f"{wh_root}/plays"), _complete_table(listeners, f"{wh_root}/listeners"))
+    return (_update_table(counts, f"{wh_root}/plays"), _update_table(listeners, f"{wh_root}/listeners"))
 
 
 def _complete_table(agg: DataFrame, path: str) -> DataStreamWriter:
@@ -74,6 +73,25 @@ def _complete_table(agg: DataFrame, path: str) -> DataStreamWriter:
     return agg.writeStream.outputMode("complete").foreachBatch(write)
 
 
+def _update_table(agg: DataFrame, path: str) -> DataStreamWriter:
+    """Keep the changed rows of each micro-batch at ``path``; the newest batch wins per key.
+
+    Writes grow with the number of keys a batch changes, not with the table.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{path}/v={batch_id:012d}")
+
+    return agg.writeStream.outputMode("update").foreachBatch(write)
+
+
+def latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Current result of :func:`_update_table`: per key, the row of the newest batch."""
+    rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
+    cols = [c for c in rows.columns if c not in (key, "_batch")]
+    newest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("r"))
+    return newest.select(key, "r.*")
+
+
 def latest_version(spark: SparkSession, path: str) -> DataFrame:
     """The newest complete result written by :func:`_complete_table`."""
     versions = [n for n in list_names(spark, path) if n.startswith("v=")]
@@ -81,8 +99,8 @@ def latest_version(spark: SparkSession, path: str) -> DataFrame:
 
 
 def plays_per_window_result(spark: SparkSession, wh_root: str) -> DataFrame:
-    plays = latest_version(spark, f"{wh_root}/plays")
-    listeners = latest_version(spark, f"{wh_root}/listeners")
+    plays = latest_rows(spark, f"{wh_root}/plays", "window_start")
+    listeners = latest_rows(spark, f"{wh_root}/listeners", "window_start")
     out = plays.join(listeners, "window_start", "left")
     return out.select("window_start",
                       F.timestamp_add("MINUTE", F.lit(5), F.col("window_start")).alias("window_end"),
@@ -92,12 +110,12 @@ def plays_per_window_result(spark: SparkSession, wh_root: str) -> DataFrame:
 def error_minutes_stream(log: DataFrame, wh_root: str) -> DataStreamWriter:
     per_minute = (log.groupBy(_floor_to(F.col("ts"), MINUTE_MS).alias("minute_start"))
                   .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 404).alias("errors")))
-    return _complete_table(per_minute, f"{wh_root}/minutes")
+    return _update_table(per_minute, f"{wh_root}/minutes")
 
 
 def error_alerts_result(spark: SparkSession, wh_root: str, min_requests: int = 100,
                         max_rate: float = 0.05) -> DataFrame:
-    m = latest_version(spark, f"{wh_root}/minutes")
+    m = latest_rows(spark, f"{wh_root}/minutes", "minute_start")
     return m.where((F.col("requests") >= min_requests) & (F.col("errors") / F.col("requests") > max_rate))
 
 
@@ -143,16 +161,28 @@ def songplays_stream(log: DataFrame, songs: DataFrame, wh: Warehouse) -> DataStr
 
 
 def user_upsert_stream(log: DataFrame, wh: Warehouse) -> DataStreamWriter:
-    """Merge each micro-batch into the one-row-per-listener table; latest event wins."""
-    wh.create(USER_STATE)
+    """Keep the one-row-per-listener table current; the latest event wins.
+
+    Each micro-batch appends only its own latest row per listener (work and
+    writes grow with the batch, not the table), once per batch id.  The
+    latest-wins rule can be applied in any grouping, so the current table is
+    the rule applied over all appended rows (:func:`current_users`), however
+    late rows arrived.
+    """
+    wh.create(USER_CHANGES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        merged = merges.upsert_users(wh.table(USER_STATE.name), batch)
-        wh.overwrite(USER_STATE, merged, f"stream-{batch_id}")
+        wh.append(USER_CHANGES, merges.user_state(batch), f"stream-{batch_id}")
 
     return log.writeStream.foreachBatch(write)
 
 
+def current_users(wh: Warehouse) -> DataFrame:
+    """The user table: one row per listener from all appended changes."""
+    changes = wh.table(USER_CHANGES.name)
+    return merges.latest_user_rows(changes.withColumnRenamed("last_ts", "ts"))
+
+
 # Final results of the windowed streams, in SQL over the stored log.
 PLAYS_PER_WINDOW_SQL = """
 SELECT make_timestamp(CAST(floor(ts / 300000) * 300000000 AS BIGINT)) AS window_start,

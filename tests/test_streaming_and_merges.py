@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from encore.operators import star
 from encore.plans import merges, quality, sessions
-from encore.plans.specs import USER_STATE
 from encore.plans.warehouse import Warehouse
 from encore.sources import json_staging as js
 from encore.sources.tables import LOG_LINES, PLAY_LOG, play_log, song_records
@@ -50,7 +49,7 @@ def test_stream_windows_and_alerts(spark, split_log, tmp_root):
     assert len(got) == pdf.w.nunique()
     assert sum(p for p, _ in got.values()) == len(pdf)
     streams.run_until_caught_up(streams.error_minutes_stream(_stream(spark, folder), tmp_root), f"{tmp_root}/ck-e")
-    minutes = streams.latest_version(spark, f"{tmp_root}/minutes")
+    minutes = streams.latest_rows(spark, f"{tmp_root}/minutes", "minute_start")
     assert minutes.agg(F.sum("requests")).first()[0] == log.count()
 
 
@@ -59,7 +58,8 @@ def test_stream_user_upsert_late_rows_do_not_override(spark, split_log, tmp_root
     wh = Warehouse(spark, tmp_root)
     streams.run_until_caught_up(streams.user_upsert_stream(_stream(spark, folder), wh), f"{tmp_root}/ck")
     expected = merges.user_state(star.as_staged(log))
-    assert bag(wh.table(USER_STATE.name).collect()) == bag(expected.collect())
+    assert bag(streams.current_users(wh).collect()) == bag(expected.collect())
+    assert len(wh.loads("user_changes")) > 1
 
 
 def test_stream_staging_exactly_once_across_restart(spark, tmp_root):
