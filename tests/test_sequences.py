@@ -170,3 +170,33 @@ def test_coaudience_components_brute_force(spark, max_heavy):
         comps[find(a)].append(a)
     expected = {a: (min(members), len(members)) for members in comps.values() for a in members}
     assert got == expected
+
+
+def test_track_transition_rank_matches_dense_computation(spark, data_root):
+    from encore.plans.graphs import track_transition_rank
+    log = play_log(spark, f"{data_root}/sf0.001")
+    got = {(r.artist, r.song): r.rank for r in track_transition_rank(log).collect()}
+    pdf = log.toPandas().drop_duplicates()
+    plays = pdf[(pdf.page == "NextSong") & pdf.artist.notna() & pdf.song.notna()]
+    nodes = sorted({(a, s) for a, s in zip(plays.artist, plays.song)})
+    index = {t: i for i, t in enumerate(nodes)}
+    n = len(nodes)
+    w = np.zeros((n, n))
+    logged = plays[plays.userId.notna() & plays.sessionId.notna()].sort_values(
+        ["userId", "sessionId", "ts", "itemInSession", "artist", "song"])
+    for _, group in logged.groupby(["userId", "sessionId"], sort=False):
+        seq = [index[(a, s)] for a, s in zip(group.artist, group.song)]
+        for a, b in zip(seq, seq[1:]):
+            w[a, b] += 1
+    r = np.full(n, 1.0 / n)
+    out = w.sum(axis=1)
+    for _ in range(5000):
+        share = np.divide(r, out, out=np.zeros(n), where=out > 0)
+        new = 0.15 / n + 0.85 * (share @ w + r[out == 0].sum() / n)
+        done = np.max(np.abs(new - r)) <= 1e-12
+        r = new
+        if done:
+            break
+    assert set(got) == set(nodes)
+    for t, i in index.items():
+        assert abs(got[t] - r[i]) < 1e-10
