@@ -349,6 +349,11 @@ def session_length_histogram(spark, base):
     return sessions.session_length_histogram(_log(spark, base))
 
 
+def listener_reactivation(spark, base):
+    """Listeners returning after 14 or more idle days, per week of return."""
+    return sessions.listener_reactivation(_log(spark, base))
+
+
 def concurrent_sessions_peak(spark, base):
     """Most sessions open at one millisecond on each UTC day, and when."""
     return sessions.concurrent_sessions_peak(_log(spark, base))

@@ -313,3 +313,33 @@ FROM (SELECT count(*) AS actions, min(ts) AS start_ts, max(ts) AS end_ts FROM pl
       WHERE userId IS NOT NULL AND sessionId IS NOT NULL GROUP BY userId, sessionId)
 GROUP BY 1
 """
+
+
+REACTIVATION_DAYS = 14
+
+
+def listener_reactivation(log: DataFrame, min_gap_days: int = REACTIVATION_DAYS) -> DataFrame:
+    """Listeners coming back after at least ``min_gap_days`` days without any action, per week.
+
+    A listener's active days are the UTC dates of their rows; a return is an
+    active day at least ``min_gap_days`` after the previous one.  One row per
+    week (its Monday) with returns: returns, and listeners (distinct).
+    """
+    days = (log.where(F.col("userId").isNotNull() & (F.col("userId") != ""))
+            .select("userId", utc_date("ts").alias("day")).distinct()
+            .withColumn("_n", F.unix_date("day")))
+    # Days are few per listener; the bucket groups a listener's days by year.
+    with_prev = previous_values(days, ["userId"], ["_n"], ["_n"], F.floor(F.col("_n") / F.lit(366)))
+    back = with_prev.where(F.col("prev__n").isNotNull() & (F.col("_n") - F.col("prev__n") >= min_gap_days))
+    week = F.date_sub("day", ((F.dayofweek("day") + 5) % 7).cast("int"))
+    return (back.groupBy(week.alias("week"))
+            .agg(F.count(F.lit(1)).alias("returns"), F.count_distinct("userId").alias("listeners")))
+
+
+LISTENER_REACTIVATION_SQL = """
+WITH d AS (SELECT DISTINCT userId, CAST(epoch_ms(ts) AS DATE) AS day FROM play_log
+           WHERE userId IS NOT NULL AND userId <> ''),
+g AS (SELECT userId, day, lag(day) OVER (PARTITION BY userId ORDER BY day) AS prev FROM d)
+SELECT CAST(date_trunc('week', day) AS DATE) AS week, count(*) AS returns, count(DISTINCT userId) AS listeners
+FROM g WHERE prev IS NOT NULL AND datediff('day', prev, day) >= 14 GROUP BY 1
+"""

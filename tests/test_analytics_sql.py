@@ -36,6 +36,7 @@ LOG_ONLY = [
     (S.skip_rate_per_track, S.SKIP_RATE_PER_TRACK_SQL),
     (S.concurrent_sessions_peak, S.CONCURRENT_SESSIONS_PEAK_SQL),
     (S.session_length_histogram, S.SESSION_LENGTH_HISTOGRAM_SQL),
+    (S.listener_reactivation, S.LISTENER_REACTIVATION_SQL),
     (Q.dedupe_event_log, Q.DEDUPE_EVENT_LOG_SQL),
     (Q.validate_staged_events, Q.VALIDATE_STAGED_EVENTS_SQL),
 ]
