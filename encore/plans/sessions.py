@@ -88,9 +88,8 @@ FROM r JOIN g ON r.userId = g.userId AND r.ts = g.ts GROUP BY r.userId, g.sessio
 
 def page_transitions(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     """Counts of each page followed directly by another within a session (copies counted once)."""
-    rows = logged_sessions(log).distinct()
-    with_prev = previous_values(rows.select(*SESSION, "ts", "itemInSession", "page"), SESSION,
-                                ["ts", "itemInSession"], ["page", "ts"], time_bucket("ts", bucket_ms))
+    with_prev = previous_values(logged_sessions(log), SESSION, ["ts", "itemInSession"], ["page", "ts"],
+                                time_bucket("ts", bucket_ms), distinct_rows=True)
     return (with_prev.where(F.col("prev_ts").isNotNull())
             .groupBy(F.col("prev_page").alias("from_page"), F.col("page").alias("to_page"))
             .agg(F.count(F.lit(1)).alias("transitions")))
@@ -113,16 +112,14 @@ def song_feedback(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     come before other actions and then order by artist and song, so the
     credit is deterministic.
     """
-    rows = log.distinct()
     track_play = next_song() & F.col("artist").isNotNull() & F.col("song").isNotNull()
-    plays = (rows.where(track_play).groupBy("artist", "song")
-             .agg(F.count(F.lit(1)).alias("plays")))
-    relevant = (rows.where(track_play | F.col("page").isin(*FEEDBACK_PAGES))
-                .select(*SESSION, "ts", "itemInSession", "page", "artist", "song",
-                        F.when(track_play, 0).otherwise(1).alias("_not_play")))
+    relevant = (log.where(track_play | F.col("page").isin(*FEEDBACK_PAGES))
+                .withColumn("_not_play", F.when(track_play, 0).otherwise(1)))
     credited = last_non_null(relevant, SESSION, ["ts", "itemInSession", "_not_play", "artist", "song"],
                              F.when(track_play, F.struct("artist", "song")), "_track",
-                             time_bucket("ts", bucket_ms))
+                             time_bucket("ts", bucket_ms), distinct_rows=True)
+    plays = (credited.where(F.col("_not_play") == 0).groupBy("artist", "song")
+             .agg(F.count(F.lit(1)).alias("plays")))
     actions = (credited.where(F.col("page").isin(*FEEDBACK_PAGES) & F.col("_track").isNotNull())
                .groupBy(F.col("_track.artist").alias("artist"), F.col("_track.song").alias("song"))
                .agg(F.count_if(F.col("page") == "Thumbs Up").alias("thumbs_up"),
@@ -264,15 +261,13 @@ def skip_rate_per_track(log: DataFrame, skip_ms: int = SKIP_MS, bucket_ms: int =
     Copies count once; plays are ordered within (userId, sessionId) by ts,
     itemInSession, artist and song.  skip_rate = skips / plays.
     """
-    plays = (logged_sessions(log).distinct()
-             .where(next_song() & F.col("artist").isNotNull() & F.col("song").isNotNull())
-             .select(*SESSION, "ts", "itemInSession", "artist", "song"))
+    plays = logged_sessions(log).where(next_song() & F.col("artist").isNotNull() & F.col("song").isNotNull())
     with_prev = previous_values(plays, SESSION, ["ts", "itemInSession"], ["artist", "song", "ts"],
-                                time_bucket("ts", bucket_ms))
+                                time_bucket("ts", bucket_ms), distinct_rows=True)
     skips = (with_prev.where(F.col("prev_ts").isNotNull() & (F.col("ts") - F.col("prev_ts") < skip_ms))
              .groupBy(F.col("prev_artist").alias("artist"), F.col("prev_song").alias("song"))
              .agg(F.count(F.lit(1)).alias("skips")))
-    counts = plays.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
+    counts = with_prev.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("plays"))
     out = counts.join(skips, ["artist", "song"], "left")
     return out.select("artist", "song", "plays", F.coalesce("skips", F.lit(0)).cast("bigint").alias("skips"),
                       (F.coalesce("skips", F.lit(0)) / F.col("plays")).cast("double").alias("skip_rate"))
