@@ -9,3 +9,11 @@ cluster.
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python helpers that run in tasks (Arrow-batched UDFs) travel with the job,
+# so executors need no installed copy of this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
