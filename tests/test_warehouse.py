@@ -93,3 +93,31 @@ def test_hidden_pending_folders_are_not_read(spark, tmp_root):
     # An append stopped part way leaves only a hidden folder behind.
     _users(spark).write.parquet(os.path.join(wh.folder(USER_TABLE.name), "_pending-stopped"))
     assert wh.table(USER_TABLE.name).count() == 3
+
+
+def test_append_split_publishes_empty_outcomes_and_resumes(spark, tmp_root):
+    from pyspark.sql import functions as F
+
+    from encore.plans.specs import EVENT_QUARANTINE, STAGING_EVENTS_TABLE
+    from encore.sources import json_staging as js
+    from fixtures import PATHS, log_lines
+
+    wh = Warehouse(spark, tmp_root)
+    for spec in (STAGING_EVENTS_TABLE, EVENT_QUARANTINE):
+        wh.create(spec)
+    parsed = js.parse_event_lines(log_lines(spark), PATHS).withColumn(
+        "_outcome", F.when(F.col("reason").isNull(), "good").otherwise("bad"))
+    targets = [("good", STAGING_EVENTS_TABLE), ("bad", EVENT_QUARANTINE)]
+    wh.append_split(parsed, "_outcome", targets, "b1")
+    # Every line is good: the quarantine still records the load, with no rows.
+    assert wh.has_load(EVENT_QUARANTINE.name, "b1")
+    assert wh.table(EVENT_QUARANTINE.name).count() == 0
+    assert wh.table(STAGING_EVENTS_TABLE.name).count() == 7
+    # A second batch stopped after publishing only its staged rows resumes with the rest.
+    bad = js.parse_event_lines(log_lines(spark, extra=["{broken"]), PATHS).withColumn(  # made-up bad line
+        "_outcome", F.when(F.col("reason").isNull(), "good").otherwise("bad"))
+    wh.append_split(bad, "_outcome", [("good", STAGING_EVENTS_TABLE)], "b2")
+    wh.append_split(bad, "_outcome", targets, "b2")
+    wh.append_split(bad, "_outcome", targets, "b2")
+    assert wh.table(STAGING_EVENTS_TABLE.name).count() == 14
+    assert [(r.line_no, r.reason) for r in wh.table(EVENT_QUARANTINE.name).collect()] == [(8, "not_json")]
