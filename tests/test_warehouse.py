@@ -121,3 +121,18 @@ def test_append_split_publishes_empty_outcomes_and_resumes(spark, tmp_root):
     wh.append_split(bad, "_outcome", targets, "b2")
     assert wh.table(STAGING_EVENTS_TABLE.name).count() == 14
     assert [(r.line_no, r.reason) for r in wh.table(EVENT_QUARANTINE.name).collect()] == [(8, "not_json")]
+
+
+def test_drop_retires_table_and_create_starts_empty(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root)
+    wh.create(USER_TABLE)
+    wh.append(USER_TABLE, _users(spark))
+    old = wh.folder(USER_TABLE.name)
+    wh.drop(USER_TABLE)
+    assert not wh.exists(USER_TABLE.name)
+    with pytest.raises(LookupError):
+        wh.table(USER_TABLE.name)
+    wh.drop(USER_TABLE)
+    wh.create(USER_TABLE)
+    assert wh.folder(USER_TABLE.name) != old
+    assert wh.table(USER_TABLE.name).count() == 0
