@@ -96,31 +96,45 @@ def _iterate(ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: flo
     return ranks, total
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """Smallest label per connected component, by min-label propagation.
+def component_roots(edges: DataFrame) -> DataFrame:
+    """(id, root) for every vertex of ``edges`` (src, dst, undirected): root is the smallest id it can reach.
+
+    Stars are rewired in turn until nothing changes: every vertex sends its
+    larger neighbours, then its smaller ones, to the smallest it knows.  A
+    path of n vertices collapses in a number of rounds that grows with the
+    logarithm of n.  Rounds end with a checkpoint to the shared folder.
+    """
+    links = (edges.where(F.col("src") != F.col("dst"))
+             .select(F.greatest("src", "dst").alias("id"), F.least("src", "dst").alias("root")).distinct().checkpoint())
+    before = None
+    while True:
+        # Larger neighbours of each vertex move to its smallest neighbour, or to itself.
+        both = links.unionByName(links.select(F.col("root").alias("id"), F.col("id").alias("root")))
+        least = both.groupBy("id").agg(F.min("root").alias("_root"))
+        links = (both.join(least, "id").where(F.col("root") > F.col("id"))
+                 .select(F.col("root").alias("id"), F.least("id", "_root").alias("root")).distinct())
+        # Smaller neighbours, and the vertex, move to the smallest of them.
+        least = links.groupBy("id").agg(F.min("root").alias("_root"))
+        links = (links.join(least, "id").select(F.explode(F.array(
+            F.struct("id", F.col("_root").alias("root")), F.struct(F.col("root").alias("id"), F.col("_root").alias("root"))))
+            .alias("l")).select("l.*").where(F.col("id") != F.col("root")).distinct().checkpoint())
+        now = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("id", "root").cast("decimal(38,0)"))).first()
+        if now == before:
+            break
+        before = now
+    # Every vertex but the roots themselves now has one link, to its root.
+    return links.unionByName(links.select(F.col("root").alias("id"), "root").distinct())
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest label per connected component.
 
     ``vertices`` has (id, label): label is what may name a component (NULL for
     helper vertices that must never name one).  ``edges`` has (src, dst) and is
     treated as undirected.  Returns (id, component) where component is the
-    smallest non-NULL label reachable from the vertex.  Each round is one join
-    and one aggregation; rounds end with a checkpoint to the shared folder.
+    smallest non-NULL label reachable from the vertex.
     """
-    both = (edges.select("src", "dst")
-            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-            .distinct().persist(StorageLevel.MEMORY_AND_DISK))
-    labels = vertices.select("id", F.col("label").alias("component")).checkpoint()
-    for _ in range(max_iter):
-        offered = (both.join(labels.withColumnRenamed("id", "src"), "src")
-                   .groupBy(F.col("dst").alias("id")).agg(F.min("component").alias("offer")))
-        offer, current = F.col("offer"), F.col("component")
-        improves = offer.isNotNull() & (current.isNull() | (offer < current))
-        new = (labels.join(offered, "id", "left")
-               .select("id", F.when(improves, offer).otherwise(current).alias("component"),
-                       improves.alias("_changed"))
-               .checkpoint())
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            break
-    both.unpersist()
-    return labels
+    rooted = (vertices.join(component_roots(edges), "id", "left")
+              .select("id", "label", F.coalesce("root", "id").alias("root")).checkpoint())
+    names = rooted.groupBy("root").agg(F.min("label").alias("component"))
+    return rooted.join(names, "root").select("id", "component")
