@@ -39,6 +39,12 @@ def _file_names(line: Column, length: Column, edits: int) -> tuple[list[Column],
     return own, others
 
 
+def _letters(line: Column) -> Column:
+    """One bit for each letter a to z that stands in the line an odd number of times; an edit flips two at most."""
+    odd = lambda c: (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(c), F.lit("")))) % 2
+    return sum((F.shiftleft(odd(c), i) for i, c in enumerate("abcdefghijklmnopqrstuvwxyz")), F.lit(0)).cast("int")
+
+
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, line): each document's different lines of at least ``min_chars`` characters."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= min_chars)
@@ -54,17 +60,19 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> tuple
     own, others = _file_names(F.col("line"), F.length("line"), edits)
     names = [f"n{k}" for k in range(len(own) + len(others))]
     path = scratch_path(docs.sparkSession, "lines")
-    (lines.select("id", "doc_id", *[c.alias(n) for c, n in zip(own + others, names)]).groupBy("id")
-     .agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_docs"), *[F.first(n).alias(n) for n in names])
+    (lines.select("id", "doc_id", _letters(F.col("line")).alias("letters"), *[c.alias(n) for c, n in zip(own + others, names)]).groupBy("id")
+     .agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_docs"), *[F.first(n).alias(n) for n in ("letters", *names)])
      .write.parquet(path))
     known = docs.sparkSession.read.parquet(path)
 
     def filed(columns: list[str], side: str) -> DataFrame:
         return known.select(F.explode(F.array(*columns)).alias("name"), F.col("id").alias(f"{side}_id"),
-                            F.col("first_doc").alias(f"{side}_doc"))
+                            F.col("first_doc").alias(f"{side}_doc"), F.col("letters").alias(f"{side}_letters"))
 
     earlier = F.col("a_doc") < F.col("b_doc")
-    met = (filed(names[:len(own)], "a").join(filed(names, "b"), "name").where(F.col("a_doc") != F.col("b_doc"))
+    # Variants of one popular line meet often; their letters tell most of them apart before a pair is made.
+    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * edits
+    met = (filed(names[:len(own)], "a").join(filed(names, "b"), "name").where((F.col("a_doc") != F.col("b_doc")) & alike)
            .select(F.when(earlier, F.col("a_id")).otherwise(F.col("b_id")).alias("src"),
                    F.when(earlier, F.col("b_id")).otherwise(F.col("a_id")).alias("dst")).distinct())
     met_path = scratch_path(docs.sparkSession, "met")
