@@ -51,6 +51,7 @@ def _word_rules(text: Column, window: int) -> Column:
     return let(words_of(text), lambda words: let(lines, lambda own: F.struct(
         F.size(words).cast("long").alias("n_words"),
         F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
+        F.coalesce(F.regexp_count(text, F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
         (F.size(own) - F.size(F.array_distinct(own))).cast("long").alias("n_dup_lines"),
         _repeated_words(words, window).cast("long").alias("n_repeat_words"))))
 
@@ -101,7 +102,7 @@ def quality_report(docs: DataFrame, host: str = "source", max_texts: int = 100,
     """
     return _judged(docs, host, max_texts, min_left, min_words, max_repeated, window).select(
         "doc_id", "_counts.n_words", "_counts.word_chars",
-        F.coalesce(F.regexp_count("text", F.lit(r"[#*$%&|<>]")), F.lit(0)).cast("long").alias("n_symbols"),
+        "_counts.n_symbols",
         "_counts.n_dup_lines", "_counts.n_repeat_words", F.col("_failed").alias("base_failed"),
         F.col("_kept").alias("kept"), F.coalesce("_lost", F.lit(0)).cast("long").alias("n_boilerplate_chars"))
 
