@@ -132,13 +132,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
         F.col("centre").alias("src"), F.col("set_key").alias("dst"))
     links = _stored(_confirmed(stars, texts, percent), "links")
     for turn in count(1):
-        # Groups of a bucket that are still apart meet at one random member each.
-        group = F.coalesce("root", "set_key")
-        place = Window.partitionBy("bucket").orderBy(F.xxhash64("group", F.lit(turn)), F.xxhash64("set_key", F.lit(turn)))
-        apart = (members.join(component_roots(links).withColumnRenamed("id", "set_key"), "set_key", "left")
-                 .select("bucket", "set_key", group.alias("group"))
-                 .withColumns({"src": F.lag("set_key").over(place), "other": F.lag("group").over(place)})
-                 .where(F.col("other") != F.col("group")).select("src", F.col("set_key").alias("dst")))
+        # Groups of a bucket that are still apart meet at one random member each; buckets of one group are done.
+        bucket = Window.partitionBy("bucket")
+        place = bucket.orderBy(F.xxhash64("group", F.lit(turn)), F.xxhash64("set_key", F.lit(turn)))
+        members = _stored(members.select("bucket", "set_key")
+                          .join(component_roots(links).withColumnRenamed("id", "set_key"), "set_key", "left")
+                          .select("bucket", "set_key", F.coalesce("root", "set_key").alias("group"))
+                          .withColumns({"least": F.min("group").over(bucket), "most": F.max("group").over(bucket),
+                                        "src": F.lag("set_key").over(place), "other": F.lag("group").over(place)})
+                          .where(F.col("least") != F.col("most")), "buckets")
+        apart = members.where(F.col("other") != F.col("group")).select("src", F.col("set_key").alias("dst"))
         more = _stored(_confirmed(apart, texts, percent), "links")
         if more.isEmpty():
             break
