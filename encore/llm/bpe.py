@@ -28,7 +28,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Words, and runs of text between blanks, that a worker remembers from before and as many since.
-REMEMBERED = 500_000
+REMEMBERED = 150_000
+#: Documents decoded at once.
+DECODED = 500
 #: Most of a text: ASCII letters, perhaps with punctuation behind.  The library need not cut these.
 PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,:;!?]*)")
 
@@ -112,7 +114,9 @@ class WordBpe:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The vocabulary strings of each list of ids, joined by blanks as the library does without a decoder."""
-        return pc.binary_join(pa.ListArray.from_arrays(ids.offsets, self.strings.take(ids.values)), " ")
+        # ``flatten`` has the values of a slice only; its offsets start where the slice does.
+        offsets = pc.subtract(ids.offsets, ids.offsets[0])
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, self.strings.take(ids.flatten())), " ")
 
 
 def vocabulary_path(path: str | None) -> str:
@@ -168,7 +172,8 @@ def decode_documents(encoded: DataFrame, path: str | None = None) -> DataFrame:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for ids in batches:
-            yield encoder().decode(ids)
+            parts = [encoder().decode(ids.slice(i, DECODED)) for i in range(0, len(ids), DECODED)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     none = F.array().cast("array<int>")
     return encoded.withColumn("decoded", decode(F.coalesce("token_ids", none)))
