@@ -14,13 +14,19 @@ def duration_text(d: Column | str) -> Column:
     """A double as the shortest decimal that reads back as the same value.
 
     Whole numbers lose their trailing '.0' (200.0 gives '200').  Spark prints the
-    shortest round-tripping form; whole values it would print in scientific
-    notation are written as plain digits.
+    shortest round-tripping form; what it would print in
+    scientific notation is written as plain digits.
     """
     d = F.col(d) if isinstance(d, str) else d
     whole_large = (F.abs(d) >= 1e7) & (F.abs(d) < 9e15) & (d == F.floor(d))
+    printed = d.cast("string")
+    # Wide enough for the 17 digits that a double can need on either side of these bounds.
+    places = F.when(F.abs(d) < 1, printed.cast("decimal(38,30)").cast("string")).otherwise(
+        printed.cast("decimal(38,12)").cast("string"))
+    plain = F.regexp_replace(places, r"\.?0+$", "")
     return (F.when(d.isNull(), F.lit(None).cast("string"))
             .when(whole_large, d.cast("bigint").cast("string"))
+            .when(F.contains(printed, F.lit("E")) & (F.abs(d) > 1e-12) & (F.abs(d) < 1e25), plain)
             .otherwise(F.regexp_replace(d.cast("string"), r"\.0$", "")))
 
 

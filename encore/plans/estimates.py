@@ -58,9 +58,14 @@ def approx_top_tracks(log: DataFrame, n: int = 20) -> DataFrame:
 
 
 def sampled_plays_per_day(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Daily plays estimated from an independent ``fraction`` sample of play rows."""
+    """Daily plays estimated from a ``fraction`` sample of play rows.
+
+    A hash of the row and the seed decides, so a seed gives one sample however
+    the log is stored or split; exact copies are sampled together.
+    """
+    chance = F.pmod(F.xxhash64(*log.columns, F.lit(seed)), F.lit(1 << 32)) / F.lit(float(1 << 32))
     plays = log.where(F.col("page") == "NextSong").select(
-        utc_date("ts").alias("day"), (F.rand(seed) < F.lit(fraction)).alias("kept"))
+        utc_date("ts").alias("day"), (chance < F.lit(fraction)).alias("kept"))
     return (plays.groupBy("day").agg(F.count_if("kept").alias("sampled"))
             .withColumn("est_plays", (F.col("sampled") / F.lit(fraction)).cast("double")))
 

@@ -19,8 +19,9 @@ USER_STATE_COLUMNS = ["userId", "firstName", "lastName", "gender", "level", "las
 
 
 def _user_candidates(events: DataFrame) -> DataFrame:
-    """Plays of listeners with an id, as (userId, names, gender, level, ts)."""
-    return (events.where((F.col("page") == "NextSong") & F.col("userId").isNotNull() & (F.col("userId") != ""))
+    """Dated plays of listeners with an id, as (userId, names, gender, level, ts)."""
+    return (events.where((F.col("page") == "NextSong") & F.col("ts").isNotNull() & F.col("userId").isNotNull()
+                         & (F.col("userId") != ""))
             .select("userId", "firstName", "lastName", "gender", "level", F.col("ts").cast("bigint").alias("ts")))
 
 

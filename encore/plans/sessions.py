@@ -223,6 +223,8 @@ def concurrent_sessions_peak(log: DataFrame) -> DataFrame:
               .select("day", "t", (F.col("base") + F.sum("d").over(wt)).alias("open")))
     day_start_ms = (F.unix_date("day").cast("bigint") * F.lit(DAY_MS))
     at_start = base.where(F.col("base") > 0).select("day", day_start_ms.alias("t"), F.col("base").alias("open"))
+    # A change in the day's first millisecond has its own count, and what was open before it no longer holds.
+    at_start = at_start.join(deltas.select("t"), "t", "left_anti").select("day", "t", "open")
     candidates = inside.unionByName(at_start)
     best = candidates.groupBy("day").agg(F.max(F.struct("open", (-F.col("t")).alias("neg_t"))).alias("b"))
     return best.select("day", F.col("b.open").cast("bigint").alias("peak_sessions"),
@@ -244,7 +246,7 @@ starts AS (SELECT day, epoch_ms(CAST(day AS TIMESTAMP)) AS t,
                   (SELECT CAST(coalesce(sum(d), 0) AS BIGINT) FROM agg WHERE agg.t < epoch_ms(CAST(day AS TIMESTAMP))) AS open
            FROM days),
 cand AS (SELECT CAST(epoch_ms(t) AS DATE) AS day, t, open FROM run
-         UNION ALL SELECT day, t, open FROM starts WHERE open > 0),
+         UNION ALL SELECT day, t, open FROM starts WHERE open > 0 AND t NOT IN (SELECT t FROM agg)),
 peak AS (SELECT day, max(open) AS peak FROM cand GROUP BY day)
 SELECT cand.day, peak.peak AS peak_sessions, min(cand.t) AS peak_ts
 FROM cand JOIN peak ON cand.day = peak.day AND cand.open = peak.peak

@@ -99,7 +99,7 @@ SPECS.update({s.name: s for s in (EVENT_QUARANTINE, SONG_QUARANTINE, LOG_FILE_CL
 USER_STATE = TableSpec(
     "user_state", _schema(("userId", S), ("firstName", S), ("lastName", S), ("gender", S), ("level", S),
                           ("last_ts", L)),
-    required=("userId", "level", "last_ts"), key=("userId",), sort_key="userId")
+    required=("userId", "last_ts"), key=("userId",), sort_key="userId")
 
 #: The staged catalog kept at one record per song id.
 CATALOG = TableSpec("song_catalog", STAGING_SONGS, required=("song_id",), key=("song_id",), sort_key="song_id")
@@ -107,6 +107,6 @@ CATALOG = TableSpec("song_catalog", STAGING_SONGS, required=("song_id",), key=("
 SPECS.update({s.name: s for s in (USER_STATE, CATALOG)})
 
 #: Per-micro-batch latest rows per listener; the user table is the latest row over all of them.
-USER_CHANGES = TableSpec("user_changes", USER_STATE.schema, required=("userId", "level", "last_ts"))
+USER_CHANGES = TableSpec("user_changes", USER_STATE.schema, required=("userId", "last_ts"))
 
 SPECS.update({USER_CHANGES.name: USER_CHANGES})

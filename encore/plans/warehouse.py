@@ -153,6 +153,11 @@ class Warehouse:
         return (self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true")
                 .parquet(self.folder(spec.name)))
 
+    def register_views(self, specs) -> None:
+        """Make tables known to SQL by their names in this session; they show what is loaded now."""
+        for spec in specs:
+            self.table(spec.name).createOrReplaceTempView(spec.name)
+
     def load(self, name: str, load_id: str) -> DataFrame:
         """The rows of one committed load of a table."""
         spec = SPECS[name]

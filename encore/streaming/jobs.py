@@ -39,6 +39,18 @@ def _floor_to(ts: F.Column, width_ms: int) -> F.Column:
     return start_time(F.floor(ts / F.lit(width_ms)) * F.lit(width_ms))
 
 
+def load_id(batch: DataFrame, batch_id: int) -> str:
+    """Name of a micro-batch's load: the same after a restart, another one for every other stream.
+
+    Streams number their batches from 0 each, so the number alone would make
+    two streams into one table take each other's loads for their own.
+    """
+    stream = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    if not stream:
+        raise RuntimeError("the streaming query has no id to name its loads by")
+    return f"stream-{stream}-{batch_id}"
+
+
 # -- staging ---------------------------------------------------------------------------------
 
 def stage_events_stream(lines: DataFrame, path_rows, wh: Warehouse) -> DataStreamWriter:
@@ -47,7 +59,7 @@ def stage_events_stream(lines: DataFrame, path_rows, wh: Warehouse) -> DataStrea
         wh.create(spec)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        etl.stage_events(wh, batch, path_rows, f"stream-{batch_id}")
+        etl.stage_events(wh, batch, path_rows, load_id(batch, batch_id))
 
     return lines.writeStream.foreachBatch(write)
 
@@ -155,7 +167,7 @@ def songplays_stream(log: DataFrame, songs: DataFrame, wh: Warehouse) -> DataStr
     facts = star.build_songplays(star.as_staged(log), songs)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        wh.append(SONGPLAY_TABLE, batch, f"stream-{batch_id}")
+        wh.append(SONGPLAY_TABLE, batch, load_id(batch, batch_id))
 
     return facts.writeStream.foreachBatch(write)
 
@@ -172,7 +184,7 @@ def user_upsert_stream(log: DataFrame, wh: Warehouse) -> DataStreamWriter:
     wh.create(USER_CHANGES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        wh.append(USER_CHANGES, merges.user_state(batch), f"stream-{batch_id}")
+        wh.append(USER_CHANGES, merges.user_state(batch), load_id(batch, batch_id))
 
     return log.writeStream.foreachBatch(write)
 
