@@ -24,6 +24,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,13 +124,21 @@ def vocabulary_path(path: str | None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+#: The broadcast value of each application and vocabulary, so that a worker has one encoder however many jobs it serves.
+_HELD: dict[tuple[str, str], Broadcast] = {}
+
+
 def _worker_encoder(spark: SparkSession, path: str | None) -> Callable[[], WordBpe]:
     """A function that gives a Python worker its encoder.
 
     A broadcast value lasts as long as the worker, so the words that one task
     has merged are known to the next.
     """
-    held, path = spark.sparkContext.broadcast({}), vocabulary_path(path)
+    path = vocabulary_path(path)
+    key = spark.sparkContext.applicationId, path
+    if key not in _HELD:
+        _HELD[key] = spark.sparkContext.broadcast({})
+    held = _HELD[key]
 
     def encoder() -> WordBpe:
         if "encoder" not in held.value:
