@@ -31,7 +31,7 @@ def _leaky_step(ranks: DataFrame, norm: DataFrame, n: int, damping: float) -> Da
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12,
-             max_iter: int = 5000, block: int = 10) -> DataFrame:
+             block: int = 10) -> DataFrame:
     """PageRank of ``nodes`` (column ``id``) over weighted ``edges`` (``src``, ``dst``, ``weight``).
 
     Out-edges share a node's rank by weight; nodes without out-edges spread
@@ -44,10 +44,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
         return nodes.select("id", F.lit(None).cast("double").alias("rank")).limit(0)
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("w_out"))
     conf = nodes.sparkSession.conf
-    session_parts = int(conf.get("spark.sql.shuffle.partitions"))
+    session_parts = conf.get("spark.sql.shuffle.partitions")
     n_edges = edges.count()
-    # About EDGES_PER_PARTITION edges per task, at most the session's shuffle partitions.
-    parts = max(1, min(session_parts, -(-n_edges // EDGES_PER_PARTITION)))
+    parts = max(1, -(-n_edges // EDGES_PER_PARTITION))
     norm = (edges.join(out_weight, "src")
             .select("src", "dst", (F.col("weight") / F.col("w_out")).alias("p"))
             .repartition(parts, "src").persist(StorageLevel.MEMORY_AND_DISK))
@@ -62,25 +61,23 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     try:
         ranks = (norm.select(F.col("dst").alias("id")).distinct()
                  .select("id", F.lit(1.0 / n).alias("rank")).checkpoint())
-        ranks, total = _iterate(ranks, norm, n, damping, tol, max_iter, block)
+        ranks, total = _iterate(ranks, norm, n, damping, tol, block)
     finally:
         conf.set("spark.sql.adaptive.enabled", adaptive)
-        conf.set("spark.sql.shuffle.partitions", str(session_parts))
+        conf.set("spark.sql.shuffle.partitions", session_parts)
     norm.unpersist()
     full = ids.join(ranks, "id", "left").select(
         "id", F.coalesce("rank", F.lit((1.0 - damping) / n)).alias("rank"))
     return full.select("id", (F.col("rank") / F.lit(total)).alias("rank"))
 
 
-def _iterate(ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: float, max_iter: int,
+def _iterate(ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: float,
              block: int) -> tuple[DataFrame, float]:
     total = 1.0
-    done = 0
-    while done < max_iter:
+    while True:
         new = ranks
-        for _ in range(min(block, max_iter - done)):
+        for _ in range(block):
             new = _leaky_step(new, norm, n, damping)
-            done += 1
         new = new.checkpoint()
         summed = new.agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("c")).first()
         base = (1.0 - damping) / n
@@ -92,8 +89,7 @@ def _iterate(ranks: DataFrame, norm: DataFrame, n: int, damping: float, tol: flo
         constant_moves = base * abs(1.0 / new_total - 1.0 / total) if summed["c"] < n else 0.0
         ranks, total = new, new_total
         if max(delta or 0.0, constant_moves) <= tol:
-            break
-    return ranks, total
+            return ranks, total
 
 
 def component_roots(edges: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import star
-from encore.plans import catalog, estimates, etl, graphs, listening, merges, models, quality, sessions
+from encore.plans import catalog, estimates, etl, graphs, listening, merges, models, quality, sessions, subscriptions
 from encore.plans.specs import (
     ARTIST_TABLE, CATALOG, SONG_TABLE, SONGPLAY_TABLE, STAR_TABLES, TIME_TABLE, USER_STATE, USER_TABLE,
 )
@@ -135,6 +135,11 @@ def quarantine_bad_log_lines(spark: SparkSession, base: str) -> DataFrame:
     return js.bad_lines(parsed)
 
 
+def log_key_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Keys and value types of the raw log lines, and lines that lack a key the path list names."""
+    return js.log_key_drift(read_table(spark, base, "log_lines"), _path_rows(spark, base))
+
+
 def stage_song_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Raw song files staged by key name; returns the staged rows."""
     wh = new_warehouse(spark, "stage-songs")
@@ -359,6 +364,28 @@ def concurrent_sessions_peak(spark, base):
     return sessions.concurrent_sessions_peak(_log(spark, base))
 
 
+# -- subscriptions ---------------------------------------------------------------------------
+
+def monthly_subscribers(spark, base):
+    """Paying listeners at each month's start and end, and how many came and went."""
+    return subscriptions.monthly_subscribers(_log(spark, base))
+
+
+def monthly_artist_payouts(spark, base):
+    """Each month's subscription money split among artists by what paying listeners played."""
+    return subscriptions.monthly_artist_payouts(_log(spark, base), song_records(spark, base))
+
+
+def reactivation_level_shift(spark, base):
+    """Returns after 14 or more days of absence, with the level before and after."""
+    return subscriptions.reactivation_level_shift(_log(spark, base))
+
+
+def account_sharing(spark, base):
+    """Listeners with several sessions playing at once."""
+    return subscriptions.account_sharing(_log(spark, base))
+
+
 # -- quality ---------------------------------------------------------------------------------
 
 def dedupe_event_log(spark, base):
@@ -583,5 +610,5 @@ def track_recommendations(spark, base):
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
     "annotations", "DataFrame", "SparkSession", "F", "star", "etl", "listening", "quality", "sessions",
-    "merges", "estimates", "streams", "stream_table", "catalog", "graphs", "models",
+    "merges", "estimates", "subscriptions", "streams", "stream_table", "catalog", "graphs", "models",
     "Warehouse", "scratch_path", "js", "play_log", "read_table", "song_records", "staged_events"}]

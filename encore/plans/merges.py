@@ -90,8 +90,8 @@ def export_facts_by_month(facts: DataFrame, path: str) -> None:
     """Write facts as Parquet folders per (year, month) of startTime, replacing any earlier export."""
     out = facts.withColumn("year", F.year("startTime").cast("int")).withColumn(
         "month", F.month("startTime").cast("int"))
-    # Clustering by the partition columns writes one file per partition and task, not one per row group.
-    (out.repartition("year", "month").write.mode("overwrite")
+    # Rows of a month are brought together for large files; a month too large for one task is split over several.
+    (out.hint("rebalance", "year", "month").write.mode("overwrite")
      .partitionBy("year", "month").parquet(path))
 
 
@@ -105,7 +105,7 @@ FACT_DAY = "play_date"
 
 def write_fact_days(facts: DataFrame, path: str) -> None:
     """Store facts partitioned by UTC day of play (the full initial load)."""
-    (facts.withColumn(FACT_DAY, F.to_date("startTime")).repartition(FACT_DAY)
+    (facts.withColumn(FACT_DAY, F.to_date("startTime")).hint("rebalance", FACT_DAY)
      .write.mode("overwrite").partitionBy(FACT_DAY).parquet(path))
 
 

@@ -156,7 +156,7 @@ FROM p FULL JOIN f ON p.artist = f.artist AND p.song = f.song
 def level_changes(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     """Every change of a listener's level between consecutive rows, with its time and direction."""
     rows = (log.where(F.col("userId").isNotNull() & (F.col("userId") != "") & F.col("level").isNotNull())
-            .select("userId", "ts", "level"))
+            .select("userId", "ts", "level").distinct())
     with_prev = previous_values(rows, ["userId"], ["ts", "level"], ["level"], time_bucket("ts", bucket_ms))
     return (with_prev.where(F.col("prev_level").isNotNull() & (F.col("prev_level") != F.col("level")))
             .select("userId", F.col("ts").alias("change_ts"), F.col("prev_level").alias("from_level"),
@@ -174,7 +174,7 @@ WHERE prev IS NOT NULL AND prev <> level
 def user_level_history(log: DataFrame, bucket_ms: int = DAY_MS) -> DataFrame:
     """One row per listener and period of unchanged level, with validity bounds and a current flag."""
     rows = (log.where(next_song() & F.col("userId").isNotNull() & (F.col("userId") != ""))
-            .select("userId", "ts", "level"))
+            .select("userId", "ts", "level").distinct())
     with_prev = previous_values(rows, ["userId"], ["ts", "level"], ["level", "ts"], time_bucket("ts", bucket_ms))
     starts = (with_prev.where(F.col("prev_ts").isNull()
                               | ~F.col("prev_level").eqNullSafe(F.col("level")))

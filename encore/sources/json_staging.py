@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from encore.sources.json_records import convert_record, parse_path
+from encore.sources.json_records import convert_record, key_types, parse_path
 from encore.sources.tables import SONG_FILES
 
 #: Text that holds no record: empty or only JSON white space.
@@ -140,6 +140,26 @@ def parse_song_files(files: DataFrame) -> DataFrame:
     return parse_records(files, "body", fields, ["path"], "decimal")
 
 
+def log_key_drift(lines: DataFrame, path_rows: list[tuple[int, str, str]]) -> DataFrame:
+    """Keys and value types that the raw log carries, with the lines and the first file of each.
+
+    Only lines that are exactly one JSON object count, and only keys at its top
+    level.  A key that the path list names is mapped; lines that lack it are
+    counted under the type 'missing'.
+    """
+    mapped = frozenset(parse_path(path)[0] for _, _, path in path_rows)
+
+    @F.pandas_udf("array<struct<key: string, value_type: string>>")
+    def keys(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [{"key": k, "value_type": t} for k, t in key_types(text, mapped)])
+
+    found = (lines.where(F.col("line").isNotNull())
+             .select("file_path", F.explode(keys("line")).alias("k")).select("file_path", "k.*"))
+    return (found.groupBy("key", "value_type")
+            .agg(F.count(F.lit(1)).alias("lines"), F.min("file_path").alias("first_file"))
+            .select("key", "value_type", F.col("key").isin(*mapped).alias("mapped"), "lines", "first_file"))
+
+
 def good_events(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select(*STAGING_EVENTS.fieldNames())
 
@@ -177,5 +197,5 @@ def read_song_files(spark, uri: str) -> DataFrame:
 
 
 __all__ = ["STAGING_EVENTS", "STAGING_SONGS", "SONG_FILES", "parse_records",
-           "parse_event_lines", "parse_song_files", "good_events", "bad_lines", "good_songs",
+           "parse_event_lines", "parse_song_files", "log_key_drift", "good_events", "bad_lines", "good_songs",
            "bad_files", "load_event_paths", "event_fields", "read_log_files", "read_song_files"]

@@ -7,6 +7,7 @@ from encore.plans import listening as L
 from encore.plans import merges as M
 from encore.plans import quality as Q
 from encore.plans import sessions as S
+from encore.plans import subscriptions as B
 from encore.sources.tables import play_log, song_records, staged_events
 
 from helpers import assert_same, duck
@@ -37,6 +38,9 @@ LOG_ONLY = [
     (S.concurrent_sessions_peak, S.CONCURRENT_SESSIONS_PEAK_SQL),
     (S.session_length_histogram, S.SESSION_LENGTH_HISTOGRAM_SQL),
     (S.listener_reactivation, S.LISTENER_REACTIVATION_SQL),
+    (B.monthly_subscribers, B.MONTHLY_SUBSCRIBERS_SQL),
+    (B.reactivation_level_shift, B.REACTIVATION_LEVEL_SHIFT_SQL),
+    (B.account_sharing, B.ACCOUNT_SHARING_SQL),
     (Q.dedupe_event_log, Q.DEDUPE_EVENT_LOG_SQL),
     (Q.validate_staged_events, Q.VALIDATE_STAGED_EVENTS_SQL),
 ]
@@ -51,6 +55,7 @@ WITH_CATALOG = [
     (L.match_rate_per_day, L.MATCH_RATE_PER_DAY_SQL),
     (L.unmatched_plays, L.UNMATCHED_PLAYS_SQL),
     (L.ambiguous_catalog_matches, L.AMBIGUOUS_CATALOG_MATCHES_SQL),
+    (B.monthly_artist_payouts, B.MONTHLY_ARTIST_PAYOUTS_SQL),
     (L.normalized_song_match, L.NORMALIZED_SONG_MATCH_SQL),
     (lambda log, songs: Q.artist_identity_conflicts(songs), Q.ARTIST_IDENTITY_CONFLICTS_SQL),
     (lambda log, songs: star.build_users(star.as_staged(log)), star.USER_DIMENSION_SQL),

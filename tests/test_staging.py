@@ -126,3 +126,13 @@ def test_raw_folders_nested(spark, tmp_root):
     bad = wh.table("event_quarantine").collect()
     assert [(os.path.basename(r.file_path), r.line_no, r.reason) for r in bad] == [
         ("2018-11-02-events.json", 4, "not_json")]
+
+
+def test_key_drift(spark):
+    rows = [("b", 1, '{"artist": "Ann", "UserId": 1}'), ("a", 1, '{"artist": null}'), ("a", 2, '{"artist": "Bob"}'),
+            ("a", 3, '{"artist": "Bob"} {}'), ("a", 4, None), ("a", 5, "")]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    found = js.log_key_drift(lines, [(1, "artistName", "$['artist']"), (2, "userId", "$['userId']")]).collect()
+    assert sorted(tuple(r) for r in found) == [
+        ("UserId", "number", False, 1, "b"), ("artist", "null", True, 1, "a"), ("artist", "string", True, 2, "a"),
+        ("userId", "missing", True, 3, "a")]
