@@ -12,8 +12,8 @@ from encore.llm.bpe import encode_documents
 from encore.llm.line_edits import drop_repeated_lines
 from encore.llm.line_frequency import keep_good_documents
 from encore.llm.near_duplicates import near_duplicate_groups
+from encore.llm.scratch import Scratch
 from encore.llm.source_mix import mix_sources
-from encore.session import scratch_path
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,10 +53,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Take the table ``documents`` through all steps."""
+    """Take the table ``documents`` through all steps; a step's table goes when the next one is written."""
+    scratch = Scratch(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        path = scratch_path(spark, f"corpus-{number}")
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = scratch.store(stage(spark, docs, sf_dir), f"corpus-{number}")
+        scratch.drop(f"corpus-{number - 1}")
     return docs

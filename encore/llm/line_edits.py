@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from encore.llm.scratch import Scratch
 from encore.llm.text import with_text
-from encore.session import scratch_path
 
 #: The texts of at most this many lines that met another are looked up with a list sent to every task.
 BROADCAST_LINES = 1_000_000
@@ -59,14 +59,14 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> tuple
     lines = _long_lines(docs, min_chars).select("doc_id", "line", F.xxhash64("line").alias("id"))
     own, others = _file_names(F.col("line"), F.length("line"), edits)
     names = [f"n{k}" for k in range(len(own) + len(others))]
-    path = scratch_path(docs.sparkSession, "lines")
-    (lines.select("id", "doc_id", _letters(F.col("line")).alias("letters"), *[c.alias(n) for c, n in zip(own + others, names)]).groupBy("id")
-     .agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_docs"), *[F.first(n).alias(n) for n in ("letters", *names)])
-     .write.parquet(path))
-    known = docs.sparkSession.read.parquet(path)
+    scratch = Scratch(docs.sparkSession)
+    index = scratch.store(
+        lines.select("id", "doc_id", _letters(F.col("line")).alias("letters"), *[c.alias(n) for c, n in zip(own + others, names)])
+        .groupBy("id").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_docs"),
+                           *[F.first(n).alias(n) for n in ("letters", *names)]), "line-index")
 
     def filed(columns: list[str], side: str) -> DataFrame:
-        return known.select(F.explode(F.array(*columns)).alias("name"), F.col("id").alias(f"{side}_id"),
+        return index.select(F.explode(F.array(*columns)).alias("name"), F.col("id").alias(f"{side}_id"),
                             F.col("first_doc").alias(f"{side}_doc"), F.col("letters").alias(f"{side}_letters"))
 
     earlier = F.col("a_doc") < F.col("b_doc")
@@ -75,9 +75,9 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> tuple
     met = (filed(names[:len(own)], "a").join(filed(names, "b"), "name").where((F.col("a_doc") != F.col("b_doc")) & alike)
            .select(F.when(earlier, F.col("a_id")).otherwise(F.col("b_id")).alias("src"),
                    F.when(earlier, F.col("b_id")).otherwise(F.col("a_id")).alias("dst")).distinct())
-    met_path = scratch_path(docs.sparkSession, "met")
-    met.write.parquet(met_path)
-    met = docs.sparkSession.read.parquet(met_path)
+    met = scratch.store(met, "met-lines")
+    known = scratch.store(index.select("id", "first_doc", "n_docs"), "lines")
+    scratch.drop("line-index")
     wanted = (met.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
               .join(known.select("id", "first_doc"), "id"))
     few = wanted.limit(BROADCAST_LINES + 1).count() <= BROADCAST_LINES
@@ -86,7 +86,7 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> tuple
     links = (met.join(texts.select(F.col("id").alias("src"), F.col("line").alias("a")), "src")
              .join(texts.select(F.col("id").alias("dst"), F.col("line").alias("b")), "dst")
              .where(F.levenshtein("a", "b", edits) >= 0).select("src", "dst"))
-    return known.select("id", "first_doc", "n_docs"), links
+    return known, links
 
 
 def _repeats(docs: DataFrame, edits: int, min_chars: int) -> DataFrame:

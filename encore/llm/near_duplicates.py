@@ -21,21 +21,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from encore.llm.scratch import Scratch
 from encore.llm.shingles import Shingler, mix
-from encore.operators.graph import component_roots, connected_components
-from encore.session import scratch_path
+from encore.operators.graph import component_roots
 
 #: Bands of a signature and bins in a band.  A pair at similarity 0.85 misses all bands once in 20,000 times.
 BANDS, ROWS = 32, 8
 
 
-def _stored(df: DataFrame, label: str) -> DataFrame:
-    """``df`` written to the cluster's shared folder and read back, so that nothing before it runs again."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 def signature(shingles: np.ndarray, lenders: np.ndarray) -> np.ndarray:
     """Smallest hash per bin of a sorted, non-empty set; ``lenders`` has for each bin all bins in a random order."""
     bins = len(lenders)
@@ -114,40 +107,47 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     Rows that share a doc_id are judged by their own texts.  Rows without a
     doc_id are kept and take no part; their component_id is NULL.
     """
-    known = _stored(sketches(docs), "sketches")
+    scratch = Scratch(docs.sparkSession)
+    known = scratch.store(sketches(docs), "sketches")
     # One document stands for all with its set, however many they are.
-    heads = _stored(known.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull()).groupBy("set_key")
-                    .agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("h")).select("set_key", "h.*"), "sets")
+    heads = scratch.store(known.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull()).groupBy("set_key")
+                          .agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("h")).select("set_key", "h.*"), "sets")
     buckets = heads.select("set_key", "doc_id", F.posexplode("bands").alias("band", "name")).select(
         F.xxhash64("band", "name").alias("bucket"), "set_key", "doc_id")
     crowded = (buckets.groupBy("bucket").agg(F.min(F.struct("doc_id", "set_key")).alias("centre"),
                                              F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
-    members = _stored(buckets.join(crowded, "bucket").select("bucket", "set_key", F.col("centre.set_key").alias("centre")),
-                      "buckets")
+    members = scratch.store(buckets.join(crowded, "bucket").select(
+        "bucket", "set_key", F.col("centre.set_key").alias("centre")), "buckets-0")
     wanted = heads.join(members.select("set_key").distinct(), "set_key").select("set_key", "doc_id", "text_key")
-    texts = _stored(_texts(docs).join(wanted, ["doc_id", "text_key"]).select("set_key", "text")
-                    .dropDuplicates(["set_key"]), "texts")
+    texts = scratch.store(_texts(docs).join(wanted, ["doc_id", "text_key"]).select("set_key", "text")
+                          .dropDuplicates(["set_key"]), "texts")
 
     stars = members.where(F.col("set_key") != F.col("centre")).select(
         F.col("centre").alias("src"), F.col("set_key").alias("dst"))
-    links = _stored(_confirmed(stars, texts, percent), "links")
+    roots = component_roots(scratch.store(_confirmed(stars, texts, percent), "links"))
     for turn in count(1):
         # Groups of a bucket that are still apart meet at one random member each; buckets of one group are done.
         bucket = Window.partitionBy("bucket")
         place = bucket.orderBy(F.xxhash64("group", F.lit(turn)), F.xxhash64("set_key", F.lit(turn)))
-        members = _stored(members.select("bucket", "set_key")
-                          .join(component_roots(links).withColumnRenamed("id", "set_key"), "set_key", "left")
-                          .select("bucket", "set_key", F.coalesce("root", "set_key").alias("group"))
-                          .withColumns({"least": F.min("group").over(bucket), "most": F.max("group").over(bucket),
-                                        "src": F.lag("set_key").over(place), "other": F.lag("group").over(place)})
-                          .where(F.col("least") != F.col("most")), "buckets")
+        members = scratch.store(members.select("bucket", "set_key")
+                                .join(roots.withColumnRenamed("id", "set_key"), "set_key", "left")
+                                .select("bucket", "set_key", F.coalesce("root", "set_key").alias("group"))
+                                .withColumns({"least": F.min("group").over(bucket), "most": F.max("group").over(bucket),
+                                              "src": F.lag("set_key").over(place), "other": F.lag("group").over(place)})
+                                .where(F.col("least") != F.col("most")), f"buckets-{turn}")
+        scratch.drop(f"buckets-{turn - 1}")
         apart = members.where(F.col("other") != F.col("group")).select("src", F.col("set_key").alias("dst"))
-        more = _stored(_confirmed(apart, texts, percent), "links")
+        more = scratch.store(_confirmed(apart, texts, percent), "links")
         if more.isEmpty():
             break
-        links = links.unionByName(more)
-    named = connected_components(heads.select(F.col("set_key").alias("id"), F.col("doc_id").alias("label")), links)
-    reached = known.join(named.withColumnRenamed("id", "set_key"), "set_key", "left")
+        # Links found before are known by the root that they lead to.
+        roots = component_roots(roots.select(F.col("id").alias("src"), F.col("root").alias("dst")).unionByName(more))
+    rooted = heads.join(roots.withColumnRenamed("id", "set_key"), "set_key", "left").select(
+        "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
+    names = rooted.groupBy("root").agg(F.min("doc_id").alias("component"))
+    named = scratch.store(rooted.join(names, "root").select("set_key", "component"), "components")
+    scratch.drop("sets", f"buckets-{turn}", "texts", "links")
+    reached = known.join(named, "set_key", "left")
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), "doc_id")
     return reached.select("doc_id", "n_shingles", component.alias("component_id"),
                           F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
