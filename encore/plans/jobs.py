@@ -183,10 +183,9 @@ def restart_etl_after_stop(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_new_log_files(spark: SparkSession, base: str) -> DataFrame:
-    """Incremental staging by file; a second pass over the same files adds nothing."""
+    """Staging by file: only log files that no earlier run staged are loaded; lines staged and rejected per file."""
     wh = new_warehouse(spark, "incremental")
     lines, paths = read_table(spark, base, "log_lines"), _path_rows(spark, base)
-    etl.load_new_log_files(wh, lines, paths)
     return etl.load_new_log_files(wh, lines, paths)
 
 
@@ -415,66 +414,52 @@ def _staged_log_lines(spark, base):
 
 
 def replay_day_backfill(spark: SparkSession, base: str, day: str = BACKFILL_DAY) -> DataFrame:
-    """Load facts by day from the stored log, then rebuild ``day`` from the raw log (twice)."""
+    """Load facts by day from the stored log, then rebuild ``day`` from the raw log."""
     path = scratch_path(spark, "fact-days")
     songs = song_records(spark, base)
     merges.write_fact_days(star.build_songplays(staged_events(spark, base), songs), path)
     replayed = star.build_songplays(merges.events_on_day(_staged_log_lines(spark, base), day), songs)
     merges.replace_fact_day(replayed, path, day)
-    merges.replace_fact_day(replayed, path, day)
     return merges.read_fact_day(spark, path, day)
 
 
 def upsert_users_latest_level(spark: SparkSession, base: str) -> DataFrame:
-    """User table from the stored log, then the raw-log batch merged in (applied twice)."""
+    """User table from the stored log, then the raw-log batch merged in."""
     wh = new_warehouse(spark, "user-state")
     wh.create(USER_STATE)
     wh.overwrite(USER_STATE, merges.user_state(staged_events(spark, base)))
-    batch = _staged_log_lines(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(2):
-            wh.overwrite(USER_STATE, merges.upsert_users(wh.table(USER_STATE.name), batch))
-    finally:
-        batch.unpersist()
+    wh.overwrite(USER_STATE, merges.upsert_users(wh.table(USER_STATE.name), _staged_log_lines(spark, base)))
     return wh.table(USER_STATE.name)
 
 
 def merge_song_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Stored catalog with newly delivered song files merged in (applied twice)."""
+    """Stored catalog with newly delivered song files merged in."""
     wh = new_warehouse(spark, "catalog")
     wh.create(CATALOG)
     wh.overwrite(CATALOG, merges.best_existing_records(song_records(spark, base)))
     parsed = js.parse_song_files(read_table(spark, base, "song_files"))
-    # Parsed once, reused by both merges.
+    # Parsed once: the merge reads the delivered records for new rows and for the ids that they replace.
     delivered = parsed.where(F.col("reason").isNull()).drop("reason").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        for _ in range(2):
-            wh.overwrite(CATALOG, merges.merge_song_catalog(wh.table(CATALOG.name), delivered))
+        wh.overwrite(CATALOG, merges.merge_song_catalog(wh.table(CATALOG.name), delivered))
     finally:
         delivered.unpersist()
     return wh.table(CATALOG.name)
 
 
 def incremental_time_load(spark: SparkSession, base: str) -> DataFrame:
-    """Time dimension loaded from the stored log, then from the raw batch (twice)."""
+    """Time dimension loaded from the stored log, then the unseen seconds of the raw batch."""
     wh = new_warehouse(spark, "time")
     wh.create(TIME_TABLE)
     wh.append(TIME_TABLE, star.build_time(staged_events(spark, base), wh.table(TIME_TABLE.name)))
-    batch = _staged_log_lines(spark, base).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for _ in range(2):
-            wh.append(TIME_TABLE, star.build_time(batch, wh.table(TIME_TABLE.name)))
-    finally:
-        batch.unpersist()
+    wh.append(TIME_TABLE, star.build_time(_staged_log_lines(spark, base), wh.table(TIME_TABLE.name)))
     return wh.table(TIME_TABLE.name)
 
 
 def export_songplays_by_month(spark: SparkSession, base: str) -> DataFrame:
-    """Export facts partitioned by year and month (written twice: the rewrite replaces)."""
+    """Export facts partitioned by year and month; an earlier export is replaced."""
     path = scratch_path(spark, "songplays-export")
-    facts = _facts(spark, base)
-    merges.export_facts_by_month(facts, path)
-    merges.export_facts_by_month(facts, path)
+    merges.export_facts_by_month(_facts(spark, base), path)
     return merges.read_export_counts(spark, path)
 
 
@@ -513,13 +498,11 @@ def _stream_dirs(spark, label):
 
 
 def stream_stage_events(spark: SparkSession, base: str) -> DataFrame:
-    """Stage raw log lines as a stream; started twice to show a restart adds nothing."""
+    """Stage raw log lines as a stream that resumes where it stopped."""
     root, ck = _stream_dirs(spark, "stream-stage")
     wh = Warehouse(spark, root)
-    paths = _path_rows(spark, base)
-    for _ in range(2):
-        lines = stream_table(spark, base, "log_lines")
-        streams.run_until_caught_up(streams.stage_events_stream(lines, paths, wh), ck)
+    lines = stream_table(spark, base, "log_lines")
+    streams.run_until_caught_up(streams.stage_events_stream(lines, _path_rows(spark, base), wh), ck)
     return wh.table("staging_events_table")
 
 

@@ -1,10 +1,12 @@
 """Streaming jobs equal their batch counterparts; merges are idempotent and follow their rules."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import star
-from encore.plans import merges, quality, sessions
+from encore.plans import merges, sessions
 from encore.plans.warehouse import Warehouse
 from encore.sources import json_staging as js
 from encore.sources.tables import LOG_LINES, PLAY_LOG, play_log, song_records
@@ -46,8 +48,9 @@ def test_stream_windows_and_alerts(spark, split_log, tmp_root):
     got = {r.window_start: (r.plays, r.listeners) for r in streams.plays_per_window_result(spark, tmp_root).collect()}
     pdf = log.where("page = 'NextSong'").select("ts", "userId").toPandas()
     pdf["w"] = pdf.ts // 300_000
-    assert len(got) == pdf.w.nunique()
-    assert sum(p for p, _ in got.values()) == len(pdf)
+    # The window start is compared as UTC seconds, whatever the session's time zone.
+    expected = {w: (len(g), g.userId[g.userId != ""].nunique()) for w, g in pdf.groupby("w")}
+    assert {int((start - datetime(1970, 1, 1)).total_seconds()) // 300: counts for start, counts in got.items()} == expected
     streams.run_until_caught_up(streams.error_minutes_stream(_stream(spark, folder), tmp_root), f"{tmp_root}/ck-e")
     minutes = streams.latest_rows(spark, f"{tmp_root}/minutes", "minute_start")
     assert minutes.agg(F.sum("requests")).first()[0] == log.count()
@@ -129,12 +132,19 @@ def test_replace_fact_day_is_idempotent(spark, data_root, tmp_root):
     days = sorted({r.d for r in facts.select(F.to_date("startTime").alias("d")).distinct().collect()})
     day = str(days[len(days) // 2])
     other_before = spark.read.parquet(tmp_root).where(F.col("play_date") != day).count()
+    # Every other fact of the day, from several partitions; rows of other days are not taken.
+    kept = facts.where((F.to_date("startTime") == day) & (F.second("startTime") % 2 == 0))
+    replacement = kept.unionByName(facts.where(F.to_date("startTime") != day)).repartition(3)
+    merges.replace_fact_day(replacement, tmp_root, day)
+    merges.replace_fact_day(replacement, tmp_root, day)
+    assert kept.count() > 0
+    assert bag(merges.read_fact_day(spark, tmp_root, day).collect()) == bag(kept.select(*star.FACT_COLUMNS).collect())
+    assert spark.read.parquet(tmp_root).where(F.col("play_date") != day).count() == other_before
     replacement = facts.limit(0)
     merges.replace_fact_day(replacement, tmp_root, day)
     merges.replace_fact_day(replacement, tmp_root, day)
     assert merges.read_fact_day(spark, tmp_root, day).count() == 0
     assert spark.read.parquet(tmp_root).where(F.col("play_date") != day).count() == other_before
-    quality.dedupe_event_log(play_log(spark, base)).count()
 
 
 def test_stream_error_alerts_thresholds(spark, tmp_root):
