@@ -107,6 +107,21 @@ def shingle_set(text):
 
 
 def test_near_duplicate_groups_equal_all_pairs(docs):
+    same_groups_as_all_pairs(docs)
+
+
+def test_pages_with_much_boilerplate_equal_all_pairs(spark):
+    """Made-up pages that share most words; own texts differ in length, and some pages share a passage of theirs."""
+    menu = " ".join(f"menu{i}" for i in range(850))
+    rows = []
+    for i in range(400):
+        passage = " ".join(f"p{i % 40}x{j}" for j in range(60 if i % 3 == 0 else 0))
+        own = " ".join(f"own{i}x{j}" for j in range(60 + i * 37 % 80))
+        rows.append((i, f"{menu} {passage} {own}"))
+    same_groups_as_all_pairs(spark.createDataFrame(rows, "doc_id long, text string"))
+
+
+def same_groups_as_all_pairs(docs):
     rows = docs.collect()
     sets = [shingle_set(r.text) for r in rows]
     group = list(range(len(rows)))
