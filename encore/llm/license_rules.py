@@ -30,9 +30,10 @@ SENTENCES = {
                        "you may not use this file except in compliance with the License"],
     "gpl3_ref": ["This work is licensed under the GNU General Public License, version 3",
                  "Licensed under the GNU General Public License, version 3"],
-    "gpl_free": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                 "General Public License as published by the Free Software Foundation, either version 3 of the "
-                 "License, or (at your option) any later version"],
+    "free_software": ["This program is free software"],
+    "gpl3_later": ["you can redistribute it and/or modify it under the terms of the GNU General Public License as "
+                   "published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
+                   "later version"],
     "gpl_no_warranty": ["This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY"],
     "bsd_grant": ["Redistribution and use in source and binary forms, with or without modification, are permitted "
                   "provided that the following conditions are met"],
@@ -50,8 +51,8 @@ SENTENCES = {
 RULES = [
     ("MIT", ["mit_grant", "mit_notice", "as_is"]),
     ("MIT", ["mit_grant", "mit_notice"]),
-    ("GPL-3.0-or-later", ["gpl_free", "gpl_no_warranty"]),
-    ("GPL-3.0-or-later", ["gpl_free"]),
+    ("GPL-3.0-or-later", ["free_software", "gpl3_later", "gpl_no_warranty"]),
+    ("GPL-3.0-or-later", ["free_software", "gpl3_later"]),
     ("BSD-2-Clause", ["bsd_grant", "bsd_source", "bsd_binary"]),
     ("Apache-2.0", ["apache2_ref", "apache2_comply"]),
     ("Apache-2.0", ["apache2_ref"]),
@@ -109,8 +110,11 @@ def license_scan(docs: DataFrame, sentences: dict[str, list[str]] | None = None,
     # The wordings are normalised by the expression that documents pass through.
     wordings = docs.sparkSession.createDataFrame([(i, w) for i, ws in known.items() for w in ws],
                                                  "id string, wording string")
-    table = {r["s"]: r["id"] for r in
-             wordings.select("id", F.array_join(_sentences(F.col("wording")), "").alias("s")).collect()}
+    table = {}
+    for row in wordings.select("id", "wording", F.filter(_sentences(F.col("wording")), lambda s: s != "").alias("s")).collect():
+        if len(row["s"]) != 1:
+            raise ValueError(f"the wording of {row['id']} is not one sentence: {row['wording']}")
+        table[row["s"][0]] = row["id"]
     ids = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
     text = F.coalesce("text", F.lit(""))
     found = docs.select("doc_id", F.array_distinct(F.array(

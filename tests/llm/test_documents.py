@@ -196,3 +196,24 @@ def test_licenses(spark, docs):
     assert {k: r.licenses for k, r in got.items()} == {1: ["MIT"], 2: ["Apache-2.0"], 3: [], 4: [],
                                                       5: ["CC-BY-NC-4.0", "MIT"], 6: []}
     assert got[1].unexplained == [] and got[6].unexplained == ["gpl_no_warranty"]
+
+
+def licenses_of(spark, text):
+    return license_scan(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().licenses
+
+
+def test_gpl_notice(spark):
+    assert licenses_of(spark, """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""") == ["GPL-3.0-or-later"]
+
+
+def test_wording_of_two_sentences_is_refused(spark):
+    docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="not one sentence"):
+        license_scan(docs, {"x": ["Free software: take it"]}, [("X", ["x"])])
