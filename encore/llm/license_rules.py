@@ -103,8 +103,8 @@ def license_scan(docs: DataFrame, sentences: dict[str, list[str]] | None = None,
     are the distinct known sentences found and ``unexplained`` those that no
     rule used: a hint of a licence variant that the rules lack.  Sentences are
     looked for line by line and, for wording wrapped over several lines, in
-    the text with its line breaks taken as blanks.  A missing or empty text
-    has none of these.
+    the text with the line breaks of each paragraph, and then all, taken as
+    blanks.  A missing or empty text has none of these.
     """
     known = sentences or SENTENCES
     # The wordings are normalised by the expression that documents pass through.
@@ -117,8 +117,10 @@ def license_scan(docs: DataFrame, sentences: dict[str, list[str]] | None = None,
         table[row["s"][0]] = row["id"]
     ids = F.create_map(*[F.lit(x) for pair in table.items() for x in pair])
     text = F.coalesce("text", F.lit(""))
+    # A line without letters and digits ends a paragraph, as between a title, a copyright line and the licence.
+    paragraphs = F.regexp_replace(F.regexp_replace(text, r"\n[^\p{L}\p{N}]*\n", "\n\n"), r"(?<!\n)\n(?!\n)", " ")
     found = docs.select("doc_id", F.array_distinct(F.array(
-        _known(text, ids), _known(F.regexp_replace(text, r"\s*\n\s*", " "), ids))).alias("ways"))
+        _known(text, ids), _known(paragraphs, ids), _known(F.regexp_replace(text, r"\s*\n\s*", " "), ids))).alias("ways"))
     judged = found.select("doc_id", F.array_join("ways", "|").alias("found")).select(
         "doc_id", "found", _apply(rules or RULES).alias("rules"))
     seen = F.array_distinct(F.filter(F.split("found", r"[<>|]+"), lambda i: i != ""))
