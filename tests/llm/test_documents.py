@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from encore.llm import jobs
 from encore.llm.bpe import decode_documents, encode_documents
-from encore.llm.license_rules import license_scan
+from encore.llm.license_rules import RULES, SENTENCES, license_scan
 from encore.llm.line_frequency import keep_good_documents, quality_report
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.source_mix import mix_plan, mix_sources
@@ -238,3 +238,30 @@ copies or substantial portions of the Software.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
 FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.""") == ["MIT"]
+
+
+def test_each_license_rule_with_its_wording(spark):
+    rows = [(i, ".\n\n".join(SENTENCES[s][0] for s in wanted) + ".") for i, (_, wanted) in enumerate(RULES)]
+    got = {r.doc_id: r.licenses for r in license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [name] for i, (name, _) in enumerate(RULES)}
+
+
+def test_bsd_with_three_clauses_and_lgpl(spark):
+    """The names of holder and program are made up."""
+    assert licenses_of(spark, """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+3. Neither the name of Example Works nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.""") == ["BSD-3-Clause"]
+    assert licenses_of(spark, """Examplelib is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.""") == ["LGPL-2.1-or-later"]
