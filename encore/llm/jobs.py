@@ -6,6 +6,8 @@ Every job takes a session and a folder that holds the tables ``documents``,
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,12 @@ from encore.llm.line_edits import line_report
 from encore.llm.line_frequency import quality_report
 from encore.llm.near_duplicates import near_duplicate_groups
 from encore.llm.repeated_passages import cut_repeated_passages
+from encore.llm.similar_sets import similar_document_groups
 from encore.llm.source_mix import mix_plan
+from encore.llm.scratch import Scratch
 from encore.llm.url_rules import url_verdicts
+from encore.llm.vector_codes import encode_vectors, fit_codebooks
+from encore.llm.whitening import whiten
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -81,3 +87,26 @@ def document_passages(spark: SparkSession, base: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["length"])
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """Sixteen bytes for every vector, with the error that they leave, also by label, and a digest of the codebooks."""
+    vectors, scratch = _table(spark, base, "embeddings"), Scratch(spark)
+    codebooks = fit_codebooks(vectors)
+    digest = sha256(",".join(map(str, codebooks.reshape(-1).tolist())).encode()).hexdigest()
+    coded = scratch.store(encode_vectors(vectors, codebooks, "label"), "codes")
+    # Stored, so that Spark knows the size of the sums before it chooses how to join them.
+    sums = scratch.store(coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")), "label-errors")
+    code = F.array_join(F.transform("codes", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0")), "")
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def embedding_components(spark: SparkSession, base: str) -> DataFrame:
+    """Whitened coordinates of every vector along the 32 strongest components."""
+    return whiten(_table(spark, base, "embeddings"))
+
+
+def document_sets(spark: SparkSession, base: str) -> DataFrame:
+    """Group of documents that every document is linked to by common shingles, directly or through others."""
+    return similar_document_groups(_table(spark, base, "documents"))
