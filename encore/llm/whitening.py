@@ -37,19 +37,20 @@ def count_above(matrix: np.ndarray, shift: float) -> int:
 
 
 def eigenpairs_between(matrix: np.ndarray, low: float, high: float, n: int, points: int = 8,
-                       max_rounds: int = 50) -> tuple[np.ndarray, np.ndarray]:
+                       max_rounds: int = 48) -> tuple[np.ndarray, np.ndarray]:
     """The ``n`` eigenvalues between ``low`` and ``high``, falling, with unit eigenvectors as columns.
 
     Raises an error if they are not found to working precision.
     """
     size, norm = len(matrix), np.abs(matrix).sum(axis=1).max()
     basis = np.random.default_rng(3).standard_normal((size, min(size, n + n // 2 + 4)))
-    # Gauss-Legendre points of the upper half circle; the lower half gives the conjugates.
-    nodes, weights = np.polynomial.legendre.leggauss(points)
-    turns = np.exp(0.5j * np.pi * (1 - nodes))
     centre, radius = (low + high) / 2, (high - low) / 2
     before = np.inf
-    for _ in range(max_rounds):
+    for turn in range(max_rounds):
+        # Gauss-Legendre points of the upper half circle; the lower half gives the conjugates.  Where eigenvalues lie
+        # close to the circle, on both sides, more points tell them apart.
+        nodes, weights = np.polynomial.legendre.leggauss(points << turn // 8)
+        turns = np.exp(0.5j * np.pi * (1 - nodes))
         inside = sum((w / 2 * radius * t * np.linalg.solve((centre + radius * t) * np.eye(size) - matrix, basis)).real
                      for t, w in zip(turns, weights))
         q, _ = np.linalg.qr(inside)
@@ -90,7 +91,7 @@ def leading_eigenpairs(matrix: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarr
     # Small eigenvalues get intervals of their own: beside large ones they would hardly stand apart.
     pairs, above = [], 0
     while above < min(n, count_above(matrix, last)):
-        low = _gap(matrix, max(last, high / 16))
+        low = _gap(matrix, max(last, high / 4))
         inside = count_above(matrix, low) - above
         if inside:
             pairs.append(eigenpairs_between(matrix, low, high, inside))
