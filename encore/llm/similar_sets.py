@@ -31,7 +31,7 @@ from encore.llm.shingles import Shingler, mix
 from encore.operators.graph import component_roots
 
 #: Shingles that one task counts, and that a task gathers before it sends them there.
-COUNTED, SENT = 4_000_000, 2_000_000
+COUNTED, SENT = 1_000_000, 2_000_000
 
 #: Shingles of each set that are looked up first; most groups of near copies come together by them.
 FIRST_LOOK = 8
@@ -215,9 +215,11 @@ def _meet_in_lists(scratch: Scratch, sets: DataFrame, roots: DataFrame, percent:
         links = scratch.store(_confirmed(stars(entries, F.col("n") - F.col("common")), sets, percent), "links")
         last = links.isEmpty()
         if last:
-            a, b = (entries.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("set_key", "group", "n", "common")])
+            # At the first shingle that two sets share, they can have no more in common than either has from there on.
+            rest = entries.withColumn("rest", F.col("common") - F.col("place") + 1)
+            a, b = (rest.select("shingle", *[F.col(c).alias(f"{side}_{c}") for c in ("set_key", "group", "n", "rest")])
                     for side in "ab")
-            enough = (100 + percent) * F.least("a_common", "b_common") >= percent * (F.col("a_n") + F.col("b_n"))
+            enough = (100 + percent) * F.least("a_rest", "b_rest") >= percent * (F.col("a_n") + F.col("b_n"))
             pairs = a.join(b, "shingle").where((F.col("a_group") < F.col("b_group")) & enough)
             links = scratch.store(_confirmed(pairs.select(F.col("a_set_key").alias("src"), F.col("b_set_key").alias("dst")),
                                              sets, percent), "links")
