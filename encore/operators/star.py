@@ -22,6 +22,11 @@ def as_staged(play_log: DataFrame) -> DataFrame:
     return play_log.withColumnRenamed("artist", "artistName")
 
 
+def as_staging_rows(play_log: DataFrame) -> DataFrame:
+    """The stored activity log with the column types of the staging table: whole numbers become their digits."""
+    return as_staged(play_log).withColumns({"registration": duration_text("registration"), "status": F.col("status").cast("string")})
+
+
 def plays(events: DataFrame, page: str = PLAY_PAGE) -> DataFrame:
     """Song plays: rows whose page equals ``page`` exactly."""
     return events.where(F.col("page") == F.lit(page))
@@ -108,6 +113,13 @@ def build_time(events: DataFrame, existing: DataFrame | None = None) -> DataFram
     return seconds.select("startTime", *calendar_parts("startTime"))
 
 
+def new_rows(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``rows`` that ``stored`` does not hold, compared as whole rows; NULL equals NULL."""
+    other = stored.toDF(*[f"_stored_{c}" for c in stored.columns])
+    same = [rows[c].eqNullSafe(other[f"_stored_{c}"]) for c in rows.columns]
+    return rows.join(other, same, "left_anti")
+
+
 # The same tables stated in SQL over the stored log (play_log) and catalog (song_records).
 USER_DIMENSION_SQL = """
 SELECT DISTINCT userId, firstName, lastName, gender, level FROM play_log

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators import star
 from encore.plans.specs import (
-    ARTIST_TABLE, EVENT_QUARANTINE, LOADED_LOG_FILES, LOG_FILE_CLAIMS, SONG_QUARANTINE, SONG_TABLE,
+    ARTIST_TABLE, BULK_QUARANTINE, EVENT_QUARANTINE, LOADED_LOG_FILES, LOG_FILE_CLAIMS, SONG_QUARANTINE, SONG_TABLE,
     SONGPLAY_TABLE, STAGING_EVENTS_TABLE, STAGING_SONGS_TABLE, STAR_TABLES, STAGING_TABLES, TIME_TABLE,
     USER_TABLE,
 )
@@ -56,6 +57,14 @@ def stage_events(wh: Warehouse, lines: DataFrame, path_rows, load_id: str) -> No
     wh.append_split(parsed, "_outcome", [("good", STAGING_EVENTS_TABLE), ("bad", EVENT_QUARANTINE)], load_id)
 
 
+def stage_bulk_file(wh: Warehouse, uri: str, path_rows, load_id: str) -> None:
+    """Stage the event log from one large file; bad lines are set aside whole, with the reason."""
+    for spec in (STAGING_EVENTS_TABLE, BULK_QUARANTINE):
+        wh.create(spec)
+    parsed = _with_outcome(js.parse_bulk_lines(js.read_bulk_log(wh.spark, uri), path_rows))
+    wh.append_split(parsed, "_outcome", [("good", STAGING_EVENTS_TABLE), ("bad", BULK_QUARANTINE)], load_id)
+
+
 def stage_songs(wh: Warehouse, files: DataFrame, load_id: str) -> None:
     """Append good song files to staging and bad ones to the quarantine, each at most once."""
     parsed = _with_outcome(js.parse_song_files(files))
@@ -105,6 +114,58 @@ def run_etl(wh: Warehouse, lines: DataFrame, path_rows, files: DataFrame, run_id
     return wh.row_counts(WAREHOUSE_TABLES)
 
 
+def nightly_load(wh: Warehouse, lines: DataFrame, path_rows, files: DataFrame, load_id: str) -> DataFrame:
+    """Stage one night's log lines and song files and bring the star tables up to date.
+
+    The star tables end as a full reload would leave them.  New plays meet all
+    songs, and earlier plays meet the songs that arrived now; a dimension gains
+    only rows that it does not hold.  No stored row is written again, so
+    facts keep their keys.  Everything is appended under ``load_id``: a run that
+    stopped is finished by calling it again, and a finished one adds nothing.
+
+    Output: for each staging and star table, its rows before this load and the rows that it added.
+    """
+    ensure_tables(wh)
+    stage_events(wh, lines, path_rows, load_id)
+    stage_songs(wh, files, load_id)
+    events, songs = wh.load(STAGING_EVENTS_TABLE.name, load_id), wh.load(STAGING_SONGS_TABLE.name, load_id)
+    all_songs, earlier = wh.table(STAGING_SONGS_TABLE.name), wh.before(STAGING_EVENTS_TABLE.name, load_id)
+    steps = [
+        (SONGPLAY_TABLE, lambda _: star.build_songplays(events, all_songs).unionByName(star.build_songplays(earlier, songs))),
+        (USER_TABLE, lambda stored: star.new_rows(star.build_users(events), stored)),
+        (SONG_TABLE, lambda stored: star.new_rows(star.build_songs(songs), stored)),
+        (ARTIST_TABLE, lambda stored: star.new_rows(star.build_artists(songs), stored)),
+        (TIME_TABLE, lambda stored: star.build_time(events, stored)),
+    ]
+    for spec, build in steps:
+        if not wh.has_load(spec.name, load_id):
+            wh.append(spec, build(wh.before(spec.name, load_id)), load_id)
+    counts = [wh.before(s.name, load_id).agg(F.count(F.lit(1)).alias("rows_before")).crossJoin(
+        wh.load(s.name, load_id).agg(F.count(F.lit(1)).alias("rows_added"))).select(
+            F.lit(s.name).alias("table_name"), "rows_before", "rows_added") for s in WAREHOUSE_TABLES]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def erase_listeners(wh: Warehouse) -> DataFrame:
+    """Erase listeners who cancelled the service from every table that names them, for good.
+
+    Rows without a listener stay, as do the tables that name none.  Staged
+    events go last: they say who left, so a run that stopped can be repeated.
+    Output: for each table, the rows erased and the rows left.
+    """
+    events = wh.table(STAGING_EVENTS_TABLE.name)
+    left = events.where((F.col("page") == "Cancellation Confirmation") & (F.col("userId") != "")).select("userId").distinct()
+    tables = (SONGPLAY_TABLE, USER_TABLE, STAGING_EVENTS_TABLE)
+    counts = []
+    with wh.temporary(left) as gone:
+        for spec in tables:
+            before = wh.table(spec.name).count()
+            wh.erase(spec, "userId", gone)
+            after = wh.table(spec.name).count()
+            counts.append((spec.name, before - after, after))
+    return wh.spark.createDataFrame(counts, "table_name string, rows_erased bigint, rows_left bigint")
+
+
 def run_etl_from_folders(wh: Warehouse, log_uri: str, path_rows, song_uri: str, run_id: str | None = None,
                          progress: Callable[[str], None] | None = None) -> DataFrame:
     """:func:`run_etl` over raw folders: every log file and song file under the two URIs.

@@ -9,13 +9,15 @@ tables in a new folder under the cluster's shared folder
 from __future__ import annotations
 
 from pyspark import StorageLevel
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import star
 from encore.plans import catalog, estimates, etl, graphs, listening, merges, models, quality, sessions, subscriptions
 from encore.plans.specs import (
-    ARTIST_TABLE, CATALOG, SONG_TABLE, SONGPLAY_TABLE, STAR_TABLES, TIME_TABLE, USER_STATE, USER_TABLE,
+    ALL_TABLES, ARTIST_TABLE, CATALOG, SONG_TABLE, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, STAGING_SONGS_TABLE, STAR_TABLES,
+    TIME_TABLE, USER_STATE, USER_TABLE,
 )
 from encore.plans.warehouse import Warehouse
 from encore.session import scratch_path
@@ -189,6 +191,55 @@ def load_new_log_files(spark: SparkSession, base: str) -> DataFrame:
     return etl.load_new_log_files(wh, lines, paths)
 
 
+def load_bulk_event_file(spark: SparkSession, uri: str, path_rows) -> DataFrame:
+    """Stage the event log from one file too large for any one worker; returns the staged rows."""
+    wh = new_warehouse(spark, "bulk-events")
+    etl.stage_bulk_file(wh, uri, path_rows, "bulk")
+    return wh.table("staging_events_table")
+
+
+def filled_warehouse(spark: SparkSession, base: str, label: str) -> Warehouse:
+    """Staging tables that hold the stored log and catalog, and star tables still to be built from them."""
+    wh = new_warehouse(spark, label)
+    etl.ensure_tables(wh)
+    wh.append(STAGING_EVENTS_TABLE, star.as_staging_rows(play_log(spark, base)), "initial")
+    wh.append(STAGING_SONGS_TABLE, song_records(spark, base), "initial")
+    return wh
+
+
+def nightly_warehouse_load(spark: SparkSession, base: str) -> DataFrame:
+    """Bring a filled warehouse up to date with new log and song files; rows before and rows added per table."""
+    wh = filled_warehouse(spark, base, "nightly")
+    etl.populate(wh, "initial")
+    return etl.nightly_load(wh, read_table(spark, base, "log_lines"), _path_rows(spark, base),
+                            read_table(spark, base, "song_files"), "night")
+
+
+def erase_listeners(spark: SparkSession, base: str) -> DataFrame:
+    """Erase listeners who left the service from every table that names them; rows erased and left per table."""
+    wh = filled_warehouse(spark, base, "erase")
+    try:
+        etl.populate(wh, "initial")
+    except PySparkException as error:
+        # What was not filled holds nobody; the request is carried out on the rest.
+        if "NULL in required column" not in str(error):
+            raise
+    return etl.erase_listeners(wh)
+
+
+def rebuild_and_verify_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Drop, re-create and load all tables from raw files, then profile every column in SQL."""
+    return _rebuild_and_verify(new_warehouse(spark, "rebuild"), base)
+
+
+def _rebuild_and_verify(wh: Warehouse, base: str) -> DataFrame:
+    spark = wh.spark
+    etl.reset_warehouse(wh)
+    etl.run_etl(wh, read_table(spark, base, "log_lines"), _path_rows(spark, base), read_table(spark, base, "song_files"))
+    wh.register_views(ALL_TABLES)
+    return quality.table_profile(spark, [spec.name for spec in ALL_TABLES])
+
+
 # -- listening analytics -------------------------------------------------------------------
 
 def plays_per_hour_of_day(spark, base):

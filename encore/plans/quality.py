@@ -5,8 +5,12 @@ Reports only read; they never change a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from encore.plans.specs import ARTIST_TABLE, SONG_TABLE, SONGPLAY_TABLE, TIME_TABLE, USER_TABLE, TableSpec
 from encore.sources.tables import PLAY_LOG
@@ -131,6 +135,29 @@ def orphan_fact_rows(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def table_profile(spark: SparkSession, names: Iterable[str]) -> DataFrame:
+    """For every column of tables that SQL knows by ``names``: rows, NULLs and distinct values.
+
+    Values are counted per column before they are counted as distinct, so that
+    a value of any frequency reaches the last step once.
+    """
+    def one(name: str) -> DataFrame:
+        fields = spark.table(name).schema.fields
+        # 0.0 and -0.0 are one value.
+        text = [f"CAST(`{f.name}`{' + 0D' if f.dataType == T.DoubleType() else ''} AS STRING)" for f in fields]
+        pairs = ", ".join(f"'{f.name}', {value}" for f, value in zip(fields, text))
+        return spark.sql(f"""
+            SELECT '{name}' AS table_name, column_name, coalesce(sum(n), 0) AS row_count,
+                   coalesce(sum(n) FILTER (WHERE value IS NULL), 0) AS nulls, count(value) AS distinct_values
+            FROM explode(array({", ".join(f"'{f.name}'" for f in fields)})) AS c(column_name)
+            LEFT JOIN (SELECT column_name, value, count(*) AS n
+                       FROM (SELECT stack({len(fields)}, {pairs}) AS (column_name, value) FROM {name})
+                       GROUP BY column_name, value) USING (column_name)
+            GROUP BY column_name""")
+
+    return reduce(DataFrame.unionByName, map(one, names))
+
+
 def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows per table, NULLs per required column and orphan facts per dimension."""
     parts = []

@@ -80,6 +80,10 @@ EVENT_QUARANTINE = TableSpec(
     "event_quarantine", _schema(("file_path", S), ("line_no", I), ("reason", S)),
     required=("file_path", "line_no", "reason"))
 
+#: Lines that the staging of a large single file rejected: whole, as lines have no number there.
+BULK_QUARANTINE = TableSpec(
+    "bulk_quarantine", _schema(("file_path", S), ("line", S), ("reason", S)), required=("file_path", "line", "reason"))
+
 #: Raw catalog files the song staging rejected, and why.
 SONG_QUARANTINE = TableSpec(
     "song_quarantine", _schema(("path", S), ("reason", S)), required=("path", "reason"))
@@ -93,7 +97,7 @@ LOADED_LOG_FILES = TableSpec(
     "loaded_log_files", _schema(("file_path", S), ("staged_rows", L), ("bad_lines", L), ("batch_id", S)),
     required=("file_path", "staged_rows", "bad_lines", "batch_id"))
 
-SPECS.update({s.name: s for s in (EVENT_QUARANTINE, SONG_QUARANTINE, LOG_FILE_CLAIMS, LOADED_LOG_FILES)})
+SPECS.update({s.name: s for s in (EVENT_QUARANTINE, BULK_QUARANTINE, SONG_QUARANTINE, LOG_FILE_CLAIMS, LOADED_LOG_FILES)})
 
 #: One row per listener with their latest details and level.
 USER_STATE = TableSpec(

@@ -10,8 +10,13 @@ An append writes its files into a hidden pending folder and publishes them
 with a single directory rename, so readers never see part of an append.  An
 append that carries a load id is done at most once: if ``load=<id>`` exists
 the append is skipped, which lets a stopped job resume without writing any
-row twice.  Dropping a table only retires its catalog entry; data folders are
-never deleted by the warehouse (the caller's retention policy owns that).
+row twice.
+
+Surrogate keys come from ranges that appends reserve, so no append reads the
+keys stored before it.  A dropped table's files are deleted if this process
+made them; :meth:`Warehouse.retired` lists those of earlier processes, which the
+owner of the storage removes.  Rows can be erased for good: every file that holds
+one is replaced by a file without it.
 
 Required columns are checked inside the write job itself: a NULL raises in
 the task, the job aborts and nothing is published.  Dimensions are range
@@ -23,18 +28,27 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.plans.specs import SPECS, TableSpec
 
+#: Keys of one append: row number within its partition, then partition, below the number of the append's range.
+_ROW_BITS, _PARTITION_BITS = 26, 17
+
+#: Table folders that this process made and may delete.
+_made: set[str] = set()
+
 
 class _Files:
     """Minimal Hadoop FileSystem access for markers and renames."""
 
     def __init__(self, spark: SparkSession):
         self._jvm = spark.sparkContext._jvm
+        self._gateway = spark.sparkContext._gateway
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
 
     def _path(self, p: str):
@@ -67,6 +81,37 @@ class _Files:
         finally:
             out.close()
 
+    def reserve(self, folder: str) -> int:
+        """The next whole number that nobody has taken in ``folder``, now taken.
+
+        Numbers are taken in order, one small file each, so the next one is
+        found without listing them; creating a file fails for all but one.
+        """
+        def name(n: int) -> str:
+            return f"{folder}/{n // 1000:06d}/{n % 1000:03d}"
+
+        low, step = -1, 1
+        while self.exists(name(low + step)):
+            low, step = low + step, 2 * step
+        while step > 1:
+            step //= 2
+            low += step if self.exists(name(low + step)) else 0
+        while True:
+            low += 1
+            try:
+                self.write_new(name(low), "")
+                return low
+            except Exception:
+                if not self.exists(name(low)):
+                    raise
+
+    def replace(self, src: str, dst: str) -> None:
+        """Put ``src`` in the place of the file ``dst`` in one step."""
+        hadoop = self._jvm.org.apache.hadoop.fs
+        how = self._gateway.new_array(hadoop.Options.Rename, 1)
+        how[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(self._path(dst).toUri(), self._conf).rename(self._path(src), self._path(dst), how)
+
     def read_text(self, p: str) -> str:
         stream = self._fs(p).open(self._path(p))
         reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
@@ -125,14 +170,30 @@ class Warehouse:
         """Create an empty table unless it exists."""
         if self.exists(spec.name):
             return
+        self._record(spec.name, {"folder": self._new_folder(spec)})
+
+    def _new_folder(self, spec: TableSpec) -> str:
         folder = f"{spec.name}-{uuid.uuid4().hex[:12]}"
         self._files.mkdirs(f"{self.root}/{folder}")
-        self._record(spec.name, {"folder": folder})
+        _made.add(f"{self.root}/{folder}")
+        return folder
+
+    def _folders(self, name: str) -> list[str]:
+        """All data folders of a table, of earlier versions too."""
+        return [f"{self.root}/{n}" for n in self._files.list_names(self.root) if n.rpartition("-")[0] == name]
 
     def drop(self, spec: TableSpec) -> None:
-        """Retire a table if present; its files stay until the retention policy removes them."""
+        """Remove a table if present, with all of its files that this process made."""
         if self.exists(spec.name):
             self._record(spec.name, {"dropped": True})
+        for folder in self._folders(spec.name):
+            if folder in _made:
+                self._files.delete(folder)
+
+    def retired(self, spec: TableSpec) -> list[str]:
+        """Folders that no longer belong to the table: dropped or replaced, and made by an earlier process."""
+        entry = self._current(spec.name)
+        return [f for f in self._folders(spec.name) if not entry or f != f"{self.root}/{entry['folder']}"]
 
     def reset(self, specs) -> None:
         """Drop, then re-create, each table: the result is a set of empty tables."""
@@ -164,6 +225,10 @@ class Warehouse:
         return (self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true")
                 .parquet(f"{self.folder(name)}/load={load_id}"))
 
+    def before(self, name: str, load_id: str) -> DataFrame:
+        """The rows of a table without those of one load."""
+        return self.table(name).where(~F.contains(F.col("_metadata.file_path"), F.lit(f"/load={load_id}/")))
+
     def loads(self, name: str) -> list[str]:
         """Load ids committed to a table, in name order."""
         return [n[len("load="):] for n in self._files.list_names(self.folder(name))
@@ -176,16 +241,20 @@ class Warehouse:
     def prepare(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """The rows an append would store: keys assigned, schema enforced, sorted."""
         if spec.identity:
-            offset = self._next_identity(spec)
-            df = df.withColumn(spec.identity, F.monotonically_increasing_id() + F.lit(offset))
+            df = df.withColumn(spec.identity, self._new_keys(spec))
         out = _guarded(df, spec)
         if spec.sort_key:
             out = out.repartitionByRange(F.col(spec.sort_key)).sortWithinPartitions(spec.sort_key)
         return out
 
-    def _next_identity(self, spec: TableSpec) -> int:
-        top = self.table(spec.name).agg(F.max(spec.identity)).first()[0]
-        return 0 if top is None else int(top) + 1
+    def _new_keys(self, spec: TableSpec) -> Column:
+        """Keys from a range that no other append gets: a million ranges fit into a BIGINT."""
+        start = self._files.reserve(f"{self.root}/_keys/{spec.name}") << (_ROW_BITS + _PARTITION_BITS)
+        place = F.monotonically_increasing_id()
+        partition, row = F.shiftright(place, 33), place.bitwiseAND(F.lit((1 << 33) - 1))
+        fits = (partition < 1 << _PARTITION_BITS) & (row < 1 << _ROW_BITS)
+        return F.when(fits, F.lit(start) + F.shiftleft(row, _PARTITION_BITS) + partition).otherwise(F.raise_error(F.lit(
+            f"an append to {spec.name} takes at most {1 << _PARTITION_BITS} partitions of {1 << _ROW_BITS} rows")))
 
     def append(self, spec: TableSpec, df: DataFrame, load_id: str | None = None) -> bool:
         """Append rows atomically; returns False when ``load_id`` was already committed."""
@@ -246,8 +315,7 @@ class Warehouse:
 
     def overwrite(self, spec: TableSpec, df: DataFrame, load_id: str | None = None) -> None:
         """Replace a table's contents: a new data folder is filled, then made current."""
-        folder = f"{spec.name}-{uuid.uuid4().hex[:12]}"
-        self._files.mkdirs(f"{self.root}/{folder}")
+        folder = self._new_folder(spec)
         target = f"{self.root}/{folder}"
         pending = f"{target}/_pending-{uuid.uuid4().hex}"
         self.prepare(spec, df).write.mode("errorifexists").parquet(pending)
@@ -255,6 +323,45 @@ class Warehouse:
             raise RuntimeError(f"could not publish {pending}")
         self._record(spec.name, {"folder": folder})
 
+    @contextmanager
+    def temporary(self, df: DataFrame) -> Iterator[DataFrame]:
+        """``df`` as stored rows that are gone afterwards, and that no change of the tables alters."""
+        path = f"{self.root}/_temporary-{uuid.uuid4().hex}"
+        try:
+            df.write.parquet(path)
+            yield self.spark.read.schema(df.schema).parquet(path)
+        finally:
+            self._files.delete(path)
+
+    def erase(self, spec: TableSpec, column: str, values: DataFrame) -> None:
+        """Remove the rows whose ``column`` equals one of ``values`` (one column) from every stored file.
+
+        Only files that hold such a row are written again, each replaced in one
+        step by a file with its other rows; retired versions of the table are
+        searched too.  A run that stops part way can be repeated.
+        """
+        values = values.toDF(column)
+        for folder in self._folders(spec.name):
+            stored = self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true")
+            found = stored.parquet(folder).select(column, F.col("_metadata.file_path").alias("path")).join(values, column, "left_semi")
+            paths = [r.path for r in found.select("path").distinct().collect()]
+            if not paths:
+                continue
+            cleaned = f"{self.root}/_cleaned-{uuid.uuid4().hex}"
+            name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+            rest = stored.parquet(*paths).withColumn("_name", name).join(values, column, "left_anti").select(*spec.columns, "_name")
+            order = ["_name", *filter(None, [spec.sort_key])]
+            (rest.repartition(len(paths), "_name").sortWithinPartitions(*order)
+             .write.partitionBy("_name").parquet(f"{cleaned}/files"))
+            for number, path in enumerate(paths):
+                part = f"{cleaned}/files/_name={path.rpartition('/')[2]}"
+                if not self._files.exists(part):
+                    part = f"{cleaned}/empty-{number}"
+                    self.spark.createDataFrame([], spec.schema).coalesce(1).write.parquet(part)
+                new, = (n for n in self._files.list_names(part) if n.endswith(".parquet"))
+                self._files.replace(f"{part}/{new}", path)
+            self._files.delete(cleaned)
+
     def row_counts(self, specs) -> DataFrame:
         """One row per table: table_name, row_count."""
         parts = [self.table(s.name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

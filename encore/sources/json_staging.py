@@ -134,6 +134,11 @@ def parse_event_lines(lines: DataFrame, path_rows: list[tuple[int, str, str]]) -
     return parse_records(lines, "line", event_fields(path_rows), ["file_path", "line_no"], "integer")
 
 
+def parse_bulk_lines(lines: DataFrame, path_rows: list[tuple[int, str, str]]) -> DataFrame:
+    """Lines of :func:`read_bulk_log` to (file_path, line, reason, 18 staging columns)."""
+    return parse_records(lines, "line", event_fields(path_rows), ["file_path", "line"], "integer")
+
+
 def parse_song_files(files: DataFrame) -> DataFrame:
     """song_files rows to (path, reason, 10 staging columns), keys matched by name."""
     fields = [(f.name, f"$['{f.name}']", f.dataType) for f in STAGING_SONGS.fields]
@@ -190,6 +195,15 @@ def read_log_files(spark, uri: str) -> DataFrame:
     return lines
 
 
+def read_bulk_log(spark, uri: str) -> DataFrame:
+    """Lines (file_path, line) of one uncompressed log file of any size, read by many tasks.
+
+    Lines end at line feeds only.  A task reads the lines that begin in its
+    part of the file, the last one to its end, so that each is read once and whole.
+    """
+    return spark.read.text(uri, lineSep="\n").select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
+
+
 def read_song_files(spark, uri: str) -> DataFrame:
     """Raw catalog files under ``uri`` (nested folders included) as song_files rows."""
     return (spark.read.option("recursiveFileLookup", "true").text(uri, wholetext=True)
@@ -198,4 +212,5 @@ def read_song_files(spark, uri: str) -> DataFrame:
 
 __all__ = ["STAGING_EVENTS", "STAGING_SONGS", "SONG_FILES", "parse_records",
            "parse_event_lines", "parse_song_files", "log_key_drift", "good_events", "bad_lines", "good_songs",
-           "bad_files", "load_event_paths", "event_fields", "read_log_files", "read_song_files"]
+           "bad_files", "load_event_paths", "event_fields", "read_log_files",
+           "read_bulk_log", "parse_bulk_lines", "read_song_files"]
