@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.operators import star
-from encore.plans import catalog, estimates, etl, graphs, listening, merges, models, quality, sessions, subscriptions
+from encore.plans import audiences, catalog, estimates, etl, graphs, listening, merges, models, quality, sessions, subscriptions
 from encore.plans.specs import (
     ALL_TABLES, ARTIST_TABLE, CATALOG, SONG_TABLE, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, STAGING_SONGS_TABLE, STAR_TABLES,
     TIME_TABLE, USER_STATE, USER_TABLE,
@@ -617,6 +617,11 @@ def artist_coaudience_components(spark, base):
     return graphs.artist_coaudience_components(_facts(spark, base))
 
 
+def similar_artists(spark, base):
+    """For every artist the ten whose listeners overlap most with theirs."""
+    return audiences.similar_artists(_facts(spark, base))
+
+
 def near_duplicate_titles(spark, base):
     """Song-id pairs of one artist whose titles are near copies."""
     return catalog.near_duplicate_titles(song_records(spark, base))
@@ -643,6 +648,6 @@ def track_recommendations(spark, base):
 
 
 __all__ = [name for name in dir() if not name.startswith("_") and name not in {
-    "annotations", "DataFrame", "SparkSession", "F", "star", "etl", "listening", "quality", "sessions",
+    "annotations", "DataFrame", "SparkSession", "PySparkException", "F", "star", "etl", "audiences", "listening", "quality", "sessions",
     "merges", "estimates", "subscriptions", "streams", "stream_table", "catalog", "graphs", "models",
     "Warehouse", "scratch_path", "js", "play_log", "read_table", "song_records", "staged_events"}]
