@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.operators import star
+from encore.plans import merges
 from encore.plans.specs import (
     ARTIST_TABLE, BULK_QUARANTINE, EVENT_QUARANTINE, LOADED_LOG_FILES, LOG_FILE_CLAIMS, SONG_QUARANTINE, SONG_TABLE,
     SONGPLAY_TABLE, STAGING_EVENTS_TABLE, STAGING_SONGS_TABLE, STAR_TABLES, STAGING_TABLES, TIME_TABLE,
@@ -146,6 +147,19 @@ def nightly_load(wh: Warehouse, lines: DataFrame, path_rows, files: DataFrame, l
     return reduce(DataFrame.unionByName, counts)
 
 
+def replay_day(wh: Warehouse, events: DataFrame, songs: DataFrame, day: str, load_id: str) -> None:
+    """Replace one day (UTC) of the fact table by the facts that ``events`` of that day give.
+
+    The new facts are stored before the old ones go, so a run that stops loses
+    nothing and is finished by calling it again with the same ``load_id``.
+    Facts of other days keep their rows and keys.
+    """
+    wh.append(SONGPLAY_TABLE, star.build_songplays(merges.events_on_day(events, day), songs), load_id)
+    old = wh.before(SONGPLAY_TABLE.name, load_id).where(F.to_date("startTime") == F.lit(day).cast("date"))
+    with wh.temporary(old.select("startTime").distinct()) as seconds:
+        wh.erase(SONGPLAY_TABLE, "startTime", seconds, spare=load_id)
+
+
 def erase_listeners(wh: Warehouse) -> DataFrame:
     """Erase listeners who cancelled the service from every table that names them, for good.
 

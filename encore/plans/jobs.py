@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from encore.operators import star
 from encore.plans import audiences, catalog, estimates, etl, graphs, listening, merges, models, quality, sessions, subscriptions
 from encore.plans.specs import (
-    ALL_TABLES, ARTIST_TABLE, CATALOG, SONG_TABLE, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, STAGING_SONGS_TABLE, STAR_TABLES,
+    ALL_TABLES, ARTIST_TABLE, CATALOG, DISTINCT_EVENTS, SONG_TABLE, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, STAGING_SONGS_TABLE, STAR_TABLES,
     TIME_TABLE, USER_STATE, USER_TABLE,
 )
 from encore.plans.warehouse import Warehouse
@@ -465,13 +465,13 @@ def _staged_log_lines(spark, base):
 
 
 def replay_day_backfill(spark: SparkSession, base: str, day: str = BACKFILL_DAY) -> DataFrame:
-    """Load facts by day from the stored log, then rebuild ``day`` from the raw log."""
-    path = scratch_path(spark, "fact-days")
-    songs = song_records(spark, base)
-    merges.write_fact_days(star.build_songplays(staged_events(spark, base), songs), path)
-    replayed = star.build_songplays(merges.events_on_day(_staged_log_lines(spark, base), day), songs)
-    merges.replace_fact_day(replayed, path, day)
-    return merges.read_fact_day(spark, path, day)
+    """Fill the fact table from the stored log, then rebuild ``day`` from the raw log; the facts of that day."""
+    wh, songs = new_warehouse(spark, "replay"), song_records(spark, base)
+    wh.create(SONGPLAY_TABLE)
+    wh.append(SONGPLAY_TABLE, star.build_songplays(staged_events(spark, base), songs), "initial")
+    etl.replay_day(wh, _staged_log_lines(spark, base), songs, day, f"replay-{day}")
+    facts = wh.table(SONGPLAY_TABLE.name).where(F.to_date("startTime") == F.lit(day).cast("date"))
+    return facts.select(*star.FACT_COLUMNS)
 
 
 def upsert_users_latest_level(spark: SparkSession, base: str) -> DataFrame:
@@ -543,66 +543,53 @@ def sampled_plays_per_day(spark, base):
 
 # -- streaming -------------------------------------------------------------------------------
 
-def _stream_dirs(spark, label):
-    root = scratch_path(spark, label)
-    return root, f"{root}/_checkpoint"
+def _streamed(spark: SparkSession, label: str, stream) -> Warehouse:
+    """A new warehouse after ``stream``, a function of it, has read everything there is."""
+    wh = new_warehouse(spark, label)
+    streams.run_until_caught_up(stream(wh), f"{wh.root}/_checkpoint")
+    return wh
 
 
 def stream_stage_events(spark: SparkSession, base: str) -> DataFrame:
     """Stage raw log lines as a stream that resumes where it stopped."""
-    root, ck = _stream_dirs(spark, "stream-stage")
-    wh = Warehouse(spark, root)
-    lines = stream_table(spark, base, "log_lines")
-    streams.run_until_caught_up(streams.stage_events_stream(lines, _path_rows(spark, base), wh), ck)
-    return wh.table("staging_events_table")
+    lines, paths = stream_table(spark, base, "log_lines"), _path_rows(spark, base)
+    return _streamed(spark, "stream-stage", lambda wh: streams.stage_events_stream(lines, paths, wh)).table("staging_events_table")
 
 
 def stream_plays_per_window(spark: SparkSession, base: str) -> DataFrame:
-    """Plays and listeners per five-minute window, computed as a stream."""
-    root, ck = _stream_dirs(spark, "stream-windows")
-    plays_w, listeners_w = streams.plays_per_window_streams(stream_table(spark, base, "play_log"), root, spark)
-    streams.run_until_caught_up(plays_w, f"{ck}/plays")
-    streams.run_until_caught_up(listeners_w, f"{ck}/listeners")
-    return streams.plays_per_window_result(spark, root)
+    """Plays and listeners per five-minute window, counted by a stream."""
+    log = stream_table(spark, base, "play_log")
+    return streams.plays_per_window_result(_streamed(spark, "stream-windows", lambda wh: streams.plays_per_window_stream(log, wh)))
 
 
 def stream_gap_sessions(spark: SparkSession, base: str) -> DataFrame:
-    """Gap sessions per listener, computed as a stream of session windows."""
-    root, ck = _stream_dirs(spark, "stream-sessions")
-    streams.run_until_caught_up(streams.gap_sessions_stream(stream_table(spark, base, "play_log"), root), ck)
-    return streams.gap_sessions_result(spark, root)
+    """Gap sessions per listener, kept up to date by a stream."""
+    log = stream_table(spark, base, "play_log")
+    return streams.gap_sessions_result(_streamed(spark, "stream-sessions", lambda wh: streams.gap_sessions_stream(log, wh)))
 
 
 def stream_dedupe_events(spark: SparkSession, base: str) -> DataFrame:
-    """Each distinct log row emitted once by a streaming de-duplication."""
-    root, ck = _stream_dirs(spark, "stream-dedupe")
-    out = f"{root}/distinct"
-    streams.run_until_caught_up(streams.dedupe_stream(stream_table(spark, base, "play_log"), out), ck)
-    return spark.read.schema(read_table(spark, base, "play_log").schema).parquet(out)
+    """Each distinct log row emitted once by a stream."""
+    log = stream_table(spark, base, "play_log")
+    return _streamed(spark, "stream-dedupe", lambda wh: streams.dedupe_stream(log, wh)).table(DISTINCT_EVENTS.name)
 
 
 def stream_songplays(spark: SparkSession, base: str) -> DataFrame:
     """Facts appended by a stream; keys distinct across micro-batches."""
-    root, ck = _stream_dirs(spark, "stream-facts")
-    wh = Warehouse(spark, root)
-    writer = streams.songplays_stream(stream_table(spark, base, "play_log"), song_records(spark, base), wh)
-    streams.run_until_caught_up(writer, ck)
-    return wh.table(SONGPLAY_TABLE.name)
+    log, songs = stream_table(spark, base, "play_log"), song_records(spark, base)
+    return _streamed(spark, "stream-facts", lambda wh: streams.songplays_stream(log, songs, wh)).table(SONGPLAY_TABLE.name)
 
 
 def stream_user_upsert(spark: SparkSession, base: str) -> DataFrame:
     """One-row-per-listener table kept current by a stream."""
-    root, ck = _stream_dirs(spark, "stream-users")
-    wh = Warehouse(spark, root)
-    streams.run_until_caught_up(streams.user_upsert_stream(stream_table(spark, base, "play_log"), wh), ck)
-    return streams.current_users(wh)
+    log = stream_table(spark, base, "play_log")
+    return streams.current_users(_streamed(spark, "stream-users", lambda wh: streams.user_upsert_stream(log, wh)))
 
 
 def stream_error_alerts(spark: SparkSession, base: str) -> DataFrame:
     """Minutes with at least 100 requests and more than 5% errors, from a stream."""
-    root, ck = _stream_dirs(spark, "stream-errors")
-    streams.run_until_caught_up(streams.error_minutes_stream(stream_table(spark, base, "play_log"), root), ck)
-    return streams.error_alerts_result(spark, root)
+    log = stream_table(spark, base, "play_log")
+    return streams.error_alerts_result(_streamed(spark, "stream-errors", lambda wh: streams.error_minutes_stream(log, wh)))
 
 
 # -- graphs, catalog and models -----------------------------------------------------------------

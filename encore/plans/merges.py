@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from encore.functions.time import utc_date
-from encore.operators import star
 from encore.sources.json_staging import STAGING_SONGS
 
 USER_STATE_COLUMNS = ["userId", "firstName", "lastName", "gender", "level", "last_ts"]
@@ -100,38 +99,13 @@ def read_export_counts(spark: SparkSession, path: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("row_count")))
 
 
-FACT_DAY = "play_date"
-
-
-def write_fact_days(facts: DataFrame, path: str) -> None:
-    """Store facts partitioned by UTC day of play (the full initial load)."""
-    (facts.withColumn(FACT_DAY, F.to_date("startTime")).hint("rebalance", FACT_DAY)
-     .write.mode("overwrite").partitionBy(FACT_DAY).parquet(path))
-
-
-def replace_fact_day(facts_of_day: DataFrame, path: str, day: str) -> None:
-    """Replace one day's facts; other days' folders are not touched.
-
-    The day's folder is overwritten as a unit, so an empty replacement clears
-    the day and running the job twice leaves the same rows.
-    """
-    (facts_of_day.where(F.to_date("startTime") == F.lit(day).cast("date"))
-     .write.mode("overwrite").parquet(f"{path}/{FACT_DAY}={day}"))
-
-
-def read_fact_day(spark: SparkSession, path: str, day: str) -> DataFrame:
-    return (spark.read.parquet(path).where(F.col(FACT_DAY) == F.lit(day).cast("date"))
-            .select(*star.FACT_COLUMNS))
-
-
 def events_on_day(events: DataFrame, day: str) -> DataFrame:
     """Events whose startTime falls on ``day`` (UTC, from epoch ms)."""
     return events.where(utc_date("ts") == F.lit(day).cast("date"))
 
 
 __all__ = ["latest_user_rows", "user_state", "upsert_users", "best_existing_records", "merge_song_catalog",
-           "export_facts_by_month", "read_export_counts", "write_fact_days", "replace_fact_day",
-           "read_fact_day", "events_on_day"]
+           "export_facts_by_month", "read_export_counts", "events_on_day"]
 
 # Rows per (year, month) of the exported facts, in SQL over the stored tables.
 EXPORT_COUNTS_SQL = """

@@ -52,6 +52,31 @@ FROM play_log WHERE userId IS NOT NULL AND sessionId IS NOT NULL GROUP BY userId
 """
 
 
+def session_slots(log: DataFrame, gap_ms: int = GAP_MS) -> DataFrame:
+    """Each listener's actions per slot of ``gap_ms``: (userId, slot, first_ts, last_ts, actions, plays).
+
+    Rows of one slot are always of one session, so slots of any parts of the
+    log can be added up before sessions are formed from them.
+    """
+    return (log.where(F.col("userId").isNotNull() & (F.col("userId") != ""))
+            .groupBy("userId", time_bucket("ts", gap_ms).alias("slot"))
+            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count(F.lit(1)).alias("actions"),
+                 F.count_if(next_song()).alias("plays")))
+
+
+def sessions_of_slots(slots: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = DAY_MS) -> DataFrame:
+    """:func:`gap_sessions` from the :func:`session_slots` of all parts of a log."""
+    whole = slots.groupBy("userId", "slot").agg(
+        F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("actions").alias("actions"),
+        F.sum("plays").alias("plays"))
+    bucket = time_bucket("first_ts", bucket_ms)
+    linked = previous_values(whole, ["userId"], ["first_ts"], ["last_ts"], bucket)
+    starts = F.col("prev_last_ts").isNull() | (F.col("first_ts") - F.col("prev_last_ts") > gap_ms)
+    labelled = last_non_null(linked, ["userId"], ["first_ts"], F.when(starts, F.col("first_ts")), "session_start", bucket)
+    return labelled.groupBy("userId", "session_start").agg(
+        F.max("last_ts").alias("session_end"), F.sum("actions").alias("actions"), F.sum("plays").alias("plays"))
+
+
 def gap_sessions(log: DataFrame, gap_ms: int = GAP_MS, bucket_ms: int = DAY_MS) -> DataFrame:
     """Sessions derived from inactivity gaps longer than ``gap_ms`` per listener.
 

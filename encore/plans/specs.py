@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import types as T
 
 from encore.sources.json_staging import STAGING_EVENTS, STAGING_SONGS
+from encore.sources.tables import PLAY_LOG
 
 S, I, L, D, TS = T.StringType(), T.IntegerType(), T.LongType(), T.DoubleType(), T.TimestampNTZType()
 
@@ -114,3 +115,19 @@ SPECS.update({s.name: s for s in (USER_STATE, CATALOG)})
 USER_CHANGES = TableSpec("user_changes", USER_STATE.schema, required=("userId", "last_ts"))
 
 SPECS.update({USER_CHANGES.name: USER_CHANGES})
+
+#: What streams count, as sums that may be added up in any order: plays per window and listener, requests per minute, ...
+WINDOW_PLAYS = TableSpec(
+    "window_plays", _schema(("window_start", TS), ("listener", S), ("plays", L)), required=("plays",))
+MINUTE_REQUESTS = TableSpec(
+    "minute_requests", _schema(("minute_start", TS), ("requests", L), ("errors", L)), required=("requests", "errors"))
+
+#: ... and each listener's actions per slot of time that is too short to hold a gap between sessions.
+SESSION_SLOTS = TableSpec(
+    "session_slots", _schema(("userId", S), ("slot", L), ("first_ts", L), ("last_ts", L), ("actions", L), ("plays", L)),
+    required=("userId", "actions", "plays"))
+
+#: Each distinct row of the activity log once.
+DISTINCT_EVENTS = TableSpec("distinct_events", PLAY_LOG)
+
+SPECS.update({s.name: s for s in (WINDOW_PLAYS, MINUTE_REQUESTS, SESSION_SLOTS, DISTINCT_EVENTS)})

@@ -333,10 +333,10 @@ class Warehouse:
         finally:
             self._files.delete(path)
 
-    def erase(self, spec: TableSpec, column: str, values: DataFrame) -> None:
+    def erase(self, spec: TableSpec, column: str, values: DataFrame, spare: str | None = None) -> None:
         """Remove the rows whose ``column`` equals one of ``values`` (one column) from every stored file.
 
-        Only files that hold such a row are written again, each replaced in one
+        The load ``spare`` keeps its rows.  Only files that hold such a row are written again, each replaced in one
         step by a file with its other rows; retired versions of the table are
         searched too.  A run that stops part way can be repeated.
         """
@@ -344,7 +344,7 @@ class Warehouse:
         for folder in self._folders(spec.name):
             stored = self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true")
             found = stored.parquet(folder).select(column, F.col("_metadata.file_path").alias("path")).join(values, column, "left_semi")
-            paths = [r.path for r in found.select("path").distinct().collect()]
+            paths = [r.path for r in found.select("path").distinct().collect() if f"/load={spare}/" not in r.path]
             if not paths:
                 continue
             cleaned = f"{self.root}/_cleaned-{uuid.uuid4().hex}"

@@ -1,30 +1,35 @@
 """Structured Streaming versions of the warehouse jobs.
 
 Every query keeps its progress in a checkpoint under the shared folder, so a
-stopped query resumes where it left off.  Sinks are exactly-once: either the
-file sink (which commits per micro-batch) or ``foreachBatch`` writes keyed by
-the micro-batch id, which the warehouse publishes at most once.
-
-Rows are never dropped for lateness: the contracts count every row however
-late it arrives, so aggregations run without a watermark and keep their
-state in the checkpointed state store.
+stopped query resumes where it left off.  Each micro-batch is appended to
+warehouse tables under a load id of its own, which the warehouse publishes at
+most once, so a batch that is repeated after a stop changes nothing.
+
+Rows are never dropped for lateness: every row counts, however late it arrives.
+Streams therefore keep no state of their own.  A batch adds its own counts, in a
+form that can be added up in any order, and a reader adds up those of all
+batches.  A batch's work grows with the batch, not with what came before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from encore.functions.time import start_time
 from encore.operators import star
-from encore.plans import etl, merges
-from encore.plans.specs import EVENT_QUARANTINE, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, USER_CHANGES
-from encore.plans.warehouse import Warehouse, list_names, publish
+from encore.plans import etl, merges, sessions
+from encore.plans.specs import (
+    DISTINCT_EVENTS, EVENT_QUARANTINE, MINUTE_REQUESTS, SESSION_SLOTS, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, USER_CHANGES,
+    WINDOW_PLAYS, TableSpec,
+)
+from encore.plans.warehouse import Warehouse
 
 WINDOW_MS = 300_000
 MINUTE_MS = 60_000
-GAP_MS = 1_800_000
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
@@ -64,101 +69,79 @@ def stage_events_stream(lines: DataFrame, path_rows, wh: Warehouse) -> DataStrea
     return lines.writeStream.foreachBatch(write)
 
 
-# -- windows ---------------------------------------------------------------------------------
-
-def plays_per_window_streams(log: DataFrame, wh_root: str, spark: SparkSession):
-    """Two streaming aggregations: plays per window and distinct listeners per window."""
-    plays = log.where(F.col("page") == "NextSong").select(
-        _floor_to(F.col("ts"), WINDOW_MS).alias("window_start"),
-        F.when(F.col("userId") != "", F.col("userId")).alias("uid"))
-    counts = plays.groupBy("window_start").agg(F.count(F.lit(1)).alias("plays"))
-    listeners = (plays.where(F.col("uid").isNotNull()).dropDuplicates(["window_start", "uid"])
-                 .groupBy("window_start").agg(F.count(F.lit(1)).alias("listeners")))
-    return (_update_table(counts, f"{wh_root}/plays"), _update_table(listeners, f"{wh_root}/listeners"))
-
+def _append_stream(rows: DataFrame, wh: Warehouse, spec: TableSpec,
+                   build: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """Append what ``build`` makes of each micro-batch to a table, once."""
+    wh.create(spec)
 
-def _complete_table(agg: DataFrame, path: str) -> DataStreamWriter:
-    """Keep the full aggregate at ``path``; each micro-batch replaces it as a whole."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        publish(batch, f"{path}/v={batch_id:012d}")
+        wh.append(spec, build(batch), load_id(batch, batch_id))
 
-    return agg.writeStream.outputMode("complete").foreachBatch(write)
+    return rows.writeStream.foreachBatch(write)
 
 
-def _update_table(agg: DataFrame, path: str) -> DataStreamWriter:
-    """Keep the changed rows of each micro-batch at ``path``; the newest batch wins per key.
+# -- windows ---------------------------------------------------------------------------------
 
-    Writes grow with the number of keys a batch changes, not with the table.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), f"{path}/v={batch_id:012d}")
+def plays_per_window_stream(log: DataFrame, wh: Warehouse) -> DataStreamWriter:
+    """Count plays per five-minute window and listener; read with :func:`plays_per_window_result`."""
+    return _append_stream(log, wh, WINDOW_PLAYS, lambda batch: star.plays(batch).groupBy(
+        _floor_to(F.col("ts"), WINDOW_MS).alias("window_start"), F.col("userId").alias("listener"))
+        .agg(F.count(F.lit(1)).alias("plays")))
 
-    return agg.writeStream.outputMode("update").foreachBatch(write)
 
+def plays_per_window_result(wh: Warehouse) -> DataFrame:
+    """Plays and distinct listeners per window over all batches so far."""
+    known = F.when(F.col("listener") != "", F.col("listener"))
+    return (wh.table(WINDOW_PLAYS.name).groupBy("window_start", known.alias("listener")).agg(F.sum("plays").alias("plays"))
+            .groupBy("window_start").agg(F.sum("plays").alias("plays"), F.count("listener").alias("listeners"))
+            .select("window_start", F.timestamp_add("MINUTE", F.lit(5), F.col("window_start")).alias("window_end"),
+                    "plays", "listeners"))
 
-def latest_rows(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """Current result of :func:`_update_table`: per key, the row of the newest batch."""
-    rows = spark.read.option("recursiveFileLookup", "true").parquet(path)
-    cols = [c for c in rows.columns if c not in (key, "_batch")]
-    newest = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("r"))
-    return newest.select(key, "r.*")
 
+def error_minutes_stream(log: DataFrame, wh: Warehouse) -> DataStreamWriter:
+    """Count requests and errors per minute; read with :func:`error_alerts_result`."""
+    return _append_stream(log, wh, MINUTE_REQUESTS, lambda batch: batch.groupBy(
+        _floor_to(F.col("ts"), MINUTE_MS).alias("minute_start"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 404).alias("errors")))
 
-def latest_version(spark: SparkSession, path: str) -> DataFrame:
-    """The newest complete result written by :func:`_complete_table`."""
-    versions = [n for n in list_names(spark, path) if n.startswith("v=")]
-    return spark.read.parquet(f"{path}/{versions[-1]}")
 
+def error_alerts_result(wh: Warehouse, min_requests: int = 100, max_rate: float = 0.05) -> DataFrame:
+    """Minutes with enough requests and too many errors, over all batches so far."""
+    minutes = wh.table(MINUTE_REQUESTS.name).groupBy("minute_start").agg(
+        F.sum("requests").alias("requests"), F.sum("errors").alias("errors"))
+    return minutes.where((F.col("requests") >= min_requests) & (F.col("errors") / F.col("requests") > max_rate))
 
-def plays_per_window_result(spark: SparkSession, wh_root: str) -> DataFrame:
-    plays = latest_rows(spark, f"{wh_root}/plays", "window_start")
-    listeners = latest_rows(spark, f"{wh_root}/listeners", "window_start")
-    out = plays.join(listeners, "window_start", "left")
-    return out.select("window_start",
-                      F.timestamp_add("MINUTE", F.lit(5), F.col("window_start")).alias("window_end"),
-                      "plays", F.coalesce("listeners", F.lit(0)).cast("bigint").alias("listeners"))
 
+# -- sessions --------------------------------------------------------------------------------
 
-def error_minutes_stream(log: DataFrame, wh_root: str) -> DataStreamWriter:
-    per_minute = (log.groupBy(_floor_to(F.col("ts"), MINUTE_MS).alias("minute_start"))
-                  .agg(F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == 404).alias("errors")))
-    return _update_table(per_minute, f"{wh_root}/minutes")
+def gap_sessions_stream(log: DataFrame, wh: Warehouse) -> DataStreamWriter:
+    """Add each batch's actions to their slots of time; a late row can extend or merge sessions."""
+    return _append_stream(log, wh, SESSION_SLOTS, sessions.session_slots)
 
 
-def error_alerts_result(spark: SparkSession, wh_root: str, min_requests: int = 100,
-                        max_rate: float = 0.05) -> DataFrame:
-    m = latest_rows(spark, f"{wh_root}/minutes", "minute_start")
-    return m.where((F.col("requests") >= min_requests) & (F.col("errors") / F.col("requests") > max_rate))
+def gap_sessions_result(wh: Warehouse) -> DataFrame:
+    """Sessions over all batches so far."""
+    return sessions.sessions_of_slots(wh.table(SESSION_SLOTS.name))
 
 
-# -- sessions --------------------------------------------------------------------------------
+# -- de-duplication, facts and upserts ---------------------------------------------------------
 
-def gap_sessions_stream(log: DataFrame, wh_root: str, gap_ms: int = GAP_MS) -> DataStreamWriter:
-    """Session windows per listener; a late row can extend or merge sessions.
+def dedupe_stream(log: DataFrame, wh: Warehouse) -> DataStreamWriter:
+    """Emit each distinct row once, however late its copies arrive.
 
-    A session window of gap + 1 ms merges two rows exactly when they are at
-    most ``gap_ms`` apart, which is the batch rule (split only when the gap
-    is exceeded).
+    A batch is compared with the stored rows of its own span of time only.
     """
-    rows = log.where(F.col("userId").isNotNull() & (F.col("userId") != "")).select(
-        "userId", "ts", "page", F.timestamp_millis("ts").alias("event_time"))
-    sessions = (rows.groupBy("userId", F.session_window("event_time", f"{gap_ms + 1} milliseconds"))
-                .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-                     F.count(F.lit(1)).alias("actions"), F.count_if(F.col("page") == "NextSong").alias("plays"))
-                .drop("session_window"))
-    return _complete_table(sessions, f"{wh_root}/sessions")
-
-
-def gap_sessions_result(spark: SparkSession, wh_root: str) -> DataFrame:
-    return latest_version(spark, f"{wh_root}/sessions").select(
-        "userId", "session_start", "session_end", "actions", "plays")
+    wh.create(DISTINCT_EVENTS)
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        load = load_id(batch, batch_id)
+        if wh.has_load(DISTINCT_EVENTS.name, load):
+            return
+        first, last = batch.agg(F.min("ts"), F.max("ts")).first()
+        stored = wh.table(DISTINCT_EVENTS.name).where(F.col("ts").between(first, last) | F.col("ts").isNull())
+        wh.append(DISTINCT_EVENTS, star.new_rows(batch.distinct(), stored), load)
 
-# -- de-duplication, facts and upserts ---------------------------------------------------------
-
-def dedupe_stream(log: DataFrame, out_path: str) -> DataStreamWriter:
-    """Emit each distinct row once, however late its copies arrive (file sink, exactly once)."""
-    return log.dropDuplicates().writeStream.format("parquet").option("path", out_path).outputMode("append")
+    return log.writeStream.foreachBatch(write)
 
 
 def songplays_stream(log: DataFrame, songs: DataFrame, wh: Warehouse) -> DataStreamWriter:
@@ -172,19 +155,21 @@ def songplays_stream(log: DataFrame, songs: DataFrame, wh: Warehouse) -> DataStr
     return facts.writeStream.foreachBatch(write)
 
 
-def user_upsert_stream(log: DataFrame, wh: Warehouse) -> DataStreamWriter:
+def user_upsert_stream(log: DataFrame, wh: Warehouse, fold_after: int = 50) -> DataStreamWriter:
     """Keep the one-row-per-listener table current; the latest event wins.
 
-    Each micro-batch appends only its own latest row per listener (work and
-    writes grow with the batch, not the table), once per batch id.  The
-    latest-wins rule can be applied in any grouping, so the current table is
-    the rule applied over all appended rows (:func:`current_users`), however
-    late rows arrived.
+    Each micro-batch appends only its own latest row per listener, and every
+    ``fold_after`` batches the table is written anew with one row per listener.
+    The latest-wins rule can be applied in any grouping and any number of
+    times, so the current table is the rule applied over all stored rows
+    (:func:`current_users`), however late rows arrived.
     """
     wh.create(USER_CHANGES)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         wh.append(USER_CHANGES, merges.user_state(batch), load_id(batch, batch_id))
+        if len(wh.loads(USER_CHANGES.name)) > fold_after:
+            wh.overwrite(USER_CHANGES, current_users(wh))
 
     return log.writeStream.foreachBatch(write)
 

@@ -1,12 +1,16 @@
 """Streaming jobs equal their batch counterparts; merges are idempotent and follow their rules."""
 
+import glob
+import os
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
+from encore.functions.time import start_time
 from encore.operators import star
-from encore.plans import merges, sessions
+from encore.plans import etl, merges, sessions
+from encore.plans.specs import SONGPLAY_TABLE
 from encore.plans.warehouse import Warehouse
 from encore.sources import json_staging as js
 from encore.sources.tables import LOG_LINES, PLAY_LOG, play_log, song_records
@@ -34,35 +38,61 @@ def _stream(spark, folder):
 
 def test_stream_dedupe_and_sessions_match_batch(spark, split_log, tmp_root):
     folder, log = split_log
-    streams.run_until_caught_up(streams.dedupe_stream(_stream(spark, folder), f"{tmp_root}/d"), f"{tmp_root}/ck1")
-    assert bag(spark.read.schema(PLAY_LOG).parquet(f"{tmp_root}/d").collect()) == bag(log.distinct().collect())
-    streams.run_until_caught_up(streams.gap_sessions_stream(_stream(spark, folder), tmp_root), f"{tmp_root}/ck2")
-    assert bag(streams.gap_sessions_result(spark, tmp_root).collect()) == bag(sessions.gap_sessions(log).collect())
+    wh = Warehouse(spark, tmp_root)
+    streams.run_until_caught_up(streams.dedupe_stream(_stream(spark, folder), wh), f"{tmp_root}/ck1")
+    assert bag(wh.table("distinct_events").collect()) == bag(log.distinct().collect())
+    streams.run_until_caught_up(streams.gap_sessions_stream(_stream(spark, folder), wh), f"{tmp_root}/ck2")
+    assert len(wh.loads("session_slots")) > 1
+    assert bag(streams.gap_sessions_result(wh).collect()) == bag(sessions.gap_sessions(log).collect())
+
+
+def test_copies_in_later_batches_are_dropped(spark, tmp_root):
+    # Made-up actions: a copy far apart in arrival, one without a time, and rows that differ in a missing value only.
+    row = lambda ts, song: {**{f.name: None for f in PLAY_LOG}, "ts": ts, "song": song}
+    for i, rows in enumerate([[row(5, "a"), row(None, "a")], [row(9, None)], [row(5, "a"), row(5, None), row(None, "a")]]):
+        spark.createDataFrame(rows, PLAY_LOG).coalesce(1).write.parquet(f"{tmp_root}/in/{i}")
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    streams.run_until_caught_up(streams.dedupe_stream(_stream(spark, f"{tmp_root}/in"), wh), f"{tmp_root}/ck")
+    assert bag(wh.table("distinct_events").select("ts", "song").collect()) == bag([(5, "a"), (None, "a"), (9, None), (5, None)])
+
+
+def test_a_batch_that_was_stored_but_not_recorded_counts_once(spark, split_log, tmp_root):
+    folder, log = split_log
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    for name, start in (("windows", streams.plays_per_window_stream), ("minutes", streams.error_minutes_stream),
+                        ("sessions", streams.gap_sessions_stream), ("events", streams.dedupe_stream)):
+        checkpoint = f"{tmp_root}/{name}"
+        streams.run_until_caught_up(start(_stream(spark, folder), wh), checkpoint)
+        # As if the job had stopped after it stored the last batch and before it recorded its progress.
+        last = max(glob.glob(f"{checkpoint}/commits/[0-9]*"), key=lambda f: int(os.path.basename(f)))
+        for mark in (last, f"{checkpoint}/commits/.{os.path.basename(last)}.crc"):
+            os.rename(mark, f"{tmp_root}/{name}-{os.path.basename(mark)}")
+        streams.run_until_caught_up(start(_stream(spark, folder), wh), checkpoint)
+    assert streams.plays_per_window_result(wh).agg(F.sum("plays")).first()[0] == log.where("page = 'NextSong'").count()
+    assert wh.table("minute_requests").agg(F.sum("requests")).first()[0] == log.count()
+    assert bag(streams.gap_sessions_result(wh).collect()) == bag(sessions.gap_sessions(log).collect())
+    assert wh.table("distinct_events").count() == log.distinct().count()
 
 
 def test_stream_windows_and_alerts(spark, split_log, tmp_root):
     folder, log = split_log
-    plays_w, listeners_w = streams.plays_per_window_streams(_stream(spark, folder), tmp_root, spark)
-    streams.run_until_caught_up(plays_w, f"{tmp_root}/ck-p")
-    streams.run_until_caught_up(listeners_w, f"{tmp_root}/ck-l")
-    got = {r.window_start: (r.plays, r.listeners) for r in streams.plays_per_window_result(spark, tmp_root).collect()}
+    wh = Warehouse(spark, tmp_root)
+    streams.run_until_caught_up(streams.plays_per_window_stream(_stream(spark, folder), wh), f"{tmp_root}/ck-p")
+    got = {r.window_start: (r.plays, r.listeners) for r in streams.plays_per_window_result(wh).collect()}
     pdf = log.where("page = 'NextSong'").select("ts", "userId").toPandas()
     pdf["w"] = pdf.ts // 300_000
     # The window start is compared as UTC seconds, whatever the session's time zone.
     expected = {w: (len(g), g.userId[g.userId != ""].nunique()) for w, g in pdf.groupby("w")}
     assert {int((start - datetime(1970, 1, 1)).total_seconds()) // 300: counts for start, counts in got.items()} == expected
-    streams.run_until_caught_up(streams.error_minutes_stream(_stream(spark, folder), tmp_root), f"{tmp_root}/ck-e")
-    minutes = streams.latest_rows(spark, f"{tmp_root}/minutes", "minute_start")
-    assert minutes.agg(F.sum("requests")).first()[0] == log.count()
 
 
 def test_stream_user_upsert_late_rows_do_not_override(spark, split_log, tmp_root):
     folder, log = split_log
     wh = Warehouse(spark, tmp_root)
-    streams.run_until_caught_up(streams.user_upsert_stream(_stream(spark, folder), wh), f"{tmp_root}/ck")
+    streams.run_until_caught_up(streams.user_upsert_stream(_stream(spark, folder), wh, fold_after=3), f"{tmp_root}/ck")
     expected = merges.user_state(star.as_staged(log))
     assert bag(streams.current_users(wh).collect()) == bag(expected.collect())
-    assert len(wh.loads("user_changes")) > 1
+    assert 1 <= len(wh.loads("user_changes")) <= 3
 
 
 def test_stream_staging_exactly_once_across_restart(spark, tmp_root):
@@ -125,26 +155,25 @@ def test_merge_song_catalog(spark):
     assert got == [("S1", "a", 2001), ("S2", "b-newer", 1999), ("S3", "c", 1999)]
 
 
-def test_replace_fact_day_is_idempotent(spark, data_root, tmp_root):
+def test_replayed_day_is_replaced_in_the_fact_table(spark, data_root, tmp_root):
     base = f"{data_root}/sf0.001"
-    facts = star.build_songplays(star.as_staged(play_log(spark, base)), song_records(spark, base))
-    merges.write_fact_days(facts, tmp_root)
-    days = sorted({r.d for r in facts.select(F.to_date("startTime").alias("d")).distinct().collect()})
-    day = str(days[len(days) // 2])
-    other_before = spark.read.parquet(tmp_root).where(F.col("play_date") != day).count()
-    # Every other fact of the day, from several partitions; rows of other days are not taken.
-    kept = facts.where((F.to_date("startTime") == day) & (F.second("startTime") % 2 == 0))
-    replacement = kept.unionByName(facts.where(F.to_date("startTime") != day)).repartition(3)
-    merges.replace_fact_day(replacement, tmp_root, day)
-    merges.replace_fact_day(replacement, tmp_root, day)
-    assert kept.count() > 0
-    assert bag(merges.read_fact_day(spark, tmp_root, day).collect()) == bag(kept.select(*star.FACT_COLUMNS).collect())
-    assert spark.read.parquet(tmp_root).where(F.col("play_date") != day).count() == other_before
-    replacement = facts.limit(0)
-    merges.replace_fact_day(replacement, tmp_root, day)
-    merges.replace_fact_day(replacement, tmp_root, day)
-    assert merges.read_fact_day(spark, tmp_root, day).count() == 0
-    assert spark.read.parquet(tmp_root).where(F.col("play_date") != day).count() == other_before
+    log, songs = star.as_staged(play_log(spark, base)), song_records(spark, base)
+    wh = Warehouse(spark, tmp_root)
+    wh.create(SONGPLAY_TABLE)
+    wh.append(SONGPLAY_TABLE, star.build_songplays(log, songs), "initial")
+    dated = F.to_date("startTime").cast("string")
+    days = sorted({r[0] for r in wh.table(SONGPLAY_TABLE.name).select(dated).distinct().collect()})
+    day = days[len(days) // 2]
+    others = bag(wh.table(SONGPLAY_TABLE.name).where(dated != day).collect())
+    # Every other event of the day, and events of other days, which are not taken.
+    half = log.where((F.to_date(start_time("ts")).cast("string") != day) | (F.floor(F.col("ts") / 1000) % 2 == 0))
+    for events, load in ((half, "a"), (half, "a"), (half, "b"), (log.limit(0), "c"), (log.limit(0), "d")):
+        etl.replay_day(wh, events, songs, day, load)
+        expected = star.build_songplays(events, songs).where(dated == day)
+        got = wh.table(SONGPLAY_TABLE.name)
+        assert bag(got.where(dated == day).drop("songplayId").collect()) == bag(expected.collect())
+        assert bag(got.where(dated != day).collect()) == others
+        assert (load in "ab") == (expected.count() > 0)
 
 
 def test_stream_error_alerts_thresholds(spark, tmp_root):
@@ -162,6 +191,7 @@ def test_stream_error_alerts_thresholds(spark, tmp_root):
     df.where(F.col("ts") < 2 * minute).write.parquet(f"{tmp_root}/in/b")
     stream = spark.readStream.schema(PLAY_LOG).option("maxFilesPerTrigger", "1").option(
         "recursiveFileLookup", "true").parquet(f"{tmp_root}/in")
-    streams.run_until_caught_up(streams.error_minutes_stream(stream, tmp_root), f"{tmp_root}/ck")
-    got = sorted((r.requests, r.errors) for r in streams.error_alerts_result(spark, tmp_root).collect())
+    wh = Warehouse(spark, f"{tmp_root}/wh")
+    streams.run_until_caught_up(streams.error_minutes_stream(stream, wh), f"{tmp_root}/ck")
+    got = sorted((r.requests, r.errors) for r in streams.error_alerts_result(wh).collect())
     assert got == [(100, 6), (250, 13)]
