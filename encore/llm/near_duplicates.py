@@ -4,11 +4,9 @@ A document's shingles are hashed once and dealt into bins; the smallest hash
 of each bin is its signature, and an empty bin borrows from a full one chosen
 at random for that bin.  Bands of the signature name buckets.  Instead of all
 pairs of a bucket, its members are compared with one centre, which makes a
-star; those that are still apart are compared with their next neighbour in a
-random order, anew each round until a round links nothing.  Groups that share a
-bucket and are apart even then are joined exactly, by what sets their documents
-off from the usual text around them.  Every link holds for the two full
-shingle sets.
+star.  The sets of groups that share a bucket and are still apart are joined
+exactly, by inverted lists of their rarest shingles.  Every link holds for the two
+full shingle sets.
 
 Documents with equal shingle sets are one from the start, however many they are.
 """
@@ -16,22 +14,25 @@ Documents with equal shingle sets are one from the start, however many they are.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.scratch import Scratch
 from encore.llm.shingles import Shingler, mix
+from encore.llm.similar_sets import meet_in_lists, shingle_sets
 from encore.operators.graph import component_roots
 
-#: Bands of a signature and bins in a band.  A pair at similarity 0.85 misses all bands once in 20,000 times.
-BANDS, ROWS = 32, 8
+#: Bins in a band of a signature, and how often a pair that is just similar enough may miss all bands.
+ROWS, MISSES = 8, 5e-5
 
-#: Crowds of so many sets are compared pair by pair, and the usual text of larger ones is taken from about so many.
-FEW, SAMPLE = 8, 32
+
+def bands_needed(percent: int) -> int:
+    """Bands that a signature needs, so that pairs at a similarity of ``percent`` are not missed."""
+    return ceil(log(MISSES) / log(1 - min(percent / 100, 0.99) ** ROWS))
 
 
 def signature(shingles: np.ndarray, lenders: np.ndarray) -> np.ndarray:
@@ -45,20 +46,20 @@ def signature(shingles: np.ndarray, lenders: np.ndarray) -> np.ndarray:
     return shingles[first]
 
 
-def sketches(docs: DataFrame, seed: int = 11) -> DataFrame:
+def sketches(docs: DataFrame, n_bands: int, seed: int = 11) -> DataFrame:
     """(doc_id, text_key, n_shingles, set_key, bands) for every row of ``docs`` (doc_id, text)."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler, draw = Shingler(), np.random.default_rng(seed)
-        lenders = np.argsort(draw.random((BANDS * ROWS, BANDS * ROWS)), axis=1)
-        weights = draw.integers(1, 1 << 63, (BANDS, ROWS), np.uint64) | np.uint64(1)
+        lenders = np.argsort(draw.random((n_bands * ROWS, n_bands * ROWS)), axis=1)
+        weights = draw.integers(1, 1 << 63, (n_bands, ROWS), np.uint64) | np.uint64(1)
         for batch in batches:
             sizes, keys, bands = [], [], []
             for text in batch["text"]:
                 own = shingler.shingles(text.as_py())
                 sizes.append(len(own))
                 if len(own):
-                    names = mix((signature(own, lenders).reshape(BANDS, ROWS) * weights).sum(axis=1, dtype=np.uint64))
+                    names = mix((signature(own, lenders).reshape(n_bands, ROWS) * weights).sum(axis=1, dtype=np.uint64))
                     keys.append(int(mix(own).sum(dtype=np.uint64).view(np.int64)))
                     bands.append(names.view(np.int64))
                 else:
@@ -100,92 +101,6 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
             .select("src", "dst", "src_text", "dst_text").mapInArrow(similar, "src long, dst long"))
 
 
-def _usual(crowds: DataFrame, texts: DataFrame, turn: int) -> DataFrame:
-    """(bucket, usual): the shingles that more than half of a random sample of a bucket's sets have."""
-
-    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            for bucket, text in zip(batch["bucket"].to_pylist(), batch["text"]):
-                own = shingler.shingles(text.as_py()).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), bucket, np.int64)), pa.array(own)],
-                                                 ["bucket", "shingle"])
-
-    sample = crowds.where(F.pmod(F.xxhash64("set_key", F.lit(turn)), "n") < SAMPLE).select("bucket", "set_key")
-    sizes = sample.groupBy("bucket").agg(F.count(F.lit(1)).alias("taken"))
-    return (sample.join(texts, "set_key").select("bucket", "text").mapInArrow(explode, "bucket long, shingle long")
-            .groupBy("bucket", "shingle").agg(F.count(F.lit(1)).alias("having")).join(sizes, "bucket")
-            .where(2 * F.col("having") > F.col("taken")).groupBy("bucket").agg(F.collect_list("shingle").alias("usual")))
-
-
-def _differences(crowds: DataFrame, texts: DataFrame, usual: DataFrame, percent: int) -> DataFrame:
-    """(bucket, set_key, group, excess, marks): what a set has more or less than the usual text of its bucket.
-
-    Two sets are similar enough if their excesses add up to 2 * (100 + percent) times their common marks or less.
-    """
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingler = Shingler()
-        for batch in batches:
-            excess, marks = [], []
-            for text, common in zip(batch["text"], batch["usual"]):
-                own = shingler.shingles(text.as_py()).view(np.int64)
-                common = common.values.to_numpy() if common.is_valid else own[:0]
-                # A missing shingle is marked by its complement.
-                marks.append(np.concatenate([np.setdiff1d(own, common, True), ~np.setdiff1d(common, own, True)]))
-                excess.append((100 + percent) * len(marks[-1]) - (100 - percent) * len(own))
-            yield pa.RecordBatch.from_arrays(
-                [batch["bucket"], batch["set_key"], batch["group"], pa.array(excess, pa.int64()),
-                 pa.array(marks, pa.list_(pa.int64()))], ["bucket", "set_key", "group", "excess", "marks"])
-
-    return (crowds.join(texts, "set_key").join(usual, "bucket", "left").select("bucket", "set_key", "group", "text", "usual")
-            .mapInArrow(compare, "bucket long, set_key long, group long, excess long, marks array<long>"))
-
-
-def _join_apart(scratch: Scratch, members: DataFrame, roots: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """``roots`` (id, root) with all links between the sets of a bucket of ``members`` (bucket, set_key).
-
-    Sets without a common mark are linked only if both are also linked to the
-    set of least excess.  All others meet in a smaller bucket, named by a mark
-    that both have; the commonest marks are left out as far as similar sets
-    must share more than those.
-    """
-    for turn in count():
-        grouped = members.join(roots.withColumnRenamed("id", "set_key"), "set_key", "left").select(
-            "bucket", "set_key", F.coalesce("root", "set_key").alias("group"))
-        # Buckets with the same sets are one.
-        open_ = (grouped.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("set_key")).alias("sets"),
-                                               F.min("group").alias("least"), F.max("group").alias("most"))
-                 .where(F.col("least") != F.col("most")).groupBy("n", "sets").agg(F.min("bucket").alias("bucket")))
-        crowds = scratch.store(grouped.join(open_.select("bucket", "n"), "bucket"), "crowds")
-        few, many = crowds.where(F.col("n") <= FEW), crowds.where(F.col("n") > FEW)
-        pairs = few.select("bucket", F.col("set_key").alias("src"), F.col("group").alias("one")).join(
-            few.select("bucket", F.col("set_key").alias("dst"), F.col("group").alias("other")), "bucket").where(
-            F.col("one") < F.col("other")).select("src", "dst")
-        links = _confirmed(pairs, texts, percent)
-        last = many.isEmpty()
-        if not last:
-            apart = scratch.store(_differences(many, texts, _usual(many, texts, turn), percent), "differences")
-            nearest = apart.groupBy("bucket").agg(F.min(F.struct("excess", "set_key")).alias("nearest"))
-            both = F.col("excess") + F.col("nearest.excess")
-            links = links.unionByName(apart.join(nearest, "bucket").where(both <= 0).select(
-                F.col("nearest.set_key").alias("src"), F.col("set_key").alias("dst")).where(F.col("src") != F.col("dst")))
-            marks = apart.select("bucket", "set_key", "group", "excess", F.explode("marks").alias("mark"))
-            shared = (marks.groupBy("bucket", "mark").agg(F.count(F.lit(1)).alias("having"), F.min("group").alias("least"),
-                                                          F.max("group").alias("most"))
-                      .where(F.col("least") != F.col("most")).select("bucket", "mark", "having"))
-            place = Window.partitionBy("bucket", "set_key").orderBy(F.desc("having"), "mark")
-            members = scratch.store(marks.join(shared, ["bucket", "mark"]).withColumn("place", F.row_number().over(place))
-                                    .join(nearest, "bucket").where(F.col("place") >= both / (2 * (100 + percent)))
-                                    .select(F.xxhash64("bucket", "mark").alias("bucket"), "set_key"), f"meetings-{turn}")
-        more = scratch.store(links, "links")
-        scratch.drop("crowds", "differences", f"meetings-{turn - 1}")
-        if not more.isEmpty():
-            roots = component_roots(roots.select(F.col("id").alias("src"), F.col("root").alias("dst")).unionByName(more))
-        if last:
-            return roots
-
-
 def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -199,7 +114,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     doc_id are kept and take no part; their component_id is NULL.
     """
     scratch = Scratch(docs.sparkSession)
-    known = scratch.store(sketches(docs), "sketches")
+    known = scratch.store(sketches(docs, bands_needed(percent)), "sketches")
     # One document stands for all with its set, however many they are.
     heads = scratch.store(known.where(F.col("set_key").isNotNull() & F.col("doc_id").isNotNull()).groupBy("set_key")
                           .agg(F.min(F.struct("doc_id", "text_key", "bands")).alias("h")).select("set_key", "h.*"), "sets")
@@ -208,7 +123,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     crowded = (buckets.groupBy("bucket").agg(F.min(F.struct("doc_id", "set_key")).alias("centre"),
                                              F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
     members = scratch.store(buckets.join(crowded, "bucket").select(
-        "bucket", "set_key", F.col("centre.set_key").alias("centre")), "buckets-0")
+        "bucket", "set_key", F.col("centre.set_key").alias("centre")), "buckets")
     wanted = heads.join(members.select("set_key").distinct(), "set_key").select("set_key", "doc_id", "text_key")
     texts = scratch.store(_texts(docs).join(wanted, ["doc_id", "text_key"]).select("set_key", "text")
                           .dropDuplicates(["set_key"]), "texts")
@@ -216,33 +131,18 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 85) -> DataFrame:
     stars = members.where(F.col("set_key") != F.col("centre")).select(
         F.col("centre").alias("src"), F.col("set_key").alias("dst"))
     roots = component_roots(scratch.store(_confirmed(stars, texts, percent), "links"))
-    for turn in count(1):
-        # Groups of a bucket that are still apart meet at one random member each; buckets of one group are done.
-        bucket = Window.partitionBy("bucket")
-        place = bucket.orderBy(F.xxhash64("group", F.lit(turn)), F.xxhash64("set_key", F.lit(turn)))
-        members = scratch.store(members.select("bucket", "set_key")
-                                .join(roots.withColumnRenamed("id", "set_key"), "set_key", "left")
-                                .select("bucket", "set_key", F.coalesce("root", "set_key").alias("group"))
-                                .withColumns({"least": F.min("group").over(bucket), "most": F.max("group").over(bucket),
-                                              "first": F.min("set_key").over(bucket),
-                                              "src": F.lag("set_key").over(place), "other": F.lag("group").over(place)})
-                                .where(F.col("least") != F.col("most")), f"buckets-{turn}")
-        scratch.drop(f"buckets-{turn - 1}")
-        apart = members.where(F.col("other") != F.col("group")).select("src", F.col("set_key").alias("dst"))
-        more = scratch.store(_confirmed(apart, texts, percent), "links")
-        if more.isEmpty():
-            break
-        # Links found before are known by the root that they lead to.
-        roots = component_roots(roots.select(F.col("id").alias("src"), F.col("root").alias("dst")).unionByName(more))
-    # Buckets that overlap are searched as one.
-    crowds = component_roots(members.select(F.col("first").alias("src"), F.col("set_key").alias("dst")))
-    roots = _join_apart(scratch, crowds.select(F.col("root").alias("bucket"), F.col("id").alias("set_key")), roots, texts,
-                        percent)
+    # Buckets of one group are done; the sets of all others meet again, whatever bucket they share.
+    grouped = members.join(roots.withColumnRenamed("id", "set_key"), "set_key", "left").withColumn(
+        "group", F.coalesce("root", "set_key"))
+    open_ = grouped.groupBy("bucket").agg(F.min("group").alias("least"), F.max("group").alias("most")).where("least != most")
+    apart = grouped.join(open_, "bucket").select("set_key").distinct().join(texts, "set_key").select(
+        "text", F.col("set_key").alias("wanted_key"))
+    roots = meet_in_lists(scratch, scratch.store(shingle_sets(apart), "apart"), roots, percent)
     rooted = heads.join(roots.withColumnRenamed("id", "set_key"), "set_key", "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
     names = rooted.groupBy("root").agg(F.min("doc_id").alias("component"))
     named = scratch.store(rooted.join(names, "root").select("set_key", "component"), "components")
-    scratch.drop("sets", f"buckets-{turn}", "texts", "links")
+    scratch.drop("sets", "buckets", "texts", "links", "apart", "lists")
     reached = known.join(named, "set_key", "left")
     component = F.coalesce(F.when(F.col("doc_id").isNotNull(), F.col("component")), "doc_id")
     return reached.select("doc_id", "n_shingles", component.alias("component_id"),

@@ -104,8 +104,8 @@ def _common(docs: DataFrame, slots: int) -> DataFrame:
             .applyInArrow(count, "tag long, common long").groupBy("tag").agg(F.sum("common").alias("common")))
 
 
-def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(set_key, n, shingles) for the sets of ``wanted`` (doc_id, wanted_key); shingles are sorted by their hash."""
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """(set_key, n, shingles) for ``texts`` (text, wanted_key); shingles are sorted by their hash."""
 
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
@@ -118,8 +118,7 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
             # Rows that repeat a doc_id may have other texts.
             yield found.filter(pa.array([a == b for a, b in zip(keys, batch["wanted_key"].to_pylist())], pa.bool_()))
 
-    return (_texts(docs).join(wanted, "doc_id").select("text", "wanted_key")
-            .mapInArrow(shingle, "set_key long, n long, shingles array<long>").dropDuplicates(["set_key"]))
+    return texts.mapInArrow(shingle, "set_key long, n long, shingles array<long>").dropDuplicates(["set_key"])
 
 
 def least_common(n: int, m: int, percent: int) -> int:
@@ -184,7 +183,7 @@ def _merged(roots: DataFrame | None, links: DataFrame) -> DataFrame:
     return component_roots(known)
 
 
-def _meet_in_lists(scratch: Scratch, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+def meet_in_lists(scratch: Scratch, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
     """``roots`` (id, root) with all links between ``sets`` (set_key, n, shingles) that are still apart."""
 
     def grouped(rows: DataFrame) -> DataFrame:
@@ -252,14 +251,14 @@ def similar_document_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
         heads.withColumn("tag", F.col("set_key").bitwiseAND(F.lit(int(_LOW)))).join(common, "tag")
         .where(100 * F.col("common") >= percent * F.col("n_shingles")).select("doc_id", F.col("set_key").alias("wanted_key")),
         "wanted")
-    sets = scratch.store(_shingle_sets(docs, wanted), "sets")
+    sets = scratch.store(shingle_sets(_texts(docs).join(wanted, "doc_id").select("text", "wanted_key")), "sets")
 
     held, different = sets.select(F.explode("shingles").alias("s")).agg(F.count("s"), F.approx_count_distinct("s")).first()
     limit = subset_limit(held / max(different, 1), percent)
     roots = _merged(None, _meet_by_subsets(sets, limit, percent))
     # Small sets stay in the lists as far as larger ones may be linked to them.
     listed = sets.where(100 * F.col("n") >= percent * (limit + 1))
-    roots = _meet_in_lists(scratch, listed, roots, percent)
+    roots = meet_in_lists(scratch, listed, roots, percent)
 
     rooted = heads.join(roots.withColumnRenamed("id", "set_key"), "set_key", "left").select(
         "set_key", "doc_id", F.coalesce("root", "set_key").alias("root"))
