@@ -98,10 +98,22 @@ def _common(docs: DataFrame, slots: int) -> DataFrame:
         again = np.diff(both >> np.uint64(32), prepend=np.uint64(0), append=np.uint64(0)) == 0
         again[0], again[-1] = False, False
         tags, times = np.unique(both[again[1:] | again[:-1]] & _LOW, return_counts=True)
-        return pa.table({"tag": tags.astype(np.int64), "common": times})
-
-    return (_texts(docs).where("doc_id is not null").mapInArrow(send, "slot int, found binary").groupBy("slot")
-            .applyInArrow(count, "tag long, common long").groupBy("tag").agg(F.sum("common").alias("common")))
+        # Most sets have shingles in most slots: their counts travel packed, by parts of the tags.
+        part = tags % np.uint64(parts)
+        rows = [(int(p), tags[part == p].astype(np.uint32).tobytes(), times[part == p].astype(np.uint32).tobytes())
+                for p in np.unique(part)]
+        return pa.table({n: pa.array(c, t) for n, c, t in zip(
+            ("part", "tags", "times"), zip(*rows) if rows else ((), (), ()), (pa.int32(), pa.binary(), pa.binary()))})
+
+    def add(packed: pa.Table) -> pa.Table:
+        tags, times = (np.frombuffer(b"".join(packed[c].to_pylist()), np.uint32) for c in ("tags", "times"))
+        named, place = np.unique(tags, return_inverse=True)
+        return pa.table({"tag": named.astype(np.int64), "common": np.bincount(place, times, len(named)).astype(np.int64)})
+
+    parts = 1 + slots // 4
+    return (_texts(docs).where("doc_id is not null").mapInArrow(send, "slot int, found binary")
+            .groupBy("slot").applyInArrow(count, "part int, tags binary, times binary")
+            .groupBy("part").applyInArrow(add, "tag long, common long"))
 
 
 def shingle_sets(texts: DataFrame) -> DataFrame:
