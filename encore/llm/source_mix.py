@@ -3,7 +3,9 @@
 Word counts are summed per source and compared with the source's target; the
 quotient is the rate at which its documents are repeated.  A document comes
 floor(rate) times, plus once more with the probability of the remainder,
-decided by a hash of its id, so that a rerun makes the same mix.
+decided by a hash of its id, so that a rerun makes the same mix.  Where few or
+uneven documents could leave a source far from its target, the hash's seed is the
+one of several that comes nearest.
 """
 
 from __future__ import annotations
@@ -47,28 +49,41 @@ def source_targets(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_ra
                           F.lit(row["n"]).alias("n_sources"))
 
 
-def _chance(seed: int) -> Column:
-    """A number from 0 up to 1 that depends on the document's id and the seed alone."""
-    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+def _once_more(seed: Column) -> Column:
+    """Whether a document gets the copy that the fraction of ``_rate`` stands for; its id and the seed alone decide."""
+    chance = F.shiftrightunsigned(F.xxhash64("doc_id", seed), 11) / F.lit(float(1 << 53))
+    return chance < F.col("_rate") - F.floor("_rate")
 
 
-def mix_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_rate: float = 3.0, seed: int = 17) -> DataFrame:
+def _best_seeds(docs: DataFrame, known: DataFrame, seeds: range) -> DataFrame:
+    """``known`` with the seed that takes each source nearest to its target, the first of equals."""
+    sized = docs.select("doc_id", F.col("source").alias("_from"), F.size(words_of(F.col("text"))).alias("_size"))
+    drawn = (sized.join(known, F.col("_from").eqNullSafe(F.col("_source"))).groupBy("_source", "_of", "_rate")
+             .agg(*[F.sum(F.when(_once_more(F.lit(s)), F.col("_size")).otherwise(0)).alias(f"_{s}") for s in seeds]))
+    wanted = F.col("_of.target") - F.floor("_rate") * F.col("_of.source_size")
+    away = F.array(*[F.abs(F.col(f"_{s}") - wanted) for s in seeds])
+    return drawn.select("_source", "_of", "_rate", (F.array_position(away, F.array_min(away)) + seeds.start - 1).cast("int").alias("_seed"))
+
+
+def mix_plan(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), max_rate: float = 3.0, seed: int = 17,
+             tries: int = 64) -> DataFrame:
     """``docs`` (doc_id, text, source) with a struct ``_mix``: size, source_size, target, copies.
 
+    ``tries`` seeds from ``seed`` on are compared in one pass over the documents.
+
     A missing text has no words; rows that share a doc_id are drawn alike.  A
     source without words has the rate 1: nothing is gained or lost by its documents.
     """
     targets = source_targets(docs, weights, max_rate)
     few = targets.limit(BROADCAST_SOURCES + 1).count() <= BROADCAST_SOURCES
-    known = targets.select(F.col("source").alias("_source"), F.struct("source_size", "target").alias("_of"))
-    rate = F.least(F.lit(float(max_rate)), F.when(F.col("_of.source_size") > 0, F.col("_of.target") / F.col("_of.source_size"))
-                   .otherwise(1.0))
+    rate = F.least(F.lit(float(max_rate)), F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(1.0))
+    known = targets.select(F.col("source").alias("_source"), F.struct("source_size", "target").alias("_of"), rate.alias("_rate"))
+    known = _best_seeds(docs, F.broadcast(known) if few else known, range(seed, seed + tries)).checkpoint()
     return (docs.join(F.broadcast(known) if few else known, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("_rate", rate)
             .select(*docs.columns, F.struct(
                 F.size(words_of(F.col("text"))).cast("long").alias("size"), F.col("_of.source_size").alias("source_size"),
                 F.col("_of.target").alias("target"),
-                (F.floor("_rate") + (_chance(seed) < F.col("_rate") - F.floor("_rate")).cast("int")).cast("long")
+                (F.floor("_rate") + _once_more(F.col("_seed")).cast("int")).cast("long")
                 .alias("copies")).alias("_mix")))
 
 

@@ -181,6 +181,14 @@ def test_mix_comes_near_its_targets(spark):
         assert r.taken == pytest.approx(r.target, rel=0.05)
 
 
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_each_source_of_the_tables_comes_near_its_target(spark, small_dir, scale):
+    mix = jobs.source_mix(spark, f"{small_dir}/../{scale}")
+    docs = spark.read.parquet(f"{small_dir}/../{scale}/documents.parquet").select("doc_id", "source")
+    for r in mix.join(docs, "doc_id").groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect():
+        assert r.taken == pytest.approx(r.target, rel=0.05), r.source
+
+
 def test_licenses(spark, docs):
     assert license_scan(docs).count() == docs.count()
     mit = ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated "
