@@ -89,13 +89,14 @@ def leading_eigenpairs(matrix: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarr
         middle = (last + ceiling) / 2
         last, ceiling = (middle, ceiling) if count_above(matrix, middle) >= n else (last, middle)
     # Small eigenvalues get intervals of their own: beside large ones they would hardly stand apart.
-    pairs, above = [], 0
-    while above < min(n, count_above(matrix, last)):
-        low = _gap(matrix, max(last, high / 4))
-        inside = count_above(matrix, low) - above
+    pairs, above, point, wanted = [], 0, high, min(n, count_above(matrix, last))
+    while above < wanted:
+        point = max(last, point / 4)
+        inside = count_above(matrix, point) - above
         if inside:
+            low = _gap(matrix, point)
             pairs.append(eigenpairs_between(matrix, low, high, inside))
-        above, high = above + inside, low
+            above, high, point = above + inside, low, low
     values, vectors = (np.concatenate(x, axis=-1) for x in zip(*pairs))
     return values[:n], vectors[:, :n]
 
