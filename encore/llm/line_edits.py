@@ -5,18 +5,29 @@ one is cut, shifted by a few places at most in the other.  So every different
 line is filed under its own segments, looked up under the substrings that
 could be a segment of a line of its length or up to t less, and only lines
 that meet are compared, with an edit distance that gives up beyond t.
+
+Variants of one popular line share segments by the thousand.  Where many lines
+are filed under one segment, they are cut into more pieces instead: all but t
+of these must match, which few variants do that are not within t edits.
 """
 
 from __future__ import annotations
 
+import json
+from itertools import accumulate, combinations, product
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from encore.llm.scratch import Scratch
-from encore.llm.text import with_text
+from encore.llm.text import unused_names, with_text
 
 #: The texts of at most this many lines that met another are looked up with a list sent to every task.
 BROADCAST_LINES = 1_000_000
+#: A segment under which more different lines are filed is crowded.
+CROWD = 32
+#: Pieces into which lines of crowded segments are cut.
+PIECES = 10
 
 
 def _segment(length: Column, i: int, edits: int) -> tuple[Column, Column]:
@@ -45,6 +56,55 @@ def _letters(line: Column) -> Column:
     return sum((F.shiftleft(odd(c), i) for i, c in enumerate("abcdefghijklmnopqrstuvwxyz")), F.lit(0)).cast("int")
 
 
+def _ways(edits: int) -> list[dict]:
+    """Ways in which a line can equal another, up to ``edits`` letters shorter, but for ``edits`` of its PIECES.
+
+    ``runs`` are the pieces between those left out, from ``first`` up to ``end``, and how far each has moved.
+    """
+    ways = []
+    for number, left_out in enumerate(combinations(range(PIECES), edits)):
+        for moves in product(range(-edits, edits + 1), repeat=edits):
+            if sum(map(abs, moves)) <= edits and sum(moves) >= 0:
+                runs = zip((0, *(i + 1 for i in left_out)), (*left_out, PIECES), (0, *accumulate(moves)))
+                ways.append({"number": number, "shorter": sum(moves), "own": not any(moves),
+                             "runs": [dict(zip(("first", "end", "moved"), run)) for run in runs if run[0] < run[1]]})
+    return ways
+
+
+def _piece_names(line: Column, ways: list[dict]) -> Column:
+    """One hash for each of these ways."""
+    run = "array<struct<first: int, end: int, moved: int>>"
+    known = F.from_json(F.lit(json.dumps(ways)), f"array<struct<number: int, shorter: int, runs: {run}>>")
+
+    def name(way: Column) -> Column:
+        length = F.length(line) - way["shorter"]
+        start = lambda piece: F.floor(length * piece / PIECES).cast("int")
+        return F.xxhash64(way["number"], length, F.transform(way["runs"], lambda r: F.substring(
+            line, start(r["first"]) + r["moved"] + 1, start(r["end"]) - start(r["first"]))))
+
+    return F.array_distinct(F.transform(known, name))
+
+
+def _crowded_pairs(texts: DataFrame, edits: int) -> DataFrame:
+    """Pairs (src, dst) of ``texts`` (id, first_doc, line) that are equal but for ``edits`` pieces."""
+    ways = _ways(edits)
+
+    def filed(ways: list[dict], side: str) -> DataFrame:
+        return texts.select(F.explode(_piece_names(F.col("line"), ways)).alias("name"), F.col("id").alias(f"{side}_id"),
+                            F.col("first_doc").alias(f"{side}_doc"), _letters(F.col("line")).alias(f"{side}_letters"))
+
+    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * edits
+    return _ordered(filed([w for w in ways if w["own"]], "a").join(filed(ways, "b"), "name")
+                    .where((F.col("a_doc") != F.col("b_doc")) & alike))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    """Different pairs (src, dst), the line that occurs first as ``src``."""
+    earlier = F.col("a_doc") < F.col("b_doc")
+    return pairs.select(F.when(earlier, F.col("a_id")).otherwise(F.col("b_id")).alias("src"),
+                        F.when(earlier, F.col("b_id")).otherwise(F.col("a_id")).alias("dst")).distinct()
+
+
 def _long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
     """(doc_id, line): each document's different lines of at least ``min_chars`` characters."""
     lines = F.filter(F.split("text", "\n"), lambda line: F.length(line) >= min_chars)
@@ -61,31 +121,34 @@ def similar_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) -> tuple
     names = [f"n{k}" for k in range(len(own) + len(others))]
     scratch = Scratch(docs.sparkSession)
     index = scratch.store(
-        lines.select("id", "doc_id", _letters(F.col("line")).alias("letters"), *[c.alias(n) for c, n in zip(own + others, names)])
+        lines.select("id", "doc_id", *[c.alias(n) for c, n in zip(own + others, names)])
         .groupBy("id").agg(F.min("doc_id").alias("first_doc"), F.count(F.lit(1)).alias("n_docs"),
-                           *[F.first(n).alias(n) for n in ("letters", *names)]), "line-index")
+                           *[F.first(n).alias(n) for n in names]), "line-index")
 
     def filed(columns: list[str], side: str) -> DataFrame:
         return index.select(F.explode(F.array(*columns)).alias("name"), F.col("id").alias(f"{side}_id"),
-                            F.col("first_doc").alias(f"{side}_doc"), F.col("letters").alias(f"{side}_letters"))
-
-    earlier = F.col("a_doc") < F.col("b_doc")
-    # Variants of one popular line meet often; their letters tell most of them apart before a pair is made.
-    alike = F.bit_count(F.col("a_letters").bitwiseXOR(F.col("b_letters"))) <= 2 * edits
-    met = (filed(names[:len(own)], "a").join(filed(names, "b"), "name").where((F.col("a_doc") != F.col("b_doc")) & alike)
-           .select(F.when(earlier, F.col("a_id")).otherwise(F.col("b_id")).alias("src"),
-                   F.when(earlier, F.col("b_id")).otherwise(F.col("a_id")).alias("dst")).distinct())
-    met = scratch.store(met, "met-lines")
+                            F.col("first_doc").alias(f"{side}_doc"))
+
+    crowded = scratch.store(filed(names[:len(own)], "a").groupBy("name").count().where(F.col("count") > CROWD)
+                            .select("name"), "crowded-segments")
+    # A crowded segment is one row without a line: lines that look it up have no ``dst`` and are compared by pieces.
+    single = filed(names[:len(own)], "a").join(crowded, "name", "left_anti").unionByName(crowded, allowMissingColumns=True)
+    met = scratch.store(_ordered(single.join(filed(names, "b"), "name").where(
+        F.col("a_id").isNull() | (F.col("a_doc") != F.col("b_doc")))), "met-lines")
     known = scratch.store(index.select("id", "first_doc", "n_docs"), "lines")
-    scratch.drop("line-index")
-    wanted = (met.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-              .join(known.select("id", "first_doc"), "id"))
-    few = wanted.limit(BROADCAST_LINES + 1).count() <= BROADCAST_LINES
+    scratch.drop("line-index", "crowded-segments")
+    wanted = (met.withColumn("crowded", F.col("dst").isNull()).select(F.explode(F.array("src", "dst")).alias("id"), "crowded")
+              .where("id IS NOT NULL").groupBy("id").agg(F.max("crowded").alias("crowded")))
+    wanted = scratch.store(wanted.join(known.select("id", "first_doc"), "id"), "wanted-lines")
+    few = wanted.count() <= BROADCAST_LINES
     found = lines.join(F.broadcast(wanted) if few else wanted, "id").where(F.col("doc_id") == F.col("first_doc"))
-    texts = found.select("id", "line").dropDuplicates(["id"])
-    links = (met.join(texts.select(F.col("id").alias("src"), F.col("line").alias("a")), "src")
+    texts = scratch.store(found.select("id", "first_doc", "crowded", "line").dropDuplicates(["id"]), "line-texts")
+    pairs = met.where("dst IS NOT NULL").unionByName(_crowded_pairs(texts.where("crowded"), edits)).distinct()
+    links = (pairs.join(texts.select(F.col("id").alias("src"), F.col("line").alias("a")), "src")
              .join(texts.select(F.col("id").alias("dst"), F.col("line").alias("b")), "dst")
              .where(F.levenshtein("a", "b", edits) >= 0).select("src", "dst"))
+    links = scratch.store(links, "line-links")
+    scratch.drop("met-lines", "wanted-lines", "line-texts")
     return known, links
 
 
@@ -131,13 +194,14 @@ def drop_repeated_lines(docs: DataFrame, edits: int = 2, min_chars: int = 20) ->
 
     Documents that lose all their words this way go: others have said everything they say.
     """
-    repeats = _repeats(docs, edits, min_chars).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
+    doc, lines, gone, left = unused_names(docs, "doc", "lines", "gone", "left")
+    repeats = _repeats(docs, edits, min_chars).select(F.col("doc_id").alias(doc), F.col("lines").alias(lines))
     # Short lines differ by their place, so that only long ones are taken for repeats.
     placed = F.array_distinct(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
         line.alias("line"), F.when(F.length(line) < min_chars, i).otherwise(-1).alias("i"))))
-    gone = F.coalesce("_lines", F.array().cast("array<long>"))
-    left = F.array_join(F.transform(F.filter(placed, lambda x: (x["i"] >= 0) | ~F.array_contains(
-        F.col("_gone"), F.xxhash64(x["line"]))), lambda x: x["line"]), "\n")
-    kept = (docs.join(repeats, F.col("doc_id") == F.col("_id"), "left").withColumn("_gone", gone)
-            .withColumn("_left", left).where(F.rlike("_left", F.lit(r"[^\x20\x09-\x0D]")) | (F.size("_gone") == 0)))
-    return with_text(kept, F.col("_left")).select(*docs.columns)
+    remaining = F.array_join(F.transform(F.filter(placed, lambda x: (x["i"] >= 0) | ~F.array_contains(
+        F.col(gone), F.xxhash64(x["line"]))), lambda x: x["line"]), "\n")
+    kept = (docs.join(repeats, F.col("doc_id") == F.col(doc), "left")
+            .withColumn(gone, F.coalesce(lines, F.array().cast("array<long>"))).withColumn(left, remaining)
+            .where(F.rlike(left, F.lit(r"[^\x20\x09-\x0D]")) | (F.size(gone) == 0)))
+    return with_text(kept, F.col(left)).select(*docs.columns)

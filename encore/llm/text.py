@@ -25,6 +25,12 @@ def with_text(docs: DataFrame, text: Column) -> DataFrame:
     return docs.withColumns(changed)
 
 
+def unused_names(docs: DataFrame, *names: str) -> list[str]:
+    """These names, each with as many underscores in front as it takes to differ from the columns of ``docs``."""
+    taken = max((len(c) - len(c.lstrip("_")) for c in docs.columns), default=0)
+    return ["_" * (taken + 1) + name for name in names]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of a value that is computed once, also where the optimizer moves or repeats expressions.
 

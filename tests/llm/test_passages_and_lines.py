@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from encore.llm import line_edits
 from encore.llm.line_edits import drop_repeated_lines, line_report
 from encore.llm.repeated_passages import cut_repeated_passages
 
@@ -58,8 +59,9 @@ def distance(a, b):
     return row[-1]
 
 
-@pytest.mark.parametrize("edits", [1, 2, 3])
-def test_line_join_equals_all_pairs(spark, edits):
+@pytest.mark.parametrize("edits, crowd", [(1, 32), (2, 32), (3, 32), (1, 0), (2, 0), (3, 3)])
+def test_line_join_equals_all_pairs(spark, monkeypatch, edits, crowd):
+    monkeypatch.setattr(line_edits, "CROWD", crowd)
     draw, lines = random.Random(edits), []
     for _ in range(25):
         line = "".join(draw.choices("abé ", k=draw.randint(18, 40)))
@@ -92,5 +94,6 @@ def test_line_join_equals_all_pairs(spark, edits):
 
 def test_lines_of_odd_documents(docs):
     assert line_report(docs).count() == docs.count()
+    docs = docs.withColumns({name: F.lit(1) for name in ("_id", "_doc", "_lines", "_gone", "_left", "__doc")})
     left = drop_repeated_lines(docs)
     assert left.columns == docs.columns and left.count() <= docs.count()
