@@ -32,31 +32,45 @@ from pyspark.sql import functions as F
 REMEMBERED = 150_000
 #: Documents decoded at once.
 DECODED = 500
-#: Most of a text: ASCII letters, perhaps with punctuation behind.  The library need not cut these.
-PLAIN_WORD = re.compile(r"([A-Za-z]+)([.,:;!?]*)")
+#: Letters whose lower case and normal form need no library, and signs that never belong to a word.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+SIGNS = r""".,:;!?*&%$#|<>()"/=+_-"""
+#: Runs of text that hold nothing else, and the words in them.
+PLAIN = re.compile(f"[{LETTERS}{SIGNS}]+")
+PLAIN_WORDS = re.compile(f"[{LETTERS}]+|[{SIGNS}]+")
 
 
-def merge_word(symbols: list[str], ranks: dict[tuple[str, str], int]) -> list[str]:
-    """Merge the symbols of one word by rank, leftmost first among equals."""
+#: Merge ranks are found by the left id shifted by this many bits plus the right one; queue entries hold rank and place alike.
+BITS = 32
+PLACE = (1 << BITS) - 1
+
+
+def merge_word(symbols: list[int], ranks: dict[int, int], merges: list[tuple[int, int, int]]) -> list[int]:
+    """Merge the symbol ids of one word by rank, leftmost first among equals.
+
+    ``merges`` has the left, right and merged id of each rank.  Ids below 0 are never merged, and left out.
+    """
     n = len(symbols)
     before, after = list(range(-1, n - 1)), [*range(1, n), -1]
-    queue = [(ranks[pair], i, pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    queue = [ranks[pair] << BITS | i for i in range(n - 1) if (pair := symbols[i] << BITS | symbols[i + 1]) in ranks]
     heapq.heapify(queue)
     while queue:
-        _, i, pair = heapq.heappop(queue)
+        entry = heapq.heappop(queue)
+        i = entry & PLACE
+        left, right, merged = merges[entry >> BITS]
         j = after[i]
-        if j < 0 or symbols[i] != pair[0] or symbols[j] != pair[1]:
+        if j < 0 or symbols[i] != left or symbols[j] != right:
             continue  # stale: one of the two has been merged since
-        symbols[i], symbols[j] = pair[0] + pair[1], ""
+        symbols[i], symbols[j] = merged, -1
         after[i] = k = after[j]
         after[j] = -1
         if k >= 0:
             before[k] = i
-            if (pair := (symbols[i], symbols[k])) in ranks:
-                heapq.heappush(queue, (ranks[pair], i, pair))
-        if (h := before[i]) >= 0 and (pair := (symbols[h], symbols[i])) in ranks:
-            heapq.heappush(queue, (ranks[pair], h, pair))
-    return [s for s in symbols if s]
+            if (pair := merged << BITS | symbols[k]) in ranks:
+                heapq.heappush(queue, ranks[pair] << BITS | i)
+        if (h := before[i]) >= 0 and (pair := symbols[h] << BITS | merged) in ranks:
+            heapq.heappush(queue, ranks[pair] << BITS | h)
+    return [s for s in symbols if s >= 0]
 
 
 class Memory(dict):
@@ -84,24 +98,32 @@ class WordBpe:
             spec = json.load(f)
         model = spec["model"]
         self.vocab = model["vocab"]
-        self.ranks = {tuple(m): i for i, m in enumerate(model["merges"])}
+        self.merges = [(self.vocab[a], self.vocab[b], self.vocab[a + b]) for a, b in model["merges"]]
+        self.ranks = {a << BITS | b: rank for rank, (a, b, _) in enumerate(self.merges)}
         self.end = model["end_of_word_suffix"]
         library = Tokenizer.from_file(path)
         self.normalize, self.cut = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         #: Special tokens are found in the text as it is.
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
+        #: The vocabulary writes a letter beyond ASCII as one sign for each of its bytes.
+        self.signs = {i: self.cut(chr(i))[0][0] for i in range(0xDF, 0x100) if PLAIN.match(chr(i))}
         self.words, self.chunks = Memory(self.word), Memory(self.chunk)
         self.strings = pa.array([s for s, _ in sorted((self.vocab | self.special).items(), key=lambda x: x[1])])
 
     def word(self, word: str) -> tuple[int, ...]:
-        symbols = merge_word([*word[:-1], word[-1] + self.end], self.ranks)
-        return tuple(self.vocab[s] for s in symbols if s in self.vocab)
+        symbols = [self.vocab.get(s, -1) for s in word[:-1]]
+        symbols.append(self.vocab.get(word[-1] + self.end, -1))
+        return tuple(merge_word(symbols, self.ranks, self.merges))
 
     def chunk(self, chunk: str) -> tuple[int, ...]:
         """Ids of a run of text without blanks; no token reaches beyond it."""
-        if plain := PLAIN_WORD.fullmatch(chunk):
-            words = [w for w in (plain[1].lower(), plain[2]) if w]
+        if chunk.isascii() and chunk.isalpha():
+            return self.words[chunk.lower()]
+        if PLAIN.fullmatch(chunk):
+            words = PLAIN_WORDS.findall(chunk.lower())
+            if not chunk.isascii():
+                words = [w.translate(self.signs) for w in words]
         else:
             words = [w for w, _ in self.cut(self.normalize(chunk))]
         return tuple(i for w in words for i in self.words[w])
@@ -111,7 +133,7 @@ class WordBpe:
             if part in self.special:
                 yield self.special[part]
             else:
-                yield from chain.from_iterable(map(self.chunks.__getitem__, part.split(" ")))
+                yield from chain.from_iterable(map(self.chunks.__getitem__, part.replace("\n", " ").split(" ")))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The vocabulary strings of each list of ids, joined by blanks as the library does without a decoder."""
