@@ -2,12 +2,13 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from encore.llm import line_edits
 from encore.llm.line_edits import drop_repeated_lines, line_report
-from encore.llm.repeated_passages import cut_repeated_passages
+from encore.llm.repeated_passages import cut_repeated_passages, passage_runs, shared_strings
 
 _draw = random.Random(3)
 _words = lambda n: " ".join("".join(_draw.choices("abcdeé", k=5)) for _ in range(n))
@@ -50,6 +51,18 @@ def test_passages_equal_a_table_of_all_strings(docs):
         assert sorted(got, key=key) == sorted(expected, key=key)
 
 
+def test_joined_texts_give_the_runs_of_each_text():
+    texts = [t.encode() for _, t in ODD if t and len(t.encode()) >= 50]
+    owner, *joined = (x.tolist() for x in passage_runs(texts, 50))
+    single = [(i, *run) for i, text in enumerate(texts) for run in zip(*(x.tolist() for x in passage_runs([text], 50)[1:]))]
+    assert list(zip(owner, *joined)) == single
+
+
+def test_only_strings_of_several_documents_are_compared():
+    hashes, docs = np.array([5, 7, 5, 9, 7, 7], np.uint64), np.array([1, 2, 3, 4, 2, 2])
+    assert shared_strings(hashes, docs).tolist() == [True, False, True, False, False, False]
+
+
 def distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
