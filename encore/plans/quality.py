@@ -20,9 +20,22 @@ _2018 = 1_514_764_800_000  # 2018-01-01 00:00:00 UTC in epoch ms
 _2020 = 1_577_836_800_000  # 2020-01-01 00:00:00 UTC in epoch ms
 
 
+#: Log rows that one task holds while it looks for copies, about.
+TASK_ROWS = 200_000
+
+
+def copies_together(log: DataFrame, rows: int) -> DataFrame:
+    """The ``rows`` rows of ``log`` dealt so that copies meet, over as many tasks as keep each one's share small.
+
+    Nearly all rows differ, so counting copies before they are dealt would only fill memory.
+    """
+    usual = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return log.repartition(max(usual, rows // TASK_ROWS + 1), "userId", "ts", "sessionId", "itemInSession")
+
+
 def dedupe_event_log(log: DataFrame) -> DataFrame:
     """One row per distinct log row (NULL equals NULL) with its number of copies."""
-    return log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    return copies_together(log, log.count()).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
 
 
 DEDUPE_EVENT_LOG_SQL = f"""

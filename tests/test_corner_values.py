@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from encore.functions.text import duration_text
-from encore.plans import estimates, merges, sessions
+from encore.plans import estimates, merges, quality, sessions
 from encore.plans.specs import STAGING_EVENTS_TABLE
 from encore.plans.warehouse import Warehouse
-from encore.sources.tables import LOG_LINES
+from encore.sources.tables import LOG_LINES, PLAY_LOG
 from encore.streaming import jobs as streams
 
 from fixtures import PATHS, log_lines
@@ -54,3 +54,11 @@ def test_two_streams_into_one_warehouse_keep_all_rows(spark, tmp_root):
         wh.register_views([STAGING_EVENTS_TABLE])
         counts.append(spark.sql(f"SELECT count(*) FROM {STAGING_EVENTS_TABLE.name}").first()[0])
     assert counts[0] > 0 and counts[1:] == [2 * counts[0]] * 2
+
+
+def test_copies_are_counted_in_small_shares(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 20)
+    rows = [{"userId": str(i % 50), "ts": i % 200, "length": -0.0 if i < 200 else 0.0} for i in range(400)]
+    found = quality.dedupe_event_log(spark.createDataFrame(rows, PLAY_LOG))
+    shares = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert found.where("copies = 2").count() == found.count() == 200 and max(shares) <= 40
