@@ -64,7 +64,7 @@ def validate_staged_events(log: DataFrame) -> DataFrame:
     """Rows breaking each rule, one row per rule (zero counts included)."""
     rules = _rules()
     counts = log.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(name) for name, cond in rules])
-    extra = (log.groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    extra = (copies_together(log, log.count()).groupBy(*LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
              .agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("repeated_row")))
     names = [name for name, _ in rules] + ["repeated_row"]
     both = counts.unionByName(extra, allowMissingColumns=True)
