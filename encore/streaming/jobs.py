@@ -21,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from encore.functions.time import start_time
 from encore.operators import star
-from encore.plans import etl, merges, sessions
+from encore.plans import etl, merges, quality, sessions
 from encore.plans.specs import (
     DISTINCT_EVENTS, EVENT_QUARANTINE, MINUTE_REQUESTS, SESSION_SLOTS, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, USER_CHANGES,
     WINDOW_PLAYS, TableSpec,
@@ -137,9 +137,9 @@ def dedupe_stream(log: DataFrame, wh: Warehouse) -> DataStreamWriter:
         load = load_id(batch, batch_id)
         if wh.has_load(DISTINCT_EVENTS.name, load):
             return
-        first, last = batch.agg(F.min("ts"), F.max("ts")).first()
+        first, last, rows = batch.agg(F.min("ts"), F.max("ts"), F.count(F.lit(1))).first()
         stored = wh.table(DISTINCT_EVENTS.name).where(F.col("ts").between(first, last) | F.col("ts").isNull())
-        wh.append(DISTINCT_EVENTS, star.new_rows(batch.distinct(), stored), load)
+        wh.append(DISTINCT_EVENTS, star.new_rows(quality.copies_together(batch, rows).distinct(), stored), load)
 
     return log.writeStream.foreachBatch(write)
 
