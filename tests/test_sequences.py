@@ -200,3 +200,18 @@ def test_track_transition_rank_matches_dense_computation(spark, data_root):
     assert set(got) == set(nodes)
     for t, i in index.items():
         assert abs(got[t] - r[i]) < 1e-10
+
+
+def test_track_transition_rank_finds_the_steps_only_once(spark, data_root):
+    from encore.plans.graphs import track_transition_rank
+    log = play_log(spark, f"{data_root}/sf0.001")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def seen(page):
+        read.add(1)
+        return page
+
+    assert track_transition_rank(log.withColumn("page", seen("page"))).count() > 0
+    # Once for the tracks, twice for the steps between them: their order and the last play of each day.
+    assert read.value <= 4 * log.count()
