@@ -110,3 +110,22 @@ def test_lines_of_odd_documents(docs):
     docs = docs.withColumns({name: F.lit(1) for name in ("_id", "_doc", "_lines", "_gone", "_left", "__doc")})
     left = drop_repeated_lines(docs)
     assert left.columns == docs.columns and left.count() <= docs.count()
+
+
+def test_lines_that_share_only_a_segment_are_not_paired(spark, monkeypatch):
+    # Made-up lines of equal length with the same beginning and other letters after it.
+    draw = random.Random(5)
+    rows = [(i, "the same beginning here " + "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=48))) for i in range(30)]
+    rows.append((30, rows[0][1][:-1] + "?"))
+    met, store = [], line_edits.Scratch.store
+
+    def counted(self, df, label):
+        stored = store(self, df, label)
+        if label == "met-lines":
+            met.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(line_edits.Scratch, "store", counted)
+    found = line_report(spark.createDataFrame(rows, "doc_id long, text string")).where("n_near > 0").collect()
+    assert [(r.doc_id, r.n_links) for r in found] == [(30, 1)]
+    assert met[0] < 30
