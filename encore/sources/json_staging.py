@@ -107,6 +107,8 @@ def parse_records(records: DataFrame, text_col: str, fields: list[tuple[str, str
             data[name] = pd.Series(col, dtype=_PANDAS_TYPES[kind])
         return pd.DataFrame(data)
 
+    # A filter on the outcome is otherwise moved below the parsing, with a second parser of its own.
+    parse = parse.asNondeterministic()
     text = F.col(text_col)
     rows = _spread(records.where(text.isNotNull() & ~text.rlike(BLANK)))
     return (rows.select(*[F.col(k) for k in keep], parse(text).alias("_parsed"))

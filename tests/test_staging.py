@@ -136,3 +136,15 @@ def test_key_drift(spark):
     assert sorted(tuple(r) for r in found) == [
         ("UserId", "number", False, 1, "b"), ("artist", "null", True, 1, "a"), ("artist", "string", True, 2, "a"),
         ("userId", "missing", True, 3, "a")]
+
+
+def parsers(df):
+    """How often the plan of ``df`` parses its records."""
+    return df._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython [")
+
+
+def test_log_lines_are_parsed_once_whatever_is_kept(spark):
+    parsed = js.parse_event_lines(log_lines(spark), PATHS)
+    both = etl._with_outcome(parsed)
+    for kept in (js.good_events(parsed), js.bad_lines(parsed), both.where(both["_outcome"].isin("good", "bad"))):
+        assert parsers(kept) == 1
