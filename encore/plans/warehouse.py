@@ -39,6 +39,9 @@ from encore.plans.specs import SPECS, TableSpec
 #: Keys of one append: row number within its partition, then partition, below the number of the append's range.
 _ROW_BITS, _PARTITION_BITS = 26, 17
 
+#: Rows that one stored file holds at most, so that a task can write it again.
+_FILE_ROWS = 4_000_000
+
 #: Table folders that this process made and may delete.
 _made: set[str] = set()
 
@@ -265,7 +268,7 @@ class Warehouse:
             return False
         pending = f"{folder}/_pending-{uuid.uuid4().hex}"
         try:
-            self.prepare(spec, df).write.mode("errorifexists").parquet(pending)
+            self.prepare(spec, df).write.mode("errorifexists").option("maxRecordsPerFile", _FILE_ROWS).parquet(pending)
         except Exception:
             if self._files.exists(pending):
                 self._files.delete(pending)
@@ -300,7 +303,7 @@ class Warehouse:
         first = self.folder(todo[0][1].name)
         pending = f"{first}/_pending-{uuid.uuid4().hex}"
         try:
-            rows.write.mode("errorifexists").partitionBy(outcome).parquet(pending)
+            rows.write.mode("errorifexists").option("maxRecordsPerFile", _FILE_ROWS).partitionBy(outcome).parquet(pending)
         except Exception:
             if self._files.exists(pending):
                 self._files.delete(pending)
@@ -318,7 +321,7 @@ class Warehouse:
         folder = self._new_folder(spec)
         target = f"{self.root}/{folder}"
         pending = f"{target}/_pending-{uuid.uuid4().hex}"
-        self.prepare(spec, df).write.mode("errorifexists").parquet(pending)
+        self.prepare(spec, df).write.mode("errorifexists").option("maxRecordsPerFile", _FILE_ROWS).parquet(pending)
         if not self._files.rename(pending, f"{target}/load={load_id or uuid.uuid4().hex}"):
             raise RuntimeError(f"could not publish {pending}")
         self._record(spec.name, {"folder": folder})
@@ -338,30 +341,54 @@ class Warehouse:
 
         The load ``spare`` keeps its rows.  Only files that hold such a row are written again, each replaced in one
         step by a file with its other rows; retired versions of the table are
-        searched too.  A run that stops part way can be repeated.
+        searched too.  A run that stops part way can be repeated.  Every task gets
+        all ``values``, so that no stored row has to move.
         """
-        values = values.toDF(column)
+        values = F.broadcast(values.toDF(column))
         for folder in self._folders(spec.name):
-            stored = self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true")
-            found = stored.parquet(folder).select(column, F.col("_metadata.file_path").alias("path")).join(values, column, "left_semi")
+            found = self._stored(spec, folder).select(column, F.col("_metadata.file_path").alias("path")).join(values, column, "left_semi")
             paths = [r.path for r in found.select("path").distinct().collect() if f"/load={spare}/" not in r.path]
             if not paths:
                 continue
             cleaned = f"{self.root}/_cleaned-{uuid.uuid4().hex}"
-            name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
-            rest = stored.parquet(*paths).withColumn("_name", name).join(values, column, "left_anti").select(*spec.columns, "_name")
-            order = ["_name", *filter(None, [spec.sort_key])]
-            (rest.repartition(len(paths), "_name").sortWithinPartitions(*order)
-             .write.partitionBy("_name").parquet(f"{cleaned}/files"))
+            with self._open_files(len(paths)):
+                self._rest(spec, column, values, paths).write.partitionBy("_name").parquet(f"{cleaned}/files")
             for number, path in enumerate(paths):
                 part = f"{cleaned}/files/_name={path.rpartition('/')[2]}"
-                if not self._files.exists(part):
-                    part = f"{cleaned}/empty-{number}"
-                    self.spark.createDataFrame([], spec.schema).coalesce(1).write.parquet(part)
-                new, = (n for n in self._files.list_names(part) if n.endswith(".parquet"))
-                self._files.replace(f"{part}/{new}", path)
+                new = self._data_files(part)
+                if len(new) != 1:
+                    # Several tasks read the file, or none of its rows is left.
+                    rows = self._stored(spec, part) if new else self.spark.createDataFrame([], spec.schema)
+                    part = f"{cleaned}/whole-{number}"
+                    rows = rows.coalesce(1)
+                    (rows.sortWithinPartitions(spec.sort_key) if spec.sort_key else rows).write.parquet(part)
+                    new = self._data_files(part)
+                self._files.replace(f"{part}/{new[0]}", path)
             self._files.delete(cleaned)
 
+    def _stored(self, spec: TableSpec, *paths: str) -> DataFrame:
+        return self.spark.read.schema(spec.schema).option("recursiveFileLookup", "true").parquet(*paths)
+
+    def _data_files(self, folder: str) -> list[str]:
+        return [n for n in self._files.list_names(folder) if n.endswith(".parquet")]
+
+    def _rest(self, spec: TableSpec, column: str, values: DataFrame, paths: list[str]) -> DataFrame:
+        """The rows of the files ``paths`` without those to be erased, in their order, with the name of their file."""
+        name = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)
+        return (self._stored(spec, *paths).withColumn("_name", name).join(values, column, "left_anti")
+                .select(*spec.columns, "_name"))
+
+    @contextmanager
+    def _open_files(self, most: int) -> Iterator[None]:
+        """Let a task write up to ``most`` files side by side, so that it needn't sort its rows by file."""
+        setting = "spark.sql.maxConcurrentOutputFileWriters"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, str(most))
+        try:
+            yield
+        finally:
+            self.spark.conf.set(setting, before)
+
     def row_counts(self, specs) -> DataFrame:
         """One row per table: table_name, row_count."""
         parts = [self.table(s.name).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))

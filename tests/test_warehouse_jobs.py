@@ -6,6 +6,7 @@ import os
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from encore.operators import star
 from encore.plans import etl, jobs
@@ -99,6 +100,28 @@ def test_erased_listeners_are_in_no_file(spark, tmp_root):
     assert all(r.rows_erased == 0 for r in etl.erase_listeners(wh).collect())
 
 
+def test_erasing_moves_no_row_and_keeps_each_file(spark, tmp_root):
+    # Made-up listeners; the file has many row groups, which several tasks read.
+    wh = Warehouse(spark, tmp_root)
+    wh.create(USER_TABLE)
+    folder = f"{wh.folder(USER_TABLE.name)}/load=a"
+    rows = spark.range(0, 20_000, 1, 1).selectExpr("lpad(id, 5, '0') AS userId", "uuid() AS firstName", "'Lee' AS lastName", "'X' AS gender", "'free' AS level")
+    rows.write.option("parquet.block.size", "65536").parquet(folder)
+    files = list(files_of(wh, USER_TABLE))
+    gone = spark.createDataFrame([("00007",), ("19999",)], "userId string")
+    plan = wh._rest(USER_TABLE, "userId", F.broadcast(gone), files)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastExchange" in plan and "Exchange hash" not in plan and "Sort" not in plan
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        wh.erase(USER_TABLE, "userId", gone)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert list(files_of(wh, USER_TABLE)) == files and len(files) == 1
+    left = [r.userId for r in spark.read.parquet(files[0]).coalesce(1).collect()]
+    assert left == [f"{i:05d}" for i in range(20_000) if i not in (7, 19_999)]
+
+
 def test_rebuilt_warehouse_is_the_same_and_old_files_are_gone(spark, small_dir, tmp_root):
     wh = Warehouse(spark, tmp_root)
     first = bag(jobs._rebuild_and_verify(wh, small_dir).collect())
