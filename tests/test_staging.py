@@ -148,3 +148,10 @@ def test_log_lines_are_parsed_once_whatever_is_kept(spark):
     both = etl._with_outcome(parsed)
     for kept in (js.good_events(parsed), js.bad_lines(parsed), both.where(both["_outcome"].isin("good", "bad"))):
         assert parsers(kept) == 1
+
+
+def test_song_files_are_parsed_once_whatever_is_kept(spark):
+    parsed = js.parse_song_files(song_files(spark))
+    both = etl._with_outcome(parsed)
+    for kept in (js.good_songs(parsed), js.bad_files(parsed), both.where(both["_outcome"].isin("good", "bad"))):
+        assert parsers(kept) == 1
