@@ -10,7 +10,7 @@ reason:
 Spark's JSON readers stop after the first complete value (ignoring trailing
 text), read quoted numbers as errors or as text, and cannot tell a whole
 number written as 1540919166796.0 from text.  Records are therefore converted
-by a strict parser in Arrow batches (:mod:`encore.sources.json_records`);
+by a strict parser in Python (:mod:`encore.sources.json_records`);
 blank records are dropped JVM-side first and inputs arriving in few
 partitions are spread over all cores.
 """
@@ -63,9 +63,6 @@ def _kind(dtype: T.DataType) -> str:
     raise TypeError(f"unsupported staging type {dtype}")
 
 
-_PANDAS_TYPES = {"string": "string", "int": "Int32", "bigint": "Int64", "double": "Float64"}
-
-
 def _spread(records: DataFrame) -> DataFrame:
     """Give parsing all cores when the input arrives in fewer partitions than that.
 
@@ -89,23 +86,16 @@ def parse_records(records: DataFrame, text_col: str, fields: list[tuple[str, str
     accepts only decimal integers, 'decimal' any decimal number that fits.
     """
     steps = [(parse_path(path), _kind(dtype)) for _, path, dtype in fields]
-    kinds = [k for _, k in steps]
-    names = [name for name, _, _ in fields]
     out_type = T.StructType([T.StructField("reason", T.StringType())]
                             + [T.StructField(name, dtype) for name, _, dtype in fields])
 
-    @F.pandas_udf(out_type)
-    def parse(texts: pd.Series) -> pd.DataFrame:
-        reasons, columns = [], [[] for _ in steps]
-        for text in texts:
-            reason, values = convert_record(text, steps, numeric_text)
-            reasons.append(reason)
-            for i, col in enumerate(columns):
-                col.append(None if values is None else values[i])
-        data = {"reason": pd.Series(reasons, dtype="string")}
-        for name, kind, col in zip(names, kinds, columns):
-            data[name] = pd.Series(col, dtype=_PANDAS_TYPES[kind])
-        return pd.DataFrame(data)
+    nothing = [None] * len(steps)
+
+    # Row by row: pandas, Arrow and a batch of their values would take most of a worker's memory.
+    @F.udf(out_type, useArrow=False)
+    def parse(text: str) -> tuple:
+        reason, values = convert_record(text, steps, numeric_text)
+        return (reason, *(values or nothing))
 
     # A filter on the outcome is otherwise moved below the parsing, with a second parser of its own.
     parse = parse.asNondeterministic()

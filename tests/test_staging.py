@@ -155,3 +155,8 @@ def test_song_files_are_parsed_once_whatever_is_kept(spark):
     both = etl._with_outcome(parsed)
     for kept in (js.good_songs(parsed), js.bad_files(parsed), both.where(both["_outcome"].isin("good", "bad"))):
         assert parsers(kept) == 1
+
+
+def test_parsing_holds_no_batches_in_python(spark):
+    plan = js.parse_event_lines(log_lines(spark), PATHS)._jdf.queryExecution().executedPlan().toString()
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
