@@ -42,6 +42,9 @@ _ROW_BITS, _PARTITION_BITS = 26, 17
 #: Rows that one stored file holds at most, so that a task can write it again.
 _FILE_ROWS = 4_000_000
 
+#: How files are stored: keys that rise evenly and values that repeat from row to row take next to no room.
+_FORMAT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 #: Table folders that this process made and may delete.
 _made: set[str] = set()
 
@@ -268,7 +271,7 @@ class Warehouse:
             return False
         pending = f"{folder}/_pending-{uuid.uuid4().hex}"
         try:
-            self.prepare(spec, df).write.mode("errorifexists").option("maxRecordsPerFile", _FILE_ROWS).parquet(pending)
+            self.prepare(spec, df).write.mode("errorifexists").options(maxRecordsPerFile=_FILE_ROWS, **_FORMAT).parquet(pending)
         except Exception:
             if self._files.exists(pending):
                 self._files.delete(pending)
@@ -303,7 +306,7 @@ class Warehouse:
         first = self.folder(todo[0][1].name)
         pending = f"{first}/_pending-{uuid.uuid4().hex}"
         try:
-            rows.write.mode("errorifexists").option("maxRecordsPerFile", _FILE_ROWS).partitionBy(outcome).parquet(pending)
+            rows.write.mode("errorifexists").options(maxRecordsPerFile=_FILE_ROWS, **_FORMAT).partitionBy(outcome).parquet(pending)
         except Exception:
             if self._files.exists(pending):
                 self._files.delete(pending)
@@ -321,7 +324,7 @@ class Warehouse:
         folder = self._new_folder(spec)
         target = f"{self.root}/{folder}"
         pending = f"{target}/_pending-{uuid.uuid4().hex}"
-        self.prepare(spec, df).write.mode("errorifexists").option("maxRecordsPerFile", _FILE_ROWS).parquet(pending)
+        self.prepare(spec, df).write.mode("errorifexists").options(maxRecordsPerFile=_FILE_ROWS, **_FORMAT).parquet(pending)
         if not self._files.rename(pending, f"{target}/load={load_id or uuid.uuid4().hex}"):
             raise RuntimeError(f"could not publish {pending}")
         self._record(spec.name, {"folder": folder})
@@ -352,7 +355,7 @@ class Warehouse:
                 continue
             cleaned = f"{self.root}/_cleaned-{uuid.uuid4().hex}"
             with self._open_files(len(paths)):
-                self._rest(spec, column, values, paths).write.partitionBy("_name").parquet(f"{cleaned}/files")
+                self._rest(spec, column, values, paths).write.options(**_FORMAT).partitionBy("_name").parquet(f"{cleaned}/files")
             for number, path in enumerate(paths):
                 part = f"{cleaned}/files/_name={path.rpartition('/')[2]}"
                 new = self._data_files(part)
@@ -361,7 +364,7 @@ class Warehouse:
                     rows = self._stored(spec, part) if new else self.spark.createDataFrame([], spec.schema)
                     part = f"{cleaned}/whole-{number}"
                     rows = rows.coalesce(1)
-                    (rows.sortWithinPartitions(spec.sort_key) if spec.sort_key else rows).write.parquet(part)
+                    (rows.sortWithinPartitions(spec.sort_key) if spec.sort_key else rows).write.options(**_FORMAT).parquet(part)
                     new = self._data_files(part)
                 self._files.replace(f"{part}/{new[0]}", path)
             self._files.delete(cleaned)

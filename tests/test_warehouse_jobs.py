@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -144,6 +145,18 @@ def test_profile_of_an_empty_table(spark, tmp_root):
     assert bag(table_profile(spark, ["user_table"]).collect()) == bag([("user_table", c, 0, 0, 0) for c in USER_TABLE.columns])
 
 
+def test_stored_keys_take_next_to_no_room(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root)
+    wh.create(SONGPLAY_TABLE)
+    row = spark.range(0, 50_000, 1, 1).selectExpr("timestamp_ntz'2018-11-01 00:00:00' AS startTime", "'1' AS userId", "'free' AS level", "'S' AS songId",
+                                                  "'A' AS artistId", "1 AS sessionId", "'Rome' AS location", "'UA' AS userAgent")
+    wh.append(SONGPLAY_TABLE, row)
+    [file] = files_of(wh, SONGPLAY_TABLE)
+    assert pq.read_metadata(file).row_group(0).column(0).path_in_schema == "songplayId"
+    assert os.path.getsize(file) < 50_000
+    assert wh.table(SONGPLAY_TABLE.name).select("songplayId").distinct().count() == 50_000
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_root):
     # Made-up lines of all lengths, some bad or blank, some with a carriage return, the last one without a line feed.
     draw = random.Random(6)
