@@ -194,22 +194,26 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def songplays_wide_view(tables: dict[str, DataFrame]) -> DataFrame:
-    """Each fact left-joined to its user, song, artist and time rows."""
-    f = tables[SONGPLAY_TABLE.name].alias("f")
-    u = tables[USER_TABLE.name].alias("u")
-    s = tables[SONG_TABLE.name].alias("s")
-    a = tables[ARTIST_TABLE.name].alias("a")
-    t = tables[TIME_TABLE.name].alias("t")
-    j = (f.join(u, (F.col("f.userId") == F.col("u.userId")) & (F.col("f.level") == F.col("u.level")), "left")
-         .join(s, F.col("f.songId") == F.col("s.songId"), "left")
-         .join(a, F.col("f.artistId") == F.col("a.artistId"), "left")
-         .join(t, F.col("f.startTime") == F.col("t.startTime"), "left"))
-    return j.select(F.col("f.startTime").alias("startTime"), F.col("f.userId").alias("userId"),
-                    F.col("u.firstName").alias("firstName"), F.col("u.lastName").alias("lastName"),
-                    F.col("f.level").alias("level"), F.col("f.songId").alias("songId"),
-                    F.col("s.title").alias("title"), F.col("f.artistId").alias("artistId"),
-                    F.col("a.artistName").alias("artistName"), F.col("f.sessionId").alias("sessionId"),
-                    F.col("t.hour").alias("hour"), F.col("t.weekday").alias("weekday"))
+    """Each fact left-joined to its user, song, artist and time rows.
+
+    A play has a fact for every matching song, so there are far more facts than
+    plays or songs.  Users and times therefore meet the distinct plays, songs and
+    artists the distinct songs, and facts move only to meet these two.  The
+    columns that facts are joined by are required ones, never NULL.
+    """
+    facts, users, songs, artists, times = (
+        tables[spec.name] for spec in (SONGPLAY_TABLE, USER_TABLE, SONG_TABLE, ARTIST_TABLE, TIME_TABLE))
+    play, record = ["startTime", "userId", "level"], ["songId", "artistId"]
+    plays = (facts.select(*play).distinct()
+             .join(times.select("startTime", "hour", "weekday"), "startTime", "left")
+             .join(users.select("userId", "level", "firstName", "lastName"), ["userId", "level"], "left"))
+    records = (facts.select(*record).distinct()
+               .join(songs.select("songId", "title"), "songId", "left")
+               .join(artists.select("artistId", "artistName"), "artistId", "left"))
+    return (facts.select(*play, *record, "sessionId").join(plays, play, "left").join(records, record, "left")
+            .select("startTime", "userId", "firstName", "lastName", "level", "songId", "title", "artistId", "artistName",
+                    "sessionId", "hour", "weekday"))
+
 
 # Each distinct log row once, in SQL over the stored log.
 DISTINCT_EVENTS_SQL = "SELECT DISTINCT * FROM play_log"

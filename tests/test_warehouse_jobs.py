@@ -4,13 +4,14 @@ import glob
 import json
 import os
 import random
+import re
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from encore.operators import star
-from encore.plans import etl, jobs
+from encore.plans import etl, jobs, quality
 from encore.plans.specs import ALL_TABLES, SONGPLAY_TABLE, STAGING_EVENTS_TABLE, STAGING_SONGS_TABLE, STAR_TABLES, USER_TABLE
 from encore.plans.warehouse import Warehouse
 from encore.sources import json_staging as js
@@ -157,6 +158,22 @@ def test_stored_keys_take_next_to_no_room(spark, tmp_root):
     assert wh.table(SONGPLAY_TABLE.name).select("songplayId").distinct().count() == 50_000
 
 
+def test_wide_view_moves_facts_twice(spark, tmp_root):
+    wh = Warehouse(spark, tmp_root)
+    etl.nightly_load(wh, log_lines(spark, EVENTS), PATHS, song_files(spark, SONGS), "a")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        view = quality.songplays_wide_view(jobs.star_tables(wh))
+        plan = spark._jvm.PythonSQLUtils.explainString(view._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+    # Only facts have a session.
+    assert len(re.findall(r"\) Exchange\nInput \[\d+\]: \[[^\]]*sessionId", plan)) == 2
+    # Three of the four facts are of artist A1, who has two names.
+    assert view.count() == 7
+
+
 def test_one_large_file_is_read_by_many_tasks(spark, tmp_root):
     # Made-up lines of all lengths, some bad or blank, some with a carriage return, the last one without a line feed.
     draw = random.Random(6)
